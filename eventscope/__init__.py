@@ -17,3 +17,17 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def ship_code_by_value() -> None:
+    """Let Python workers run this package's functions without the package installed on them.
+
+    Functions handed to ``mapInPandas`` or ``applyInPandasWithState`` are pickled; registering the
+    package makes Spark's pickler carry their code instead of an import path. Installing the package
+    on every worker (or passing it with ``--py-files``) works as well and makes this a no-op in effect.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])

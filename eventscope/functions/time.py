@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 _MAX_TIMESTAMP_SECONDS = 9_223_372_036_854
 
 # dd/MM/yyyy:HH:mm:ss with two-digit day, month, hour, minute, second and a four-digit year.
-LOG_TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+LOG_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -48,12 +48,12 @@ def parse_log_time_utc(text: Column | str) -> Column:
     """
     t = _col(text)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, LOG_TIME_PATTERN, i).try_cast("int")
+    def part(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length).try_cast("int")
 
     ok = t.rlike(LOG_TIME_PATTERN)
-    second = part(6)
-    built = F.try_make_timestamp(part(3), part(2), part(1), part(4), part(5), second, F.lit("UTC"))
+    second = part(18, 2)
+    built = F.try_make_timestamp(part(7, 4), part(4, 2), part(1, 2), part(12, 2), part(15, 2), second, F.lit("UTC"))
     return F.when(ok & (second < 60), built)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventscope.functions.text import strip_ascii_controls
 from eventscope.functions.time import epoch_seconds_to_ts
+from eventscope.operators.heavy_hitters import approx_top_n_per_window
 from eventscope.operators.reports import item_leaderboard
 from eventscope.operators.windows import windowed_counts
 from eventscope.plans.common import SQL_TRIM, is_page_view, ranked_windows
@@ -233,3 +234,13 @@ HOT_USERS_SQL = _ranked_sql(
     _sliding_sql("user_id", "epoch_s IS NOT NULL", "event_count"), "window_end_ms", "user_id", "event_count", 5,
     "window_end_ms, rank, user_id, event_count",
 )
+
+
+def approx_hot_items(spark: SparkSession, tables_dir: str, k: int = 1000) -> DataFrame:
+    """Approximate top three items per hour-long window sliding by five minutes.
+
+    Counts are Misra-Gries estimates within ``V / (k + 1)`` of the truth for a window of ``V`` views;
+    the windows are exactly those of :func:`hot_items`.
+    """
+    views = timed_views(read_user_actions(spark, tables_dir), "item_id")
+    return approx_top_n_per_window(views, "item_id", "ts", HOUR, FIVE_MIN, 3, "view_count", k)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventscope.functions.time import window_end_ms
+from eventscope.operators.heavy_hitters import approx_top_n_per_window
 from eventscope.operators.ordering import with_prior_max
 from eventscope.operators.reports import url_leaderboard
 from eventscope.operators.topn import top_n_by_count
@@ -204,3 +205,9 @@ HOT_URLS_WITH_LATE_DROP_SQL = _LOG_FIELDS + _PRIOR + """
 , c AS (SELECT (es // 5 + i) * 5000 AS window_end_ms, url, count(*) AS view_count
         FROM m, range(1, 13) t(i) WHERE mx IS NULL OR (es // 5 + i) * 5 > mx - 60 GROUP BY ALL)
 """ + _ranked("url", "view_count", 5)
+
+
+def approx_hot_urls(spark: SparkSession, tables_dir: str, k: int = 1000) -> DataFrame:
+    """Approximate top five URLs per one-minute window sliding by five seconds (Misra-Gries
+    estimates within ``V / (k + 1)`` of the truth for a window of ``V`` requests)."""
+    return approx_top_n_per_window(requests(spark, tables_dir), "url", "ts", MINUTE, FIVE_S, 5, "view_count", k)

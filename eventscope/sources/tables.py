@@ -46,11 +46,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the session has task slots.
+
+    A table stored as one large row group is read by a single task, which would then parse, fan out
+    and pre-aggregate every row alone. Large inputs arrive in many splits and pass through
+    unchanged; only an under-split scan pays one round-robin exchange to use every slot.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(tables_dir, name))
+    return spread(reader.parquet(table_path(tables_dir, name)))
 
 
 def read_user_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
