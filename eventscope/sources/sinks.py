@@ -53,6 +53,35 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster file system (local, HDFS or an object store)."""
+    fs, hpath, _ = _hadoop_fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _hadoop_fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    fs, hpath, _ = _hadoop_fs(spark, path)
+    fs.mkdirs(hpath)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath, _ = _hadoop_fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+
+def create_flag(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path`` (an idempotent "done" flag)."""
+    fs, hpath, _ = _hadoop_fs(spark, path)
+    fs.create(hpath, True).close()
+
+
 VERSION_PREFIX = "version="
 
 
