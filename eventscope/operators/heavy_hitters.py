@@ -35,19 +35,31 @@ def _prune(acc: pd.DataFrame, k: int) -> pd.DataFrame:
     return kept.drop(columns="cut")
 
 
-def _summarise(k: int):
+def _merge(parts: list[pd.DataFrame], k: int) -> pd.DataFrame:
+    merged = pd.concat(parts, ignore_index=True).groupby(["w", "key"], sort=False)["cnt"].sum().reset_index()
+    return _prune(merged, k)
+
+
+def _summarise(k: int, buffer_rows: int = 2_000_000):
+    """Per task: exact counts of each Arrow batch, merged and cut back to ``k`` counters per window
+    whenever the buffered counts exceed ``buffer_rows`` rows, and once at the end."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = None
+        parts: list[pd.DataFrame] = []
+        buffered = 0
         for pdf in batches:
             if pdf.empty:
                 continue
             part = pdf.groupby(["w", "key"], sort=False).size().rename("cnt").reset_index()
-            if acc is not None:
-                part = pd.concat([acc, part], ignore_index=True).groupby(["w", "key"], sort=False)["cnt"].sum()
-                part = part.reset_index()
-            acc = _prune(part, k)
-        if acc is not None and not acc.empty:
-            yield acc[["w", "key", "cnt"]]
+            parts.append(part)
+            buffered += len(part)
+            if buffered > buffer_rows:
+                parts = [_merge(parts, k)]
+                buffered = len(parts[0])
+        if parts:
+            acc = _merge(parts, k)
+            if not acc.empty:
+                yield acc[["w", "key", "cnt"]]
 
     return run
 

@@ -23,9 +23,18 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+NAMESPACE_CONF = "eventscope.namespace"
+
+
+def jobs_root(spark: SparkSession) -> str:
+    """Folder of this library's job outputs: the work root, then the namespace set in the session
+    conf ``eventscope.namespace`` (default ``default``), so separate deployments never share state."""
+    return os.path.join(work_root(spark), "eventscope", spark.conf.get(NAMESPACE_CONF, "default"))
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the work root; never reused, never removed."""
-    return os.path.join(work_root(spark), "eventscope", job, f"run-{uuid.uuid4().hex}")
+    """A fresh folder for one run of ``job``; never reused, never removed."""
+    return os.path.join(jobs_root(spark), "runs", job, f"run-{uuid.uuid4().hex}")
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:

@@ -76,17 +76,20 @@ def login_pattern_stream(events: DataFrame, within: int = 2, bucket_s: int = 60)
     )
 
 
-def login_bursts_stream(events: DataFrame, within: int = 2, min_count: int = 2) -> DataFrame:
+def login_bursts_stream(events: DataFrame, within: int = 2, min_count: int = 2, shards: int = 256) -> DataFrame:
     """Failure bursts per user, each reported once the watermark passes its end. Every row reaches
-    the state function, which keeps only failures, so that all rows advance the watermark."""
+    the state function, which keeps only failures, so that all rows advance the watermark. State is
+    keyed by ``shards`` hash shards of the user id and holds only rows and bursts not yet final."""
     ship_code_by_value()
     timed = events.where(F.col("user_id").isNotNull() & F.col("epoch_s").isNotNull()).withColumn(
         "ts", F.timestamp_seconds("epoch_s")
     ).withWatermark("ts", "1 millisecond")
-    rows = timed.select("user_id", "event_type", "epoch_s", "ts")
-    return rows.groupBy("user_id").applyInPandasWithState(
+    rows = timed.select(F.pmod(F.xxhash64("user_id"), F.lit(shards)).alias("shard"), "user_id", "event_type",
+                        "epoch_s", "ts")
+    return rows.groupBy("shard").applyInPandasWithState(
         st.failure_bursts(within, min_count, FAIL), BURST_SCHEMA,
-        "pending array<long>, t0 long, last long, cnt long", "append", GroupStateTimeout.EventTimeTimeout,
+        "pending_user array<long>, pending_time array<long>, open_user array<long>, open_t0 array<long>, "
+        "open_last array<long>, open_count array<long>", "append", GroupStateTimeout.EventTimeTimeout,
     )
 
 

@@ -61,12 +61,15 @@ def start_late_report(
         earlier = read_batches(spark, progress_dir, PROGRESS_SCHEMA).where(F.col("batch_id") < batch_id)
         newest = earlier.agg(F.max("max_es")).first()[0]
         watermark_ms = None if newest is None else int(newest) * 1000 - delay_ms
-        good = parse_good(batch)
-        write_batch_once(late_rows(good, watermark_ms, size_s, slide_s, stream, batch_id), report_dir, batch_id)
-        mine = good.agg(F.max(F.unix_seconds("ts")).alias("max_es")).select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"), "max_es"
-        )
-        write_batch_once(mine, progress_dir, batch_id)
+        good = parse_good(batch).select("seq", "ts").persist()
+        try:
+            write_batch_once(late_rows(good, watermark_ms, size_s, slide_s, stream, batch_id), report_dir, batch_id)
+            mine = good.agg(F.max(F.unix_seconds("ts")).alias("max_es")).select(
+                F.lit(batch_id).cast("bigint").alias("batch_id"), "max_es"
+            )
+            write_batch_once(mine, progress_dir, batch_id)
+        finally:
+            good.unpersist()
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(report)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -30,16 +30,22 @@ OUTCOME_SCHEMA = ("create_event_id long, order_id long, create_time long, pay_ev
 ORDER_END_ROW = (MARKER_KEY, MARKER_KEY, "end", END_OF_INPUT_EPOCH_S)
 
 
-def order_outcomes_stream(events: DataFrame, within: int = PAY_LIMIT_S) -> DataFrame:
-    """Outcomes per creation as events arrive; the watermark trails the newest event time by 1 ms."""
+def order_outcomes_stream(events: DataFrame, within: int = PAY_LIMIT_S, shards: int = 256) -> DataFrame:
+    """Outcomes per creation as events arrive; the watermark trails the newest event time by 1 ms.
+
+    State is keyed by ``shards`` hash shards of the order id, so each trigger makes at most that
+    many state calls however many orders are open; all orders of a shard are settled together.
+    """
     ship_code_by_value()
     timed = events.where(F.col("order_id").isNotNull() & F.col("epoch_s").isNotNull()).withColumn(
         "ts", F.timestamp_seconds("epoch_s")
     ).withWatermark("ts", "1 millisecond")
-    rows = timed.select("order_id", "event_id", "event_type", "epoch_s", "ts")
-    return rows.groupBy("order_id").applyInPandasWithState(
+    rows = timed.select(F.pmod(F.xxhash64("order_id"), F.lit(shards)).alias("shard"), "order_id", "event_id",
+                        "event_type", "epoch_s", "ts")
+    return rows.groupBy("shard").applyInPandasWithState(
         st.order_outcomes(within, PAID_MSG, TIMEOUT_MSG), OUTCOME_SCHEMA,
-        "event_id array<long>, kind array<int>, epoch_s array<long>", "append", GroupStateTimeout.EventTimeTimeout,
+        "order_id array<long>, event_id array<long>, kind array<int>, epoch_s array<long>", "append",
+        GroupStateTimeout.EventTimeTimeout,
     )
 
 

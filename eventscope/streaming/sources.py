@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from eventscope.sources.sinks import create_flag, is_file, make_dirs, path_exists, work_root
+from eventscope.sources.sinks import create_flag, is_file, jobs_root, make_dirs, path_exists
 
 # Event time of end-of-input markers: 2200-01-01 00:00:00 UTC, after any real event and still
 # inside the range of every timestamp type the jobs use.
@@ -50,4 +50,4 @@ def stream_dir(spark: SparkSession, job: str, source: str) -> str:
     """The fixed working folder of ``job`` over ``source``: checkpoints and outputs live here, so a
     rerun resumes from its saved progress instead of starting over."""
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
-    return os.path.join(work_root(spark), "eventscope", "streams", job, tag)
+    return os.path.join(jobs_root(spark), "streams", job, tag)

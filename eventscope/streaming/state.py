@@ -32,7 +32,8 @@ def _rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
 
 def consecutive_failures(within: int, fail: str = "fail", message: str = "login fail"):
     """Arrival-order alerts per user: a failure whose previous row (by event id) is a failure less
-    than ``within`` seconds before it. State is the user's last row type and time."""
+    than ``within`` seconds before it. State is the time of the user's last row while that row is a
+    failure; any other last row could not complete an alert, so its state is dropped."""
 
     def step(key, pdfs, state):
         rows = _rows(pdfs)
@@ -45,7 +46,10 @@ def consecutive_failures(within: int, fail: str = "fail", message: str = "login
         prev_type = np.concatenate([np.array([last_type], dtype=object), types[:-1]])
         prev_time = np.concatenate([[np.nan if last_time is None else float(last_time)], times[:-1].astype(float)])
         hit = (types == fail) & (prev_type == fail) & ((times - prev_time) < within)
-        state.update((types[-1], int(times[-1])))
+        if types[-1] == fail:
+            state.update((types[-1], int(times[-1])))
+        elif state.exists:
+            state.remove()
         if hit.any():
             yield pd.DataFrame({
                 "event_id": rows["event_id"].to_numpy()[hit],
@@ -112,52 +116,59 @@ def adjacent_failures_per_bucket(within: int, bucket_s: int, message: str = "log
 def failure_bursts(within: int, min_count: int = 2, fail: str = "fail"):
     """Per user, a burst runs from its first failure t0 to t0 + ``within`` inclusive. Failures are
     folded in time order once the watermark passes them; a burst is reported when the watermark
-    passes its end. State: failure times not yet final and the open burst."""
+    passes its end.
+
+    The state key is a shard of users: one call handles every user of the shard that has new rows
+    or a due deadline. State: failure times not yet final, and each user's open burst.
+    """
 
     def step(key, pdfs, state):
         wm = state.getCurrentWatermarkMs()
-        pending: list[int] = []
-        t0 = last = None
-        count = 0
+        users: list[int] = []
+        times: list[int] = []
+        open_bursts: dict[int, list[int]] = {}
         if state.exists:
-            saved, t0, last, count = state.get
-            pending = list(saved)
-            count = int(count or 0)
+            p_users, p_times, o_users, o_t0, o_last, o_cnt = state.get
+            users, times = list(p_users), list(p_times)
+            open_bursts = {u: [a, b, c] for u, a, b, c in zip(o_users, o_t0, o_last, o_cnt)}
         if not state.hasTimedOut:
             new = _rows(pdfs)
             if new is not None:
-                fails = new.loc[(new["event_type"] == fail) & (new["epoch_s"] * 1000 >= wm), "epoch_s"]
-                pending.extend(int(t) for t in fails)
-        pending.sort()
-        final = [t for t in pending if t * 1000 < wm]
-        rest = [t for t in pending if t * 1000 >= wm]
+                keep = (new["event_type"] == fail).to_numpy() & (new["epoch_s"].to_numpy() * 1000 >= wm)
+                users.extend(new["user_id"].to_numpy()[keep].tolist())
+                times.extend(new["epoch_s"].to_numpy()[keep].tolist())
+        rows = pd.DataFrame({"u": np.array(users, dtype="int64"), "t": np.array(times, dtype="int64")})
+        final = rows.loc[rows["t"] * 1000 < wm].sort_values(["u", "t"], kind="stable")
+        rest = rows.loc[rows["t"] * 1000 >= wm]
         found = []
-        for t in final:
-            if t0 is not None and t <= t0 + within:
-                last, count = t, count + 1
+        for u, t in zip(final["u"].tolist(), final["t"].tolist()):
+            b = open_bursts.get(u)
+            if b is not None and t <= b[0] + within:
+                b[1], b[2] = t, b[2] + 1
                 continue
-            if t0 is not None and count >= min_count:
-                found.append((t0, last, count))
-            t0, last, count = t, t, 1
-        if t0 is not None and wm > (t0 + within) * 1000:
-            if count >= min_count:
-                found.append((t0, last, count))
-            t0, last, count = None, None, 0
-        if not rest and t0 is None:
+            if b is not None and b[2] >= min_count:
+                found.append((u, *b))
+            open_bursts[u] = [t, t, 1]
+        for u in [u for u, b in open_bursts.items() if wm > (b[0] + within) * 1000]:
+            b = open_bursts.pop(u)
+            if b[2] >= min_count:
+                found.append((u, *b))
+        if rest.empty and not open_bursts:
             state.remove()
         else:
-            state.update((rest, t0, last, count))
-            wake = [rest[0] * 1000] if rest else []
-            if t0 is not None:
-                wake.append((t0 + within) * 1000)
+            o = list(open_bursts.items())
+            state.update((rest["u"].tolist(), rest["t"].tolist(), [u for u, _ in o], [b[0] for _, b in o],
+                          [b[1] for _, b in o], [b[2] for _, b in o]))
+            wake = [int(rest["t"].min()) * 1000] if not rest.empty else []
+            wake += [min(b[0] for _, b in o) * 1000 + within * 1000] if o else []
             state.setTimeoutTimestamp(max(min(wake), wm))
         if found:
             yield pd.DataFrame({
-                "user_id": np.full(len(found), key[0], dtype="int64"),
-                "first_fail_time": np.array([f[0] for f in found], dtype="int64"),
-                "last_fail_time": np.array([f[1] for f in found], dtype="int64"),
-                "fail_count": np.array([f[2] for f in found], dtype="int64"),
-                "warning_msg": [f"login fail in {within} seconds for{f[2]} items." for f in found],
+                "user_id": np.array([f[0] for f in found], dtype="int64"),
+                "first_fail_time": np.array([f[1] for f in found], dtype="int64"),
+                "last_fail_time": np.array([f[2] for f in found], dtype="int64"),
+                "fail_count": np.array([f[3] for f in found], dtype="int64"),
+                "warning_msg": [f"login fail in {within} seconds for{f[3]} items." for f in found],
             })
 
     return step
@@ -169,69 +180,72 @@ def order_outcomes(within: int, paid_msg: str, timeout_msg: str, create: str = "
     A creation is settled as soon as the answer cannot change: paid or not once the watermark has
     passed its first later payment, timed out once the watermark has passed the last second in
     which a payment would still count. Redelivered events are counted once by event id.
+
+    The state key is a shard of orders, and one call settles all orders of the shard with
+    vectorised steps. State: pending creations and the payments that may still settle one.
     """
 
     def step(key, pdfs, state):
-        order_id = int(key[0])
         wm = state.getCurrentWatermarkMs()
         parts = []
         if state.exists:
-            ids, kinds, times = state.get
-            parts.append(pd.DataFrame({"event_id": list(ids), "kind": list(kinds), "epoch_s": list(times)}))
+            orders_, ids, kinds, times = state.get
+            parts.append(pd.DataFrame({"order_id": list(orders_), "event_id": list(ids), "kind": list(kinds),
+                                       "epoch_s": list(times)}))
         if not state.hasTimedOut:
             new = _rows(pdfs)
             if new is not None:
                 new = new.loc[new["epoch_s"] * 1000 >= wm]
                 kind = np.where(new["event_type"] == create, CREATE, np.where(new["event_type"] == pay, PAY, 0))
-                new = pd.DataFrame({"event_id": new["event_id"].to_numpy(), "kind": kind,
-                                    "epoch_s": new["epoch_s"].to_numpy()})
+                new = pd.DataFrame({"order_id": new["order_id"].to_numpy(), "event_id": new["event_id"].to_numpy(),
+                                    "kind": kind, "epoch_s": new["epoch_s"].to_numpy()})
                 parts.append(new.loc[new["kind"] > 0])
-        if not parts:
+        ev = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
+        if ev.empty:
             state.remove()
             return
-        ev = pd.concat(parts, ignore_index=True).drop_duplicates("event_id")
-        ev = ev.sort_values(["epoch_s", "event_id"], kind="stable").reset_index(drop=True)
+        ev = ev.drop_duplicates("event_id").sort_values(["order_id", "epoch_s", "event_id"], kind="stable")
+        ev = ev.reset_index(drop=True)
         n = len(ev)
+        order = ev["order_id"].to_numpy(dtype="int64")
         kinds = ev["kind"].to_numpy()
         times = ev["epoch_s"].to_numpy(dtype="int64")
         ids = ev["event_id"].to_numpy(dtype="int64")
-        pay_pos = np.where(kinds == PAY, np.arange(n), n)
-        next_pay = np.append(np.minimum.accumulate(pay_pos[::-1])[::-1][1:], n) if n else pay_pos
-        is_create = kinds == CREATE
+        pos = np.arange(n)
+        pay_pos = pd.Series(np.where(kinds == PAY, pos, n)[::-1])
+        nearest = pay_pos.groupby(order[::-1]).cummin().to_numpy()[::-1]
+        same_next = np.append(order[1:] == order[:-1], False)
+        next_pay = np.where(same_next, np.append(nearest[1:], n), n)
         has_pay = next_pay < n
         j = np.where(has_pay, next_pay, 0)
-        pay_time = np.where(has_pay, times[j] if n else 0, 0)
+        pay_time = np.where(has_pay, times[j], 0)
+        is_create = kinds == CREATE
         certain = has_pay & (pay_time * 1000 < wm)
         paid = is_create & certain & (pay_time - times < within)
         timed_out = is_create & ~paid & (certain | (wm > (times + within - 1) * 1000))
         settled = paid | timed_out
-        out = []
-        if settled.any():
-            out.append(pd.DataFrame({
-                "create_event_id": ids[settled],
-                "order_id": np.full(int(settled.sum()), order_id, dtype="int64"),
-                "create_time": times[settled],
-                "pay_event_id": pd.Series(np.where(paid, ids[j], 0)[settled], dtype="Int64").mask(~paid[settled]),
-                "pay_time": pd.Series(pay_time[settled], dtype="Int64").mask(~paid[settled]),
-                "result_msg": np.where(paid[settled], paid_msg, timeout_msg),
-                "output": np.where(paid[settled], "main", "side"),
-            }))
         pending = is_create & ~settled
-        first_pending = int(np.argmax(pending)) if pending.any() else n
-        keep = pending | ((kinds == PAY) & ((np.arange(n) > first_pending) | (times * 1000 >= wm - 1000)))
+        first_pending = pd.Series(np.where(pending, pos, n)).groupby(order).transform("min").to_numpy()
+        keep = pending | ((kinds == PAY) & ((pos > first_pending) | (times * 1000 >= wm - 1000)))
         if not keep.any():
             state.remove()
         else:
-            state.update((ids[keep].tolist(), kinds[keep].tolist(), times[keep].tolist()))
-            wake = []
+            state.update((order[keep].tolist(), ids[keep].tolist(), kinds[keep].tolist(), times[keep].tolist()))
             if pending.any():
                 deadline = (times[pending] + within - 1) * 1000
-                pay_wake = np.where(has_pay[pending], pay_time[pending] * 1000, deadline)
-                wake.append(int(np.minimum(deadline, pay_wake).min()))
+                wake = int(np.minimum(deadline, np.where(has_pay[pending], pay_time[pending] * 1000, deadline)).min())
             else:
-                wake.append(int(times[keep].max()) * 1000)
-            state.setTimeoutTimestamp(max(min(wake), wm))
-        for frame in out:
-            yield frame
+                wake = int(times[keep].max()) * 1000
+            state.setTimeoutTimestamp(max(wake, wm))
+        if settled.any():
+            yield pd.DataFrame({
+                "create_event_id": ids[settled],
+                "order_id": order[settled],
+                "create_time": times[settled],
+                "pay_event_id": pd.Series(np.where(paid, ids[j], 0)[settled], dtype="Int64").mask(~paid[settled]),
+                "pay_time": pd.Series(pay_time[settled], dtype="Int64").mask(~paid[settled]),
+                "result_msg": np.where(paid[settled], paid_msg, timeout_msg),
+                "output": np.where(paid[settled], "main", "side"),
+            })
 
     return step
