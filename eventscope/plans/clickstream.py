@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventscope.functions.text import strip_ascii_controls
-from eventscope.functions.time import epoch_seconds_to_ts
+from eventscope.functions.time import epoch_seconds_to_ts, hour_start
 from eventscope.operators.heavy_hitters import approx_top_n_per_window
 from eventscope.operators.reports import item_leaderboard
 from eventscope.operators.windows import windowed_counts
@@ -244,3 +244,62 @@ def approx_hot_items(spark: SparkSession, tables_dir: str, k: int = 1000) -> Dat
     """
     views = timed_views(read_user_actions(spark, tables_dir), "item_id")
     return approx_top_n_per_window(views, "item_id", "ts", HOUR, FIVE_MIN, 3, "view_count", k)
+
+
+def page_views_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page views and distinct visitors per UTC hour: hour_start, page_views, visitors.
+
+    The distinct count is planned in two aggregation phases, so one busy visitor collapses map-side.
+    """
+    views = read_user_actions(spark, tables_dir).where(is_page_view("behavior") & F.col("epoch_s").isNotNull())
+    return views.groupBy(hour_start("epoch_s").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("page_views"), F.countDistinct("user_id").alias("visitors")
+    )
+
+
+PAGE_VIEWS_HOURLY_SQL = f"""
+SELECT to_timestamp((epoch_s // 3600) * 3600)::TIMESTAMP AS hour_start, count(*) AS page_views,
+       count(DISTINCT user_id) AS visitors
+FROM user_actions WHERE {SQL_TRIM.format(c='behavior')} = 'pv' AND epoch_s IS NOT NULL GROUP BY 1
+"""
+
+
+def conversion_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, distinct users who viewed, carted, favoured and bought, users who both viewed and
+    bought, and that number over the viewers.
+
+    Users are first reduced to one row per day and user (a partial aggregate), then counted per day.
+    """
+    ua = read_user_actions(spark, tables_dir).where(F.col("epoch_s").isNotNull())
+    b = strip_ascii_controls(F.col("behavior"))
+    per_user = ua.groupBy(F.floor(F.col("epoch_s") / 86400).alias("day"), "user_id").agg(
+        *[F.max(F.coalesce(b == kind, F.lit(False))).alias(kind) for kind in ("pv", "cart", "fav", "buy")]
+    )
+    counts = per_user.groupBy("day").agg(
+        F.sum(F.col("pv").cast("bigint")).alias("viewers"),
+        F.sum(F.col("cart").cast("bigint")).alias("carters"),
+        F.sum(F.col("fav").cast("bigint")).alias("favourers"),
+        F.sum(F.col("buy").cast("bigint")).alias("buyers"),
+        F.sum((F.col("pv") & F.col("buy")).cast("bigint")).alias("viewers_who_bought"),
+    )
+    return counts.select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "viewers", "carters", "favourers", "buyers",
+        "viewers_who_bought",
+        F.when(F.col("viewers") > 0, F.col("viewers_who_bought") / F.col("viewers")).alias("view_to_buy_rate"),
+    )
+
+
+CONVERSION_FUNNEL_DAILY_SQL = f"""
+WITH u AS (
+  SELECT epoch_s // 86400 AS d, user_id,
+         bool_or({_TB} = 'pv') AS pv, bool_or({_TB} = 'cart') AS cart,
+         bool_or({_TB} = 'fav') AS fav, bool_or({_TB} = 'buy') AS buy
+  FROM user_actions WHERE epoch_s IS NOT NULL GROUP BY 1, 2)
+SELECT CAST(to_timestamp(d * 86400) AS DATE) AS day,
+       count(*) FILTER (WHERE pv) AS viewers, count(*) FILTER (WHERE cart) AS carters,
+       count(*) FILTER (WHERE fav) AS favourers, count(*) FILTER (WHERE buy) AS buyers,
+       count(*) FILTER (WHERE pv AND buy) AS viewers_who_bought,
+       CASE WHEN count(*) FILTER (WHERE pv) > 0
+            THEN (count(*) FILTER (WHERE pv AND buy)) / (count(*) FILTER (WHERE pv)) END AS view_to_buy_rate
+FROM u GROUP BY d
+"""
