@@ -46,8 +46,13 @@ def write_end_marker(spark: SparkSession, marker_dir: str, row: tuple, schema: T
     create_flag(spark, done)
 
 
+# Version of the streams' state and output layout. A checkpoint can only be resumed by the query
+# shape that wrote it, so a release that changes a stream's state starts new folders.
+STREAM_LAYOUT = "v3"
+
+
 def stream_dir(spark: SparkSession, job: str, source: str) -> str:
     """The fixed working folder of ``job`` over ``source``: checkpoints and outputs live here, so a
     rerun resumes from its saved progress instead of starting over."""
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
-    return os.path.join(jobs_root(spark), "streams", job, tag)
+    return os.path.join(jobs_root(spark), "streams", STREAM_LAYOUT, job, tag)
