@@ -23,12 +23,14 @@ def with_prior_max(
     value: str,
     out: str,
     rows_per_bucket: int = 1_000_000,
+    sized_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out`` = max of ``value`` over rows with a smaller ``order`` (null for the first row).
 
-    ``order`` must be unique and non-null.
+    ``order`` must be unique and non-null. Ranges are sized from ``sized_from`` (default ``df``): pass
+    the raw table when ``df`` is derived from it by costly steps, so sizing reads one column only.
     """
-    base = df.withColumn(_BUCKET, range_buckets(df, order, rows_per_bucket))
+    base = df.withColumn(_BUCKET, range_buckets(sized_from if sized_from is not None else df, order, rows_per_bucket))
     before = Window.partitionBy(_BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = base.withColumn("__local", F.max(value).over(before))
 

@@ -120,9 +120,10 @@ WHERE rank <= 3
 
 def typed_lines_with_prior_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Good clickstream lines with ``max_seen`` = greatest epoch seconds of earlier good lines."""
-    parsed = cs.parse_clickstream_lines(read_lines(spark, tables_dir, "behavior_csv"))
-    good = parsed.where(F.col("reason").isNull()).select("seq", "item_id", "behavior", "epoch_s", "ts")
-    return with_prior_max(good, "seq", "epoch_s", "max_seen")
+    lines = read_lines(spark, tables_dir, "behavior_csv")
+    good = cs.parse_clickstream_lines(lines).where(F.col("reason").isNull()).select(
+        "seq", "item_id", "behavior", "epoch_s", "ts")
+    return with_prior_max(good, "seq", "epoch_s", "max_seen", sized_from=lines.select("seq"))
 
 
 def late_clickstream_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

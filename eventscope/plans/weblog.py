@@ -160,8 +160,9 @@ HOT_CLIENT_IPS_SQL = _LOG_FIELDS + _sliding("ip", "request_count") + _ranked("ip
 
 def requests_with_prior_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests with ``es`` (epoch seconds) and ``max_seen`` = newest ``es`` of earlier good lines."""
-    reqs = requests(spark, tables_dir).withColumn("es", F.unix_seconds("ts"))
-    return with_prior_max(reqs, "seq", "es", "max_seen")
+    lines = read_lines(spark, tables_dir, "access_log")
+    reqs = al.access_log_good(al.parse_access_log_lines(lines)).withColumn("es", F.unix_seconds("ts"))
+    return with_prior_max(reqs, "seq", "es", "max_seen", sized_from=lines.select("seq"))
 
 
 def late_log_lines(spark: SparkSession, tables_dir: str, allowed_s: int = ALLOWED_DISORDER_S) -> DataFrame:
