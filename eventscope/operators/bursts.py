@@ -1,79 +1,60 @@
 """Failure bursts: per key, a burst opens at the first event not yet in a burst (time t0) and takes
 every following event with time at most ``t0 + within``; the next event opens the next burst.
 
-Unlike a session window this does not keep extending. The plan never holds a key's raw rows in one
-task:
+Unlike a session window this does not keep extending, and whether an event opens a burst depends
+on every earlier event of the key. The plan still never runs a sequential loop over a key:
 
 1. Rows are pre-aggregated to one row per ``(key, time)`` with a count - a partial aggregate, so a
-   hot key collapses map-side. All rows at one instant are in the same burst.
-2. Distinct instants are cut into islands at gaps wider than ``within``, which no burst can span.
-3. Each island's instants are folded in time order by ``aggregate`` into its bursts.
-
-An island holds at most one entry per distinct instant of one key, so its size is bounded by the
-time span of the data, not by the number of rows.
+   hot key collapses map-side. All rows at one instant are in the same burst, and a key has at most
+   one row per distinct instant, so its rows are bounded by the time span, not by the row count.
+2. For integer times, the offset of an instant from its burst's first instant is a state in
+   ``0..within``, and each instant maps the previous state to the next one (``s + gap`` while that
+   stays within the limit, else 0). These maps compose, so the state of every instant is the
+   composition of all maps before it - a prefix computed by pointer doubling: pass k composes each
+   row's map with the one ``2^k`` rows earlier (``lag``). ``ceil(log2(run length))`` passes suffice,
+   where a run is a stretch of instants with gaps of at most ``within`` (no burst spans a wider gap).
+3. ``time - state`` is each instant's burst start, and bursts are a group-by on it.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def bursts(df: DataFrame, keys: list[str], time: str, within: int, min_count: int = 2) -> DataFrame:
-    """``*keys, first_time, last_time, event_count`` for every burst with at least ``min_count`` rows."""
+    """``*keys, first_time, last_time, event_count`` for every burst with at least ``min_count`` rows.
+
+    ``time`` must hold integers (epoch seconds) and ``within`` be a non-negative integer.
+    """
+    w = int(within)
     per_instant = df.groupBy(*keys, time).agg(F.count(F.lit(1)).alias("__n"))
-    by_key = Window.partitionBy(*keys).orderBy(time)
+    by_key = Window.partitionBy(*keys).orderBy(time) if keys else Window.orderBy(time)
     gap = F.col(time) - F.lag(time).over(by_key)
-    islands = per_instant.withColumn("__new", F.when(gap.isNull() | (gap > within), 1).otherwise(0)).withColumn(
-        "__island", F.sum("__new").over(by_key.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    grouped = islands.groupBy(*keys, "__island").agg(
-        F.array_sort(F.collect_list(F.struct(F.col(time).alias("t"), F.col("__n").alias("n")))).alias("__pts")
+    # The map of an instant, as an array indexed by the previous state: a first instant or a gap
+    # wider than the limit maps every state to 0 (a new burst).
+    step = F.array(*[F.when(F.lit(s) + gap <= w, F.lit(s) + gap).otherwise(F.lit(0)) for s in range(w + 1)])
+    rows = per_instant.withColumn("__f", step.cast("array<bigint>")).withColumn(
+        "__run_start", F.coalesce(gap > w, F.lit(True))
     )
 
-    burst_type = T.StructType(
-        [
-            T.StructField("first_time", T.LongType()),
-            T.StructField("last_time", T.LongType()),
-            T.StructField("event_count", T.LongType()),
-        ]
+    longest = (
+        rows.withColumn("__run", F.sum(F.col("__run_start").cast("bigint")).over(
+            by_key.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*keys, "__run").count().agg(F.max("count")).first()[0]
     )
-    init = F.struct(
-        F.array().cast(T.ArrayType(burst_type)).alias("done"),
-        F.lit(None).cast("bigint").alias("first_time"),
-        F.lit(None).cast("bigint").alias("last_time"),
-        F.lit(0).cast("bigint").alias("event_count"),
+    passes = max(1, math.ceil(math.log2(longest))) if longest and longest > 1 else 0
+    for k in range(passes):
+        earlier = F.lag("__f", 2**k).over(by_key)
+        composed = F.transform(earlier, lambda v: F.element_at(F.col("__f"), (v + 1).cast("int")))
+        rows = rows.withColumn("__f", F.coalesce(composed, F.col("__f")))
+
+    anchored = rows.withColumn("__start", F.col(time) - F.element_at("__f", 1))
+    found = anchored.groupBy(*keys, "__start").agg(
+        F.max(time).alias("last_time"), F.sum("__n").alias("event_count")
     )
-
-    def step(acc, x):
-        t = x.getField("t").cast("bigint")
-        n = x.getField("n").cast("bigint")
-        opened = acc.getField("first_time").isNull()
-        inside = t <= acc.getField("first_time") + F.lit(within)
-        current = F.struct(
-            acc.getField("first_time").alias("first_time"),
-            acc.getField("last_time").alias("last_time"),
-            acc.getField("event_count").alias("event_count"),
-        )
-        return (
-            F.when(opened, F.struct(acc.getField("done").alias("done"), t.alias("first_time"),
-                                    t.alias("last_time"), n.alias("event_count")))
-            .when(inside, F.struct(acc.getField("done").alias("done"), acc.getField("first_time").alias("first_time"),
-                                   t.alias("last_time"), (acc.getField("event_count") + n).alias("event_count")))
-            .otherwise(F.struct(F.concat(acc.getField("done"), F.array(current)).alias("done"),
-                                t.alias("first_time"), t.alias("last_time"), n.alias("event_count")))
-        )
-
-    def finish(acc):
-        last = F.struct(
-            acc.getField("first_time").alias("first_time"),
-            acc.getField("last_time").alias("last_time"),
-            acc.getField("event_count").alias("event_count"),
-        )
-        return F.concat(acc.getField("done"), F.array(last))
-
-    folded = grouped.select(*keys, F.explode(F.aggregate("__pts", init, step, finish)).alias("b"))
-    return folded.select(*keys, "b.first_time", "b.last_time", "b.event_count").where(
+    return found.select(*keys, F.col("__start").alias("first_time"), "last_time", "event_count").where(
         F.col("event_count") >= min_count
     )
