@@ -52,9 +52,10 @@ def login_alerts_stream(events: DataFrame, within: int = 2) -> DataFrame:
     )
 
 
-def login_pattern_stream(events: DataFrame, within: int = 2, bucket_s: int = 60) -> DataFrame:
-    """The unkeyed pattern in event-time order. The single stream is keyed by time bucket; each row
-    also goes to the next bucket as context for its first row, so no key holds the whole stream."""
+def login_pattern_stream(events: DataFrame, within: int = 2, bucket_s: int = 60, shards: int = 64) -> DataFrame:
+    """The unkeyed pattern in event-time order. The single stream is cut into time buckets; each row
+    also goes to the next bucket as context for its first row, so no bucket needs another. State is
+    keyed by ``shards`` shards of the buckets, which settle all their closed buckets in one call."""
     ship_code_by_value()
     width = max(int(bucket_s), int(within))
     timed = events.where(F.col("user_id").isNotNull() & F.col("epoch_s").isNotNull()).withColumn(
@@ -67,11 +68,12 @@ def login_pattern_stream(events: DataFrame, within: int = 2, bucket_s: int = 60)
     ))
     rows = timed.select(copies.alias("c"), "event_id", "user_id",
                         F.coalesce(F.col("event_type") == FAIL, F.lit(False)).alias("is_fail"), "epoch_s", "ts")
-    rows = rows.select(F.col("c.bucket").alias("bucket"), "event_id", "user_id", "is_fail", "epoch_s",
-                       F.col("c.own").alias("own"), "ts")
-    return rows.groupBy("bucket").applyInPandasWithState(
+    rows = rows.select(F.pmod(F.col("c.bucket"), F.lit(shards)).alias("shard"), F.col("c.bucket").alias("bucket"),
+                       "event_id", "user_id", "is_fail", "epoch_s", F.col("c.own").alias("own"), "ts")
+    return rows.groupBy("shard").applyInPandasWithState(
         st.adjacent_failures_per_bucket(within, width, PATTERN_MSG), PATTERN_SCHEMA,
-        "event_id array<long>, user_id array<long>, is_fail array<boolean>, epoch_s array<long>, own array<boolean>",
+        "bucket array<long>, event_id array<long>, user_id array<long>, is_fail array<boolean>, "
+        "epoch_s array<long>, own array<boolean>",
         "append", GroupStateTimeout.EventTimeTimeout,
     )
 

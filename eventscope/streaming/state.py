@@ -62,51 +62,54 @@ def consecutive_failures(within: int, fail: str = "fail", message: str = "login
     return step
 
 
-PATTERN_FIELDS = ["event_id", "user_id", "is_fail", "epoch_s", "own"]
+PATTERN_FIELDS = ["bucket", "event_id", "user_id", "is_fail", "epoch_s", "own"]
 
 
 def adjacent_failures_per_bucket(within: int, bucket_s: int, message: str = "login fail warning"):
-    """Unkeyed adjacency in event-time order, keyed by time bucket. A bucket's state holds its own
-    rows plus copies of the previous bucket's rows; when the watermark passes the bucket's end all
-    of them are final, so adjacent pairs ending in an own row are judged and the state is dropped."""
+    """Unkeyed adjacency in event-time order over time buckets. Each bucket holds its own rows plus
+    copies of the previous bucket's rows; when the watermark passes a bucket's end all of them are
+    final, so the adjacent pairs ending in an own row are judged and the bucket is dropped.
+
+    The state key is a shard of buckets: one call settles every closed bucket of the shard at once.
+    """
 
     def step(key, pdfs, state):
-        bucket = int(key[0])
         wm = state.getCurrentWatermarkMs()
         parts = []
         if state.exists:
-            saved = state.get
-            parts.append(pd.DataFrame({f: list(v) for f, v in zip(PATTERN_FIELDS, saved)}))
+            parts.append(pd.DataFrame({f: list(v) for f, v in zip(PATTERN_FIELDS, state.get)}))
         if not state.hasTimedOut:
             new = _rows(pdfs)
             if new is not None:
                 parts.append(new.loc[new["epoch_s"] * 1000 >= wm, PATTERN_FIELDS])
         rows = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=PATTERN_FIELDS)
-        close_at = (bucket + 1) * bucket_s * 1000
-        if wm < close_at:
-            if rows.empty:
-                state.remove()
-                return
-            state.update(tuple(rows[f].tolist() for f in PATTERN_FIELDS))
-            state.setTimeoutTimestamp(close_at - 1)
-            return
-        state.remove()
         if rows.empty:
+            state.remove()
+            return
+        closes = (rows["bucket"].astype("int64") + 1) * bucket_s * 1000
+        done = (closes <= wm).to_numpy()
+        open_rows = rows.loc[~done]
+        if open_rows.empty:
+            state.remove()
+        else:
+            state.update(tuple(open_rows[f].tolist() for f in PATTERN_FIELDS))
+            state.setTimeoutTimestamp(int(closes[~done].min()) - 1)
+        closed = rows.loc[done]
+        if closed.empty:
             return
-        rows = rows.sort_values(["epoch_s", "event_id"], kind="stable").reset_index(drop=True)
-        prev = rows.shift(1)
+        closed = closed.sort_values(["bucket", "epoch_s", "event_id"], kind="stable").reset_index(drop=True)
+        prev = closed.shift(1)
         hit = (
-            rows["own"].astype(bool) & rows["is_fail"].astype(bool)
-            & prev["is_fail"].fillna(False).astype(bool)
-            & ((rows["epoch_s"] - prev["epoch_s"]) < within)
+            (closed["bucket"] == prev["bucket"]) & closed["own"].astype(bool) & closed["is_fail"].astype(bool)
+            & prev["is_fail"].fillna(False).astype(bool) & ((closed["epoch_s"] - prev["epoch_s"]) < within)
         ).to_numpy()
         if hit.any():
             yield pd.DataFrame({
                 "first_event_id": prev["event_id"].to_numpy()[hit].astype("int64"),
-                "last_event_id": rows["event_id"].to_numpy()[hit].astype("int64"),
+                "last_event_id": closed["event_id"].to_numpy()[hit].astype("int64"),
                 "user_id": prev["user_id"].to_numpy()[hit].astype("int64"),
                 "first_fail_time": prev["epoch_s"].to_numpy()[hit].astype("int64"),
-                "last_fail_time": rows["epoch_s"].to_numpy()[hit].astype("int64"),
+                "last_fail_time": closed["epoch_s"].to_numpy()[hit].astype("int64"),
                 "warning_msg": message,
             })
 
