@@ -108,6 +108,11 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(versions)
 
 
+def all_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Every version folder, committed or left behind by an interrupted write."""
+    return sorted(int(n[len(VERSION_PREFIX):]) for n in child_names(spark, table_dir) if n.startswith(VERSION_PREFIX))
+
+
 def read_latest_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
     versions = committed_versions(spark, table_dir)
     if not versions:
@@ -123,7 +128,8 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, table_dir: str, key:
     """
     current = read_latest_version(spark, table_dir)
     merged = updates if current is None else current.join(updates.select(key), key, "left_anti").unionByName(updates)
-    versions = committed_versions(spark, table_dir)
+    # After every folder, so an interrupted earlier write is never written into again.
+    versions = all_versions(spark, table_dir)
     nxt = (versions[-1] + 1) if versions else 1
     target = os.path.join(table_dir, f"{VERSION_PREFIX}{nxt:08d}")
     write_table(merged, target)

@@ -55,3 +55,13 @@ def test_status_merge_is_idempotent_and_upserts(spark, odd, out):
     for r in orders.order_status(orders.order_outcomes(some)).collect():
         expected[r.order_id] = tuple(r)
     assert third == expected
+
+
+def test_status_merge_skips_an_interrupted_version(spark, odd, out):
+    events = read_order_events(spark, odd)
+    first = sorted(map(tuple, orders.merge_order_status(spark, events, out).collect()))
+    # A version folder without a commit marker, as an interrupted write leaves behind.
+    spark.createDataFrame([(1,)], "x int").write.parquet(os.path.join(out, "version=00000002", "_temporary"))
+    again = sorted(map(tuple, orders.merge_order_status(spark, events, out).collect()))
+    assert again == first
+    assert os.path.isdir(os.path.join(out, "version=00000003"))
