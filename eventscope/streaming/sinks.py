@@ -1,9 +1,15 @@
-"""Exactly-once writes from ``foreachBatch``: each micro-batch writes one folder named by its batch
-id, and a replayed batch finds the committed folder and skips it."""
+"""Exactly-once writes from ``foreachBatch``.
+
+Every attempt at a micro-batch writes its own fresh folder ``batch=<id>.<attempt>``; an attempt is
+complete once its ``_SUCCESS`` marker exists. A replayed batch that finds a complete attempt writes
+nothing, and readers take exactly one complete attempt per batch id, so neither a replay nor a write
+interrupted halfway can duplicate or lose rows.
+"""
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,20 +18,41 @@ from eventscope.sources.sinks import child_names, path_exists
 BATCH_PREFIX = "batch="
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, os.path.join(path, "_SUCCESS"))
+def _batch_id(name: str) -> int | None:
+    if not name.startswith(BATCH_PREFIX):
+        return None
+    digits = name[len(BATCH_PREFIX):].split(".", 1)[0]
+    return int(digits) if digits.isdigit() else None
+
+
+def committed_batches(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """Batch id -> folder of one complete attempt."""
+    found: dict[int, str] = {}
+    for name in sorted(child_names(spark, table_dir)):
+        bid = _batch_id(name)
+        if bid is None or bid in found:
+            continue
+        path = os.path.join(table_dir, name)
+        if path_exists(spark, os.path.join(path, "_SUCCESS")):
+            found[bid] = path
+    return found
 
 
 def write_batch_once(df: DataFrame, table_dir: str, batch_id: int) -> str:
-    """Write ``df`` as batch ``batch_id`` of the table at ``table_dir`` unless already committed."""
-    path = os.path.join(table_dir, f"{BATCH_PREFIX}{batch_id:010d}")
-    if not _committed(df.sparkSession, path):
-        df.write.mode("append").parquet(path)
+    """Write ``df`` as batch ``batch_id`` of the table at ``table_dir`` unless a complete attempt exists;
+    returns the folder of the complete attempt."""
+    spark = df.sparkSession
+    done = committed_batches(spark, table_dir).get(batch_id)
+    if done is not None:
+        return done
+    path = os.path.join(table_dir, f"{BATCH_PREFIX}{batch_id:010d}.{uuid.uuid4().hex[:12]}")
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """All committed batches of a table written by :func:`write_batch_once` (without the batch column)."""
-    if not any(n.startswith(BATCH_PREFIX) for n in child_names(spark, table_dir)):
+    """All batches of a table written by :func:`write_batch_once`, one complete attempt each."""
+    paths = list(committed_batches(spark, table_dir).values())
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table_dir)
+    return spark.read.schema(schema).parquet(*paths)

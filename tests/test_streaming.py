@@ -130,9 +130,9 @@ def test_hot_items_stream_in_time_order_equals_batch(spark, small, work):
     ordered = lines.withColumn("__t", F.coalesce(F.trim(epoch).try_cast("bigint"), F.lit(0)))
     folder = _ranking_stream(spark, ordered.drop("__t").join(ordered.select("seq", "__t"), "seq"), work,
                              rankings.start_hot_items_stream, rankings.CLICKSTREAM_END_LINE, ["__t", "seq"])
-    got = read_batches(spark, os.path.join(folder, "out", "ranked"), rankings.RANKED_ITEMS).drop("batch")
+    got = read_batches(spark, os.path.join(folder, "out", "ranked"), rankings.RANKED_ITEMS)
     assert rows(got) == rows(hot_items_job(spark, small), got.columns)
-    reports = spark.read.parquet(os.path.join(folder, "out", "reports"))
+    reports = read_batches(spark, os.path.join(folder, "out", "reports"), "window_end_ms long, report string")
     assert reports.count() == got.select("window_end_ms").distinct().count()
 
 
