@@ -3,7 +3,7 @@
 * Consecutive-failure alerts: a user's failure directly following another failure of that user
   less than two seconds earlier, judged in arrival order (``event_id``) or in event-time order.
 * The failure pattern: two adjacent failures less than two seconds apart in the whole stream
-  (users not compared, as the original pattern had no key), per user, or per client address.
+  (users not compared: the pattern has no key), per user, or per client address.
 * Failure bursts, windowed rankings of failing accounts and addresses, and hourly counts.
 
 Event types are compared exactly: ``FAIL`` or `` fail`` is not a failure, and any other type,

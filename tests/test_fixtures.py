@@ -1,4 +1,7 @@
-"""Golden tests: the sample inputs of the original jobs and the boundary cases of each rule."""
+"""Golden tests: small sample inputs with known results, and the boundary cases of each rule.
+
+All rows here are made up for the tests: user ids, addresses, times and lines are invented.
+"""
 
 from pyspark.sql import functions as F
 
