@@ -16,13 +16,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventscope import ship_code_by_value
-from eventscope.functions.time import window_end_ms
 
 
 def _prune(acc: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -40,9 +40,20 @@ def _merge(parts: list[pd.DataFrame], k: int) -> pd.DataFrame:
     return _prune(merged, k)
 
 
-def _summarise(k: int, buffer_rows: int = 2_000_000):
-    """Per task: exact counts of each Arrow batch, merged and cut back to ``k`` counters per window
-    whenever the buffered counts exceed ``buffer_rows`` rows, and once at the end."""
+def _window_ends(seconds: np.ndarray, size_s: int, slide_s: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every epoch-aligned window ``[end - size, end)`` holding each time: (row index, end in ms)."""
+    base = np.floor_divide(seconds, slide_s)
+    steps = np.arange(1, -(-size_s // slide_s) + 2)
+    ends = (base[:, None] + steps[None, :]) * slide_s
+    inside = (ends - size_s <= seconds[:, None]) & (ends > seconds[:, None])
+    rows, cols = np.nonzero(inside)
+    return rows, ends[rows, cols] * 1000
+
+
+def _summarise(k: int, size_s: int, slide_s: int, buffer_rows: int = 2_000_000):
+    """Per task: each Arrow batch of (time, key) rows is fanned out to its windows and counted exactly;
+    counts are merged and cut back to ``k`` counters per window whenever the buffered counts exceed
+    ``buffer_rows`` rows, and once at the end."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts: list[pd.DataFrame] = []
@@ -50,7 +61,9 @@ def _summarise(k: int, buffer_rows: int = 2_000_000):
         for pdf in batches:
             if pdf.empty:
                 continue
-            part = pdf.groupby(["w", "key"], sort=False).size().rename("cnt").reset_index()
+            rows, ends = _window_ends(pdf["t"].to_numpy(dtype="int64"), size_s, slide_s)
+            fanned = pd.DataFrame({"w": ends, "key": pdf["key"].to_numpy()[rows]})
+            part = fanned.groupby(["w", "key"], sort=False).size().rename("cnt").reset_index()
             parts.append(part)
             buffered += len(part)
             if buffered > buffer_rows:
@@ -64,6 +77,12 @@ def _summarise(k: int, buffer_rows: int = 2_000_000):
     return run
 
 
+def _seconds(df: DataFrame, interval: str) -> int:
+    """Whole seconds of an interval literal such as ``"5 minutes"``."""
+    row = df.sparkSession.sql(f"SELECT unix_seconds(timestamp_seconds(0) + INTERVAL {interval}) AS s").first()
+    return int(row["s"])
+
+
 def approx_top_n_per_window(
     df: DataFrame,
     key: str,
@@ -78,11 +97,12 @@ def approx_top_n_per_window(
     ship_code_by_value()
     k = max(int(k), int(n))
     key_type = df.schema[key].dataType
-    rows = df.select(window_end_ms(F.window(F.col(ts), size, slide)).alias("w"), F.col(key).alias("key"))
+    size_s, slide_s = _seconds(df, size), _seconds(df, slide)
+    rows = df.select(F.unix_seconds(F.col(ts)).alias("t"), F.col(key).alias("key"))
     schema = T.StructType(
         [T.StructField("w", T.LongType()), T.StructField("key", key_type), T.StructField("cnt", T.LongType())]
     )
-    summaries = rows.mapInPandas(_summarise(k), schema)
+    summaries = rows.mapInPandas(_summarise(k, size_s, slide_s), schema)
     merged = summaries.groupBy("w", "key").agg(F.sum("cnt").alias("s"))
     whole = Window.partitionBy("w").orderBy(F.col("s").desc()).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
