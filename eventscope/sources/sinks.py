@@ -17,7 +17,7 @@ def work_root(spark: SparkSession) -> str:
     Raises when it is unset: executors must all reach this folder, so no machine-local fallback
     is chosen here.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return root
