@@ -101,7 +101,7 @@ def adjacent_failures_per_bucket(within: int, bucket_s: int, message: str = "log
         prev = closed.shift(1)
         hit = (
             (closed["bucket"] == prev["bucket"]) & closed["own"].astype(bool) & closed["is_fail"].astype(bool)
-            & prev["is_fail"].fillna(False).astype(bool) & ((closed["epoch_s"] - prev["epoch_s"]) < within)
+            & prev["is_fail"].eq(True) & ((closed["epoch_s"] - prev["epoch_s"]) < within)
         ).to_numpy()
         if hit.any():
             yield pd.DataFrame({
