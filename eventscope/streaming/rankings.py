@@ -1,4 +1,4 @@
-"""Streaming hot items and hot URLs.
+"""Streaming hot items and hot URLs, with a companion stream that quarantines bad lines.
 
 The plan is a watermarked sliding-window count in append mode: a window's counts leave the state
 store once, when the watermark passes the window's end. Each micro-batch of closed-window counts is
@@ -103,6 +103,15 @@ def start_hot_urls_stream(
     return writer.start()
 
 
+def start_quarantine_stream(lines: DataFrame, parse, bad, path: str, checkpoint_dir: str,
+                            available_now: bool = True) -> StreamingQuery:
+    """Append the bad lines of a line stream, with their reason, to the quarantine at ``path``."""
+    writer = bad(parse(lines)).writeStream.format("parquet").outputMode("append").option("path", path).option(
+        "checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 def run_to_end(spark: SparkSession, start, marker_dir: str, end_row: tuple, schema: T.StructType) -> None:
     """Process all available input, then close it with the end-of-input marker and drain."""
     start().awaitTermination()
@@ -120,6 +129,9 @@ def stream_hot_items(spark: SparkSession, tables_dir: str) -> DataFrame:
         lines = with_end_marker(spark, file_stream(spark, source, LINES_SCHEMA), marker)
         return start_hot_items_stream(lines, os.path.join(work, "out"), os.path.join(work, "checkpoint"))
 
+    start_quarantine_stream(file_stream(spark, source, LINES_SCHEMA), cs.parse_clickstream_lines, cs.clickstream_bad,
+                            os.path.join(work, "out", "quarantine"),
+                            os.path.join(work, "checkpoint_quarantine")).awaitTermination()
     run_to_end(spark, start, marker, CLICKSTREAM_END_LINE, LINES_SCHEMA)
     return read_batches(spark, os.path.join(work, "out", "ranked"), RANKED_ITEMS).select(*RANKED_ITEMS.names)
 
@@ -134,5 +146,8 @@ def stream_hot_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
         lines = with_end_marker(spark, file_stream(spark, source, LINES_SCHEMA), marker)
         return start_hot_urls_stream(lines, os.path.join(work, "out"), os.path.join(work, "checkpoint"))
 
+    start_quarantine_stream(file_stream(spark, source, LINES_SCHEMA), al.parse_access_log_lines, al.access_log_bad,
+                            os.path.join(work, "out", "quarantine"),
+                            os.path.join(work, "checkpoint_quarantine")).awaitTermination()
     run_to_end(spark, start, marker, ACCESS_LOG_END_LINE, LINES_SCHEMA)
     return read_batches(spark, os.path.join(work, "out", "ranked"), RANKED_URLS).select(*RANKED_URLS.names)

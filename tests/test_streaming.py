@@ -139,6 +139,13 @@ def test_hot_items_stream_in_time_order_equals_batch(spark, small, work):
 def test_hot_urls_stream_whole_table_equals_batch(spark, small):
     got = rankings.stream_hot_urls(spark, small)
     assert rows(got) == rows(hot_urls_job(spark, small), got.columns)
+    from eventscope.plans.weblog import access_log_bad_lines
+    from eventscope.streaming.sources import stream_dir
+    from eventscope.sources.tables import table_path
+
+    work = stream_dir(spark, "hot_urls", table_path(small, "access_log"))
+    bad = spark.read.parquet(os.path.join(work, "out", "quarantine"))
+    assert rows(bad) == rows(access_log_bad_lines(spark, small), bad.columns)
 
 
 def test_late_view_misses_closed_windows(spark, work):
