@@ -22,13 +22,19 @@ from eventscope.sources.tables import read_lines
 
 
 def ingest_clickstream_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed user actions from every well-formed clickstream line, with its arrival position."""
-    return cs.clickstream_good(cs.parse_clickstream_lines(read_lines(spark, tables_dir, "behavior_csv")))
+    """Ingest the clickstream lines into a fresh folder (typed table and quarantine); return the typed
+    user actions of every well-formed line, with its arrival position."""
+    paths = run_ingest_clickstream(spark, read_lines(spark, tables_dir, "behavior_csv"),
+                                   new_run_dir(spark, "ingest_clickstream_csv"))
+    return spark.read.parquet(paths["typed"])
 
 
 def clickstream_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every clickstream line that cannot be parsed, with the first reason found."""
-    return cs.clickstream_bad(cs.parse_clickstream_lines(read_lines(spark, tables_dir, "behavior_csv")))
+    """Write every clickstream line that cannot be parsed, with the first reason found, to a fresh
+    quarantine table; return it."""
+    path = os.path.join(new_run_dir(spark, "clickstream_bad_lines"), "quarantine")
+    write_table(cs.clickstream_bad(cs.parse_clickstream_lines(read_lines(spark, tables_dir, "behavior_csv"))), path)
+    return spark.read.parquet(path)
 
 
 # The clickstream parse in DuckDB: the five fields, trimmed, with strict integer checks.
@@ -172,3 +178,11 @@ SELECT e * 1000 AS window_end_ms, CAST(rank AS INTEGER) AS rank, item_id, view_c
   SELECT *, row_number() OVER (PARTITION BY e ORDER BY view_count DESC, item_id) AS rank FROM c)
 WHERE rank <= 3
 """
+
+
+def run_ingest_clickstream(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write the typed actions to ``out_dir/typed`` and the bad lines to ``out_dir/quarantine``."""
+    paths = {"typed": os.path.join(out_dir, "typed"), "quarantine": os.path.join(out_dir, "quarantine")}
+    write_table(cs.clickstream_bad(cs.parse_clickstream_lines(lines)), paths["quarantine"])
+    write_table(cs.clickstream_good(cs.parse_clickstream_lines(lines)), paths["typed"])
+    return paths

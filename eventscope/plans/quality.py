@@ -5,20 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import os
+
 from eventscope.operators.quality import flag_repeats, odd_text, problems_array
+from eventscope.sources.sinks import new_run_dir, write_table
 from eventscope.sources.tables import read_login_events, read_order_events, read_user_actions
 
 KNOWN_BEHAVIORS = ["pv", "cart", "fav", "buy"]
 
 
+def _written(spark: SparkSession, report: DataFrame, job: str) -> DataFrame:
+    path = os.path.join(new_run_dir(spark, job), "report")
+    write_table(report, path)
+    return spark.read.parquet(path)
+
+
 def login_event_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the login validation report to a fresh table and return it."""
+    return _written(spark, login_event_report(read_login_events(spark, tables_dir)), "login_event_checks")
+
+
+def login_event_report(events: DataFrame) -> DataFrame:
     """Login rows with problems: event_id and an ordered array of problem names.
 
     A row is 'relogged' when a row with a smaller event_id has equal user_id, ip, event_type and
     epoch_s (nulls equal).
     """
-    ev = flag_repeats(read_login_events(spark, tables_dir), ["user_id", "ip", "event_type", "epoch_s"],
-                      "event_id", "relogged")
+    ev = flag_repeats(events, ["user_id", "ip", "event_type", "epoch_s"], "event_id", "relogged")
     problems = problems_array([
         ("null_user", F.col("user_id").isNull()),
         ("null_time", F.col("epoch_s").isNull()),
@@ -46,8 +59,12 @@ FROM f WHERE a OR b OR c OR d OR e
 
 
 def order_event_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the order validation report to a fresh table and return it."""
+    return _written(spark, order_event_report(read_order_events(spark, tables_dir)), "order_event_checks")
+
+
+def order_event_report(ev: DataFrame) -> DataFrame:
     """Order event ids with problems: event_id, copies and an ordered array of problem names."""
-    ev = read_order_events(spark, tables_dir)
     per_event = ev.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.max(F.col("order_id").isNull()).alias("null_order"),

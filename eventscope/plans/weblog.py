@@ -30,13 +30,19 @@ def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed requests from every well-formed access-log line: seq, ip, user_name, ts, method, url."""
-    return requests(spark, tables_dir)
+    """Ingest the access-log lines into a fresh folder (typed table and quarantine); return the typed
+    requests of every well-formed line: seq, ip, user_name, ts, method, url."""
+    paths = run_ingest_access_log(spark, read_lines(spark, tables_dir, "access_log"),
+                                  new_run_dir(spark, "ingest_access_log"))
+    return spark.read.parquet(paths["typed"])
 
 
 def access_log_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every access-log line that cannot be parsed, with its reason ('fields' or 'time')."""
-    return al.access_log_bad(al.parse_access_log_lines(read_lines(spark, tables_dir, "access_log")))
+    """Write every access-log line that cannot be parsed, with its reason ('fields' or 'time'), to a
+    fresh quarantine table; return it."""
+    path = os.path.join(new_run_dir(spark, "access_log_bad_lines"), "quarantine")
+    write_table(al.access_log_bad(al.parse_access_log_lines(read_lines(spark, tables_dir, "access_log"))), path)
+    return spark.read.parquet(path)
 
 
 # The access-log parse in DuckDB: single-space split and a strict dd/MM/yyyy:HH:mm:ss time.
@@ -212,3 +218,11 @@ def approx_hot_urls(spark: SparkSession, tables_dir: str, k: int = 1000) -> Data
     """Approximate top five URLs per one-minute window sliding by five seconds (Misra-Gries
     estimates within ``V / (k + 1)`` of the truth for a window of ``V`` requests)."""
     return approx_top_n_per_window(requests(spark, tables_dir), "url", "ts", MINUTE, FIVE_S, 5, "view_count", k)
+
+
+def run_ingest_access_log(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write the typed requests to ``out_dir/typed`` and the bad lines to ``out_dir/quarantine``."""
+    paths = {"typed": os.path.join(out_dir, "typed"), "quarantine": os.path.join(out_dir, "quarantine")}
+    write_table(al.access_log_bad(al.parse_access_log_lines(lines)), paths["quarantine"])
+    write_table(al.access_log_good(al.parse_access_log_lines(lines)), paths["typed"])
+    return paths

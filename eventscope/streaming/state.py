@@ -181,8 +181,8 @@ def order_outcomes(within: int, paid_msg: str, timeout_msg: str, create: str = "
     """Per order, each creation takes the first later payment (by epoch_s, then event_id).
 
     A creation is settled as soon as the answer cannot change: paid or not once the watermark has
-    passed its first later payment, timed out once the watermark has passed the last second in
-    which a payment would still count. Redelivered events are counted once by event id.
+    passed its first later payment, timed out once the watermark reaches creation time plus the
+    limit. Redelivered events are counted once by event id.
 
     The state key is a shard of orders, and one call settles all orders of the shard with
     vectorised steps. State: pending creations and the payments that may still settle one.
@@ -225,7 +225,7 @@ def order_outcomes(within: int, paid_msg: str, timeout_msg: str, create: str = "
         is_create = kinds == CREATE
         certain = has_pay & (pay_time * 1000 < wm)
         paid = is_create & certain & (pay_time - times < within)
-        timed_out = is_create & ~paid & (certain | (wm > (times + within - 1) * 1000))
+        timed_out = is_create & ~paid & (certain | (wm >= (times + within) * 1000))
         settled = paid | timed_out
         pending = is_create & ~settled
         first_pending = pd.Series(np.where(pending, pos, n)).groupby(order).transform("min").to_numpy()
@@ -235,7 +235,7 @@ def order_outcomes(within: int, paid_msg: str, timeout_msg: str, create: str = "
         else:
             state.update((order[keep].tolist(), ids[keep].tolist(), kinds[keep].tolist(), times[keep].tolist()))
             if pending.any():
-                deadline = (times[pending] + within - 1) * 1000
+                deadline = (times[pending] + within) * 1000 - 1
                 wake = int(np.minimum(deadline, np.where(has_pay[pending], pay_time[pending] * 1000, deadline)).min())
             else:
                 wake = int(times[keep].max()) * 1000
