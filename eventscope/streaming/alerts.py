@@ -30,10 +30,13 @@ BURST_SCHEMA = "user_id long, first_fail_time long, last_fail_time long, fail_co
 LOGIN_END_ROW = (MARKER_KEY, MARKER_KEY, None, "end", END_OF_INPUT_EPOCH_S)
 
 
-def _file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool, partition_by=None):
+def _file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool, partition_by=None,
+               label: str | None = None):
     writer = df.writeStream.format("parquet").outputMode("append").option("path", path).option(
         "checkpointLocation", checkpoint
     )
+    if label:
+        writer = writer.queryName(label)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -106,7 +109,7 @@ def _run(spark: SparkSession, tables_dir: str, job: str, build, marker: bool) ->
 
     def start():
         return _file_sink(build(_login_source(spark, tables_dir, work, marker)), out,
-                          os.path.join(work, "checkpoint"), True)
+                          os.path.join(work, "checkpoint"), True, label=f"{job}-{os.path.basename(work)}")
 
     start().awaitTermination()
     if marker:

@@ -18,9 +18,10 @@ from eventscope.streaming.sources import file_stream, stream_dir
 
 
 def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool):
-    writer = df.writeStream.format("parquet").outputMode("append").option("path", path).option(
-        "checkpointLocation", checkpoint
-    )
+    # Named by its folder, unique per job and source, since active query names must be unique.
+    label = "-".join(path.rstrip("/").split("/")[-3:])
+    writer = df.writeStream.queryName(label).format("parquet").outputMode("append").option(
+        "path", path).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

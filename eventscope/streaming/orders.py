@@ -57,7 +57,8 @@ def stream_order_timeout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def start():
         events = with_end_marker(spark, file_stream(spark, source, ORDER_EVENTS_SCHEMA), marker)
-        writer = order_outcomes_stream(events).writeStream.format("parquet").outputMode("append")
+        writer = order_outcomes_stream(events).writeStream.queryName(
+            f"order_timeout-{os.path.basename(work)}").format("parquet").outputMode("append")
         return writer.option("path", out).option("checkpointLocation", os.path.join(work, "checkpoint")).partitionBy(
             OUTPUT_COLUMN).trigger(availableNow=True).start()
 

@@ -77,28 +77,32 @@ def _ranking_sink(out_dir: str, key: str, n: int, leaderboard):
 
 def start_hot_items_stream(
     lines: DataFrame, out_dir: str, checkpoint_dir: str, size: str = "60 minutes", slide: str = "5 minutes",
-    n: int = 3, available_now: bool = True, label: str = "hot_items",
+    n: int = 3, available_now: bool = True, label: str | None = None,
 ) -> StreamingQuery:
     """Rank the top ``n`` items per sliding window as clickstream lines arrive; the watermark trails
     the newest event time by 1 ms, so a window's ranking is emitted as soon as a later line arrives."""
     good = cs.clickstream_good(cs.parse_clickstream_lines(lines))
     keyed = good.withColumn("item_id", F.when(F.col("behavior") == PAGE_VIEW, F.col("item_id")))
     counts = windowed_key_counts(keyed, "item_id", size, slide, "1 millisecond")
-    writer = counts.writeStream.queryName(label).outputMode("append").option(
+    writer = counts.writeStream.outputMode("append").option(
         "checkpointLocation", checkpoint_dir).foreachBatch(_ranking_sink(out_dir, "item_id", n, item_leaderboard))
+    if label:
+        writer = writer.queryName(label)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def start_hot_urls_stream(
     lines: DataFrame, out_dir: str, checkpoint_dir: str, size: str = "1 minute", slide: str = "5 seconds",
-    n: int = 5, allowed_disorder: str = "60 seconds", available_now: bool = True, label: str = "hot_urls",
+    n: int = 5, allowed_disorder: str = "60 seconds", available_now: bool = True, label: str | None = None,
 ) -> StreamingQuery:
     """Rank the top ``n`` URLs per sliding window as log lines arrive, with ``allowed_disorder``."""
     good = al.access_log_good(al.parse_access_log_lines(lines))
     counts = windowed_key_counts(good, "url", size, slide, allowed_disorder)
-    writer = counts.writeStream.queryName(label).outputMode("append").option(
+    writer = counts.writeStream.outputMode("append").option(
         "checkpointLocation", checkpoint_dir).foreachBatch(_ranking_sink(out_dir, "url", n, url_leaderboard))
+    if label:
+        writer = writer.queryName(label)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -127,7 +131,8 @@ def stream_hot_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def start():
         lines = with_end_marker(spark, file_stream(spark, source, LINES_SCHEMA), marker)
-        return start_hot_items_stream(lines, os.path.join(work, "out"), os.path.join(work, "checkpoint"))
+        return start_hot_items_stream(lines, os.path.join(work, "out"), os.path.join(work, "checkpoint"),
+                                      label=f"hot_items-{os.path.basename(work)}")
 
     start_quarantine_stream(file_stream(spark, source, LINES_SCHEMA), cs.parse_clickstream_lines, cs.clickstream_bad,
                             os.path.join(work, "out", "quarantine"),
@@ -144,7 +149,8 @@ def stream_hot_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def start():
         lines = with_end_marker(spark, file_stream(spark, source, LINES_SCHEMA), marker)
-        return start_hot_urls_stream(lines, os.path.join(work, "out"), os.path.join(work, "checkpoint"))
+        return start_hot_urls_stream(lines, os.path.join(work, "out"), os.path.join(work, "checkpoint"),
+                                     label=f"hot_urls-{os.path.basename(work)}")
 
     start_quarantine_stream(file_stream(spark, source, LINES_SCHEMA), al.parse_access_log_lines, al.access_log_bad,
                             os.path.join(work, "out", "quarantine"),
