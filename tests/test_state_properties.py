@@ -67,3 +67,60 @@ def test_orders_over_random_triggers(rows, cuts, copies):
     assert len(found) == len(got)
     unique = list({e[0]: e for e in kept}.values())
     assert found == brute(unique)
+
+
+fails = st.lists(st.tuples(st.integers(0, 2), st.sampled_from(["fail", "fail", "success"]), st.integers(0, 40)),
+                 max_size=25)
+
+
+def brute_bursts(rows, within=2, min_count=2):
+    out = set()
+    for user in {u for u, _, _ in rows}:
+        times = sorted(t for u, k, t in rows if u == user and k == "fail")
+        i = 0
+        while i < len(times):
+            j = i
+            while j < len(times) and times[j] <= times[i] + within:
+                j += 1
+            if j - i >= min_count:
+                out.add((user, times[i], times[j - 1], j - i))
+            i = j
+    return out
+
+
+@settings(max_examples=300, deadline=None)
+@given(rows=fails, cuts=st.lists(st.integers(0, 25), max_size=4), shards=st.integers(1, 3))
+def test_bursts_over_random_triggers(rows, cuts, shards):
+    bounds = sorted({0, len(rows), *[c for c in cuts if c <= len(rows)]})
+    triggers = [rows[a:b] for a, b in zip(bounds, bounds[1:])]
+    step = stf.failure_bursts(2, 2, "fail")
+    states: dict[int, FakeState] = {}
+    results, kept, newest = [], [], None
+
+    def call(key, batch, wm, timed_out):
+        s = states.setdefault(key, FakeState())
+        s.watermark, s.hasTimedOut = wm, timed_out
+        frames = [pd.DataFrame(batch, columns=["user_id", "event_type", "epoch_s"])] if batch else []
+        for out in step((key,), iter(frames), s):
+            results.append(out)
+
+    for batch in triggers + [[(-1, "end", END)]]:
+        wm = 0 if newest is None else newest * 1000 - 1
+        kept += [e for e in batch if e[2] * 1000 >= wm and e[0] >= 0]
+        keys = {e[0] % shards for e in batch}
+        for key in keys:
+            call(key, [e for e in batch if e[0] % shards == key], wm, False)
+        for key, s in list(states.items()):
+            if key not in keys and s.exists and s.timeout is not None and wm > s.timeout:
+                call(key, [], wm, True)
+        newest = max([newest or 0] + [e[2] for e in batch])
+    wm = newest * 1000 - 1
+    for key, s in list(states.items()):
+        if s.exists and s.timeout is not None and wm > s.timeout:
+            call(key, [], wm, True)
+
+    got = pd.concat(results, ignore_index=True) if results else pd.DataFrame(columns=stf.BURST_COLUMNS)
+    found = {(int(r.user_id), int(r.first_fail_time), int(r.last_fail_time), int(r.fail_count))
+             for r in got.itertuples()}
+    assert len(found) == len(got)
+    assert found == brute_bursts(kept)
