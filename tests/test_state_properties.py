@@ -124,3 +124,61 @@ def test_bursts_over_random_triggers(rows, cuts, shards):
              for r in got.itertuples()}
     assert len(found) == len(got)
     assert found == brute_bursts(kept)
+
+
+logins = st.lists(st.tuples(st.integers(0, 2), st.sampled_from(["fail", "fail", "success"]), st.integers(0, 30)),
+                  max_size=25)
+
+
+def brute_pattern(rows, within=2):
+    ordered = sorted(rows, key=lambda r: (r[3], r[0]))
+    return {(p[0], c[0]) for p, c in zip(ordered, ordered[1:])
+            if p[2] == "fail" and c[2] == "fail" and c[3] - p[3] < within}
+
+
+@settings(max_examples=300, deadline=None)
+@given(rows=logins, cuts=st.lists(st.integers(0, 25), max_size=4), width=st.integers(2, 7), shards=st.integers(1, 3))
+def test_pattern_over_random_triggers(rows, cuts, width, shards):
+    evs = [(i + 1, u, k, t) for i, (u, k, t) in enumerate(rows)]
+    bounds = sorted({0, len(evs), *[c for c in cuts if c <= len(evs)]})
+    triggers = [evs[a:b] for a, b in zip(bounds, bounds[1:])]
+    step = stf.adjacent_failures_per_bucket(2, width)
+    states: dict[int, FakeState] = {}
+    results, kept, newest = [], [], None
+
+    def expand(batch):
+        out = []
+        for eid, user, kind, t in batch:
+            b = t // width
+            for bucket, own in ((b, True), (b + 1, False)):
+                out.append((bucket % shards, bucket, eid, user, kind == "fail", t, own))
+        return out
+
+    def call(key, batch, wm, timed_out):
+        s = states.setdefault(key, FakeState())
+        s.watermark, s.hasTimedOut = wm, timed_out
+        cols = ["shard", "bucket", "event_id", "user_id", "is_fail", "epoch_s", "own"]
+        frames = [pd.DataFrame(batch, columns=cols)] if batch else []
+        for out in step((key,), iter(frames), s):
+            results.append(out)
+
+    for batch in triggers + [[(-1, -1, "end", END)]]:
+        wm = 0 if newest is None else newest * 1000 - 1
+        kept += [e for e in batch if e[3] * 1000 >= wm and e[0] >= 0]
+        rows_in = expand(batch)
+        keys = {r[0] for r in rows_in}
+        for key in keys:
+            call(key, [r for r in rows_in if r[0] == key], wm, False)
+        for key, s in list(states.items()):
+            if key not in keys and s.exists and s.timeout is not None and wm > s.timeout:
+                call(key, [], wm, True)
+        newest = max([newest or 0] + [e[3] for e in batch])
+    wm = newest * 1000 - 1
+    for key, s in list(states.items()):
+        if s.exists and s.timeout is not None and wm > s.timeout:
+            call(key, [], wm, True)
+
+    got = pd.concat(results, ignore_index=True) if results else pd.DataFrame(columns=stf.PATTERN_COLUMNS)
+    found = {(int(r.first_event_id), int(r.last_event_id)) for r in got.itertuples()}
+    assert len(found) == len(got)
+    assert found == brute_pattern(kept)
