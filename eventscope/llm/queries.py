@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventscope.llm.mixing import mix_sources
+from eventscope.llm.quality import score_quality
 from eventscope.llm.sharding import shard_by_size
 from eventscope.llm.tables import read
+from eventscope.llm.tokens import count_tokens
+from eventscope.llm.warc import page_records, read_archives, write_archives
+from eventscope.sources.sinks import new_run_dir
 
 SHARDS = 40
+KEEP_SCORE = 0.3
+CONTEXT_TOKENS = 4096
+VOCABULARY = "piece_bpe_32k.model"
+
+
+def fold(doc_id: str = "doc_id") -> Column:
+    """One of five folds of the documents, by checksum of the id; rows without an id are in none."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5
 
 
 def source_weight(i: int) -> int:
@@ -28,3 +42,29 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
 def mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of a mix of 1.5 times all words, sources weighing 3, 1, 2 in turn, none over twice."""
     return mix_sources(read(spark, folder, "documents"), source_weight, share=1.5, most=2)
+
+
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality scores of all documents, learnt from the labels outside fold 0."""
+    scored = score_quality(read(spark, folder, "documents"), read(spark, folder, "labels"), learn_from=fold() != 0)
+    return scored.select(
+        "doc_id", F.coalesce(fold() == 0, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and whether it exceeds a context of 4,096. The vocabulary file is looked
+    up in the folder that the environment variable TOKENIZER_DIR names."""
+    counted = count_tokens(read(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives, equal ones as revisits, and what reading the archives gives."""
+    archives = new_run_dir(spark, "web_archives")
+    write_archives(page_records(read(spark, folder, "pages")), archives)
+    page = lambda column: F.nullif(F.regexp_extract(column, "<urn:page:(.*)>", 1), F.lit("")).cast("long")
+    return read_archives(spark, archives, payloads=False).where("record_type != 'gap'").select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"),
+    )
