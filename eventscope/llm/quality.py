@@ -139,7 +139,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, ridge:
     if not count:
         return described.select("doc_id", F.lit(0.5).alias("score"))
     part = min(1.0, MOST_TRAINING_ROWS / count)
-    known = keep(known.where(F.pmod("draw", F.lit(1_000_000)) < int(part * 1_000_000)).repartition(PARTITIONS, "draw"))
+    known = keep(known.where(F.pmod("draw", F.lit(1_000_000)) < int(part * 1_000_000)))
     width = len(known.first().stats)
     moments = known.select(*(f(F.col("stats")[i]) for f in (F.avg, F.stddev_pop) for i in range(width))).first()
     kernel = make_kernel(np.array(moments[:width]), np.array(moments[width:]))
@@ -154,7 +154,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, ridge:
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["sums"])
 
     # One matrix of fixed size from each of a fixed number of partitions.
-    sums = known.where(~calibrates).select("stats", "quality").mapInArrow(add_up, "sums binary").collect()
+    sums = known.where(~calibrates).select("stats", "quality").coalesce(PARTITIONS).mapInArrow(add_up, "sums binary").collect()
     size = COSINES + width + 1
     normal = sum((np.frombuffer(r.sums).reshape(size, size + 1) for r in sums), np.zeros((size, size + 1)))
     penalty = ridge * max(1.0, normal[-1, -2]) * np.eye(size)
