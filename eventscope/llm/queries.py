@@ -7,8 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventscope.llm.contamination import find_passages
 from eventscope.llm.mixing import mix_sources
+from eventscope.llm.neardup import near_duplicates
 from eventscope.llm.quality import score_quality
+from eventscope.llm.repeats import remove_repeated_passages
 from eventscope.llm.sharding import shard_by_size
 from eventscope.llm.tables import read
 from eventscope.llm.tokens import count_tokens
@@ -68,3 +71,20 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_archives(spark, archives, payloads=False).where("record_type != 'gap'").select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"),
     )
+
+
+def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark passage, with the passage and the part of it that was found."""
+    return find_passages(read(spark, folder, "documents"), read(spark, folder, "benchmark")).drop("text_code")
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones, as a digest of its words."""
+    left = remove_repeated_passages(read(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document; the one with the smallest doc_id is kept."""
+    grouped = near_duplicates(read(spark, folder, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "class_id")
