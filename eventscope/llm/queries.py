@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from eventscope.llm.contamination import find_passages
 from eventscope.llm.mixing import mix_sources
 from eventscope.llm.neardup import near_duplicates
+from eventscope.llm.neighbours import nearest_vectors
 from eventscope.llm.quality import score_quality
 from eventscope.llm.repeats import remove_repeated_passages
+from eventscope.llm.scoring import score_texts
 from eventscope.llm.sharding import shard_by_size
 from eventscope.llm.tables import read
 from eventscope.llm.tokens import count_tokens
@@ -88,3 +90,15 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document; the one with the smallest doc_id is kept."""
     grouped = near_duplicates(read(spark, folder, "documents"))
     return grouped.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "class_id")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of all documents, learnt from those outside fold 1."""
+    scored = score_texts(read(spark, folder, "documents"), learn_from=fold() != 1)
+    return scored.withColumn("held_out", F.coalesce(fold() == 1, F.lit(False)))
+
+
+def nearest(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth embedding."""
+    return nearest_vectors(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5).select(
+        "query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

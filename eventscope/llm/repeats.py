@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventscope.llm.membership import make_filter, may_hold
-from eventscope.llm.tables import keep
 from eventscope.llm.wordarrays import Texts, blocks, read_words, windows
 
 PASSAGE = 13
@@ -95,7 +94,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                 new = np.concatenate([[True], (code[1:] != code[:-1]) | (doc[1:] != doc[:-1])])[: len(code)]
                 yield _rows(code[new], doc[new])
 
-    passages = keep(known.mapInArrow(emit_passages, "code long, doc long"))
+    # The minimum and the join below read one and the same shuffle.
+    passages = known.mapInArrow(emit_passages, "code long, doc long").repartition("code")
     earliest = passages.groupBy("code").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
     cuts = passages.join(earliest, "code").where("doc > low").groupBy(F.col("doc").alias("doc_id")).agg(
         F.collect_set("code").alias("cuts"))
