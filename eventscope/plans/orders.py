@@ -21,6 +21,7 @@ from eventscope.sources.sinks import (
     new_run_dir,
     read_output,
     jobs_root,
+    qualified_path,
     upsert_by_key,
     write_with_side_output,
 )
@@ -212,7 +213,7 @@ def merge_order_status(spark: SparkSession, events: DataFrame, table_dir: str, w
 
 def order_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the order status of ``tables_dir`` into its status table and return the table."""
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
+    tag = hashlib.sha1(qualified_path(spark, tables_dir).encode()).hexdigest()[:16]
     table_dir = os.path.join(jobs_root(spark), "tables", "order_status", tag)
     return merge_order_status(spark, read_order_events(spark, tables_dir), table_dir)
 

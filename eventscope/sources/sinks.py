@@ -62,6 +62,18 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and folder spelt out: the same from every current directory."""
+    fs, hpath, _ = _hadoop_fs(spark, path)
+    return hpath.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString()
+
+
+def file_states(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and change time of the file ``path``, or of each file of the folder ``path``."""
+    fs, hpath, _ = _hadoop_fs(spark, path)
+    return sorted(f"{s.getPath().getName()} {s.getLen()} {s.getModificationTime()}" for s in fs.listStatus(hpath))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the cluster file system (local, HDFS or an object store)."""
     fs, hpath, _ = _hadoop_fs(spark, path)

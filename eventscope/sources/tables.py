@@ -46,17 +46,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+SCAN_PARTITIONS_CONF = "eventscope.scan.partitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the session has task slots.
+    """Deal a scan's rows over as many partitions as the session conf ``eventscope.scan.partitions`` says.
 
     A table stored as one large row group is read by a single task, which would then parse, fan out
-    and pre-aggregate every row alone. Large inputs arrive in many splits and pass through
-    unchanged; only an under-split scan pays one round-robin exchange to use every slot.
+    and pre-aggregate every row alone. For such files set the conf to the number of task slots; it is
+    unset by default, and scans then keep the splits they have, without a shuffle.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS_CONF, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:

@@ -104,7 +104,7 @@ def _login_source(spark: SparkSession, tables_dir: str, work: str, marker: bool)
 
 
 def _run(spark: SparkSession, tables_dir: str, job: str, build, marker: bool) -> DataFrame:
-    work = stream_dir(spark, job, table_path(tables_dir, "login_events"))
+    work = stream_dir(spark, job, table_path(tables_dir, "login_events"), closes=marker)
     out = os.path.join(work, "out")
 
     def start():

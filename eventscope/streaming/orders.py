@@ -52,7 +52,7 @@ def order_outcomes_stream(events: DataFrame, within: int = PAY_LIMIT_S, shards:
 def stream_order_timeout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``order_events`` through the order timeout to its end; return both outputs together."""
     source = table_path(tables_dir, "order_events")
-    work = stream_dir(spark, "order_timeout", source)
+    work = stream_dir(spark, "order_timeout", source, closes=True)
     out, marker = os.path.join(work, "out"), os.path.join(work, "end")
 
     def start():

@@ -75,6 +75,19 @@ def _ranking_sink(out_dir: str, key: str, n: int, leaderboard):
     return rank_batch
 
 
+def _start_single_stateful(writer, spark: SparkSession) -> StreamingQuery:
+    """Start a query with one stateful operator so that late rows are judged by the present watermark.
+    When Spark allows for several such operators, it judges them by the previous trigger's, and windows
+    that have closed still take rows."""
+    name = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "false")
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def start_hot_items_stream(
     lines: DataFrame, out_dir: str, checkpoint_dir: str, size: str = "60 minutes", slide: str = "5 minutes",
     n: int = 3, available_now: bool = True, label: str | None = None,
@@ -89,7 +102,7 @@ def start_hot_items_stream(
     if label:
         writer = writer.queryName(label)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start_single_stateful(writer, lines.sparkSession)
 
 
 def start_hot_urls_stream(
@@ -104,7 +117,7 @@ def start_hot_urls_stream(
     if label:
         writer = writer.queryName(label)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start_single_stateful(writer, lines.sparkSession)
 
 
 def start_quarantine_stream(lines: DataFrame, parse, bad, path: str, checkpoint_dir: str,
@@ -126,7 +139,7 @@ def run_to_end(spark: SparkSession, start, marker_dir: str, end_row: tuple, sche
 def stream_hot_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``behavior_csv`` through the hot-items ranking to its end; return the ranked rows."""
     source = table_path(tables_dir, "behavior_csv")
-    work = stream_dir(spark, "hot_items", source)
+    work = stream_dir(spark, "hot_items", source, closes=True)
     marker = os.path.join(work, "end")
 
     def start():
@@ -144,7 +157,7 @@ def stream_hot_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_hot_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``access_log`` through the hot-URLs ranking to its end; return the ranked rows."""
     source = table_path(tables_dir, "access_log")
-    work = stream_dir(spark, "hot_urls", source)
+    work = stream_dir(spark, "hot_urls", source, closes=True)
     marker = os.path.join(work, "end")
 
     def start():

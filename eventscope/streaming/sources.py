@@ -8,7 +8,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from eventscope.sources.sinks import create_flag, is_file, jobs_root, make_dirs, path_exists
+from eventscope.sources.sinks import (
+    create_flag,
+    file_states,
+    is_file,
+    jobs_root,
+    make_dirs,
+    path_exists,
+    qualified_path,
+)
 
 # Event time of end-of-input markers: 2200-01-01 00:00:00 UTC, after any real event and still
 # inside the range of every timestamp type the jobs use.
@@ -48,11 +56,17 @@ def write_end_marker(spark: SparkSession, marker_dir: str, row: tuple, schema: T
 
 # Version of the streams' state and output layout. A checkpoint can only be resumed by the query
 # shape that wrote it, so a release that changes a stream's state starts new folders.
-STREAM_LAYOUT = "v6"
+STREAM_LAYOUT = "v7"
 
 
-def stream_dir(spark: SparkSession, job: str, source: str) -> str:
+def stream_dir(spark: SparkSession, job: str, source: str, closes: bool = False) -> str:
     """The fixed working folder of ``job`` over ``source``: checkpoints and outputs live here, so a
-    rerun resumes from its saved progress instead of starting over."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
+    rerun resumes from its saved progress instead of starting over.
+
+    A stream that ends in an end-of-input marker ``closes``: its watermark is then past all real time.
+    So its folder also depends on the source's files, and files that arrive later make a new folder, in
+    which everything is replayed, rather than being dropped as late.
+    """
+    state = [qualified_path(spark, source), *(file_states(spark, source) if closes else [])]
+    tag = hashlib.sha1("\n".join(state).encode()).hexdigest()[:16]
     return os.path.join(jobs_root(spark), "streams", STREAM_LAYOUT, job, tag)

@@ -143,16 +143,15 @@ def test_hot_urls_stream_whole_table_equals_batch(spark, small):
     from eventscope.streaming.sources import stream_dir
     from eventscope.sources.tables import table_path
 
-    work = stream_dir(spark, "hot_urls", table_path(small, "access_log"))
+    work = stream_dir(spark, "hot_urls", table_path(small, "access_log"), closes=True)
     bad = spark.read.parquet(os.path.join(work, "out", "quarantine"))
     assert rows(bad) == rows(access_log_bad_lines(spark, small), bad.columns)
 
 
 def test_late_view_misses_closed_windows(spark, work):
-    # Made-up clickstream lines in three triggers: the first moves the watermark an hour on, the
-    # second arrives in between, and the third brings a view 30 minutes behind the watermark.
-    chunks = [["1,10,1,pv,1000000000", "1,11,1,cart,1000003600"], ["3,12,1,cart,1000003601"],
-              ["2,10,1,pv,1000001800"]]
+    # Made-up clickstream lines in two triggers: the first moves the watermark an hour on, and the
+    # very next brings a view 30 minutes behind the watermark.
+    chunks = [["1,10,1,pv,1000000000", "1,11,1,cart,1000003600"], ["2,10,1,pv,1000001800"]]
     src = os.path.join(work, "src")
     for i, chunk in enumerate(chunks):
         spark.createDataFrame([(i * 10 + j, t) for j, t in enumerate(chunk)], LINES_SCHEMA).coalesce(1).write.mode(
