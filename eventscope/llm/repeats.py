@@ -13,7 +13,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventscope.llm.membership import make_filter, may_hold
@@ -94,10 +94,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                 new = np.concatenate([[True], (code[1:] != code[:-1]) | (doc[1:] != doc[:-1])])[: len(code)]
                 yield _rows(code[new], doc[new])
 
-    # The minimum and the join below read one and the same shuffle.
-    passages = known.mapInArrow(emit_passages, "code long, doc long").repartition("code")
-    earliest = passages.groupBy("code").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    cuts = passages.join(earliest, "code").where("doc > low").groupBy(F.col("doc").alias("doc_id")).agg(
+    passages = known.mapInArrow(emit_passages, "code long, doc long")
+    low = F.min("doc").over(Window.partitionBy("code"))
+    cuts = passages.withColumn("low", low).where("doc > low").groupBy(F.col("doc").alias("doc_id")).agg(
         F.collect_set("code").alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
