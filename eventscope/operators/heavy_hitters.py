@@ -5,7 +5,7 @@ Each task summarises its rows into at most ``k`` counters per window, so the shu
 most ``k`` rows per window per task however many distinct keys there are - the long tail is never
 shipped. Summaries are merged by adding counters and subtracting the (k+1)-th largest sum. Every
 estimate undercounts by at most ``V / (k + 1)`` where ``V`` is the window's row count, so the
-default ``k = 1000`` keeps the error below ``V / 1000``, and the key at rank r has a true count of at
+default ``k = 999`` keeps the error within ``V / 1000``, and the key at rank r has a true count of at
 least the r-th largest true count minus that error.
 
 Keys whose counter falls to zero are still kept (with estimate 0) up to ``k`` per window and task,
@@ -53,11 +53,11 @@ def _window_ends(seconds: np.ndarray, size_s: int, slide_s: int) -> tuple[np.nda
 def _summarise(k: int, size_s: int, slide_s: int, buffer_rows: int = 2_000_000):
     """Per task: each Arrow batch of (time, key) rows is fanned out to its windows and counted exactly;
     counts are merged and cut back to ``k`` counters per window whenever the buffered counts exceed
-    ``buffer_rows`` rows, and once at the end."""
+    ``buffer_rows`` rows and have doubled since the last merge, and once at the end."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts: list[pd.DataFrame] = []
-        buffered = 0
+        buffered, most = 0, buffer_rows
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -66,9 +66,10 @@ def _summarise(k: int, size_s: int, slide_s: int, buffer_rows: int = 2_000_000):
             part = fanned.groupby(["w", "key"], sort=False).size().rename("cnt").reset_index()
             parts.append(part)
             buffered += len(part)
-            if buffered > buffer_rows:
+            if buffered > most:
                 parts = [_merge(parts, k)]
                 buffered = len(parts[0])
+                most = max(buffer_rows, 2 * buffered)
         if parts:
             acc = _merge(parts, k)
             if not acc.empty:
@@ -91,7 +92,7 @@ def approx_top_n_per_window(
     slide: str,
     n: int,
     count_name: str = "view_count",
-    k: int = 1000,
+    k: int = 999,
 ) -> DataFrame:
     """``window_end_ms, rank, key, count_name``: the top ``n`` keys per window by estimated count."""
     ship_code_by_value()
@@ -104,12 +105,11 @@ def approx_top_n_per_window(
     )
     summaries = rows.mapInPandas(_summarise(k, size_s, slide_s), schema)
     merged = summaries.groupBy("w", "key").agg(F.sum("cnt").alias("s"))
-    whole = Window.partitionBy("w").orderBy(F.col("s").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    estimated = merged.withColumn(
-        "est", F.greatest(F.col("s") - F.coalesce(F.nth_value("s", k + 1).over(whole), F.lit(0)), F.lit(0))
-    )
+    # The estimates need no more than the k + 1 largest sums; up to 1,000 Spark cuts before the shuffle.
+    place = F.row_number().over(Window.partitionBy("w").orderBy(F.col("s").desc(), F.col("key").asc()))
+    largest = merged.withColumn("place", place).where(F.col("place") <= k + 1)
+    cut = F.max(F.when(F.col("place") == k + 1, F.col("s"))).over(Window.partitionBy("w"))
+    estimated = largest.withColumn("est", F.col("s") - F.coalesce(cut, F.lit(0)))
     rank = Window.partitionBy("w").orderBy(F.col("est").desc(), F.col("key").asc())
     ranked = estimated.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= n)
     return ranked.select(

@@ -29,7 +29,8 @@ def odd_text(c: str) -> Column:
 def flag_repeats(df: DataFrame, compare: list[str], order: str, out: str = "repeated") -> DataFrame:
     """Add boolean ``out``: some row with a smaller ``order`` has equal ``compare`` columns (nulls equal)."""
     keys = [f"__k{i}" for i in range(len(compare))]
-    firsts = df.groupBy(*[F.col(c).alias(k) for c, k in zip(compare, keys)]).agg(F.min(order).alias("__first"))
+    groups = df.groupBy(*[F.col(c).alias(k) for c, k in zip(compare, keys)])
+    firsts = groups.agg(F.min(order).alias("__first"), F.count(F.lit(1)).alias("__n")).where("__n > 1")
     cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(compare, keys)]
-    joined = df.join(firsts, cond, "inner")
-    return joined.select(*df.columns, (F.col(order) > F.col("__first")).alias(out)).drop(*keys)
+    joined = df.join(firsts, cond, "left")
+    return joined.select(*df.columns, F.coalesce(F.col(order) > F.col("__first"), F.lit(False)).alias(out))

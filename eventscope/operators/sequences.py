@@ -9,10 +9,10 @@ Two cores cover every pattern:
 
 A plain ``Window.partitionBy(key)`` would put every row of a key into one task, and one account or
 order may hold a large share of all rows. Both cores therefore split each key into buckets of a
-non-decreasing function of the order (a time range, or a range of arrival positions), run the window
-per ``(key, bucket)`` and stitch the bucket edges with a small table holding one row per
-``(key, bucket)``. That table is built by a partial aggregate and joined on ``(key, bucket)``, which
-the windowed side is already partitioned by, so the large side is shuffled once.
+non-decreasing function of the order (a time range, or a range of arrival positions) and run the
+window per ``(key, bucket)``. Under a time limit, rows near a bucket's edge are copied into its
+neighbour, so the data is read and shuffled once. Arrival order has no such limit: there the edges are
+stitched with a table of one row per ``(key, bucket)``.
 
 Rows with a null key or a null order column must be removed by the caller.
 """
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "__bucket"
+_COPY = "__copy"
 
 
 def time_buckets(time: str, width: int) -> Column:
@@ -61,14 +62,11 @@ def attach_previous(
     order: list[str],
     carry: list[str],
     bucket: Column,
-    bounded: bool,
     out: str = "prev",
 ) -> DataFrame:
     """Add struct column ``out`` with the ``carry`` columns of the previous row of the same key.
 
-    ``order`` must be unique within a key. ``bucket`` must not decrease along ``order``. With
-    ``bounded=True`` only the same and the previous bucket are searched: use it when a predecessor
-    further back can never match (a time limit no wider than a bucket). Otherwise the previous
+    ``order`` must be unique within a key. ``bucket`` must not decrease along ``order``. The previous
     non-empty bucket of the key is found through a window over the per-bucket table, which holds one
     row per bucket and so stays small even for the hottest key.
     """
@@ -81,16 +79,41 @@ def attach_previous(
     lasts = base.groupBy(*keys, _BUCKET).agg(
         F.max(F.struct(_order_struct(order).alias("o"), row.alias("r"))).getField("r").alias("__last")
     )
-    if bounded:
-        edge = lasts.select(*keys, (F.col(_BUCKET) + 1).alias(_BUCKET), F.col("__last").alias("__prev_edge"))
-    else:
-        per_key = Window.partitionBy(*keys).orderBy(_BUCKET) if keys else Window.orderBy(_BUCKET)
-        edge = lasts.select(*keys, _BUCKET, F.lag("__last").over(per_key).alias("__prev_edge"))
+    per_key = Window.partitionBy(*keys).orderBy(_BUCKET) if keys else Window.orderBy(_BUCKET)
+    edge = lasts.select(*keys, _BUCKET, F.lag("__last").over(per_key).alias("__prev_edge"))
 
     joined = d.join(edge, on=[*keys, _BUCKET], how="left")
     return joined.withColumn(out, F.coalesce("__prev_in", "__prev_edge")).drop("__prev_in", "__prev_edge", _BUCKET)
 
 
+def _with_copies(df: DataFrame, bucket: Column, copied: Column, step: int) -> DataFrame:
+    """Put every row in its bucket, and rows where ``copied`` holds also ``step`` buckets further."""
+    places = F.when(copied, F.array(F.lit(0), F.lit(step))).otherwise(F.array(F.lit(0)))
+    return df.withColumn(_COPY, F.explode(places)).withColumn(_BUCKET, bucket + F.col(_COPY))
+
+
+def attach_recent(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    carry: list[str],
+    time: str,
+    within: int,
+    width: int,
+    out: str = "prev",
+) -> DataFrame:
+    """Like :func:`attach_previous` for an order that starts with ``time``, where a previous row
+    ``within`` or more before its successor may be left out.
+
+    The last ``within`` of each bucket of ``width`` (at least ``within``) is copied into the next one,
+    so one scan and one shuffle suffice.
+    """
+    late = F.pmod(F.col(time), F.lit(width)) > width - within
+    placed = _with_copies(df, time_buckets(time, width), late, 1)
+    before = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+    return placed.withColumn(out, F.lag(_row_struct(carry)).over(before)).where(F.col(_COPY) == 0).drop(_COPY, _BUCKET)
+
+
 def attach_next_target(
     df: DataFrame,
     keys: list[str],
@@ -104,29 +127,19 @@ def attach_next_target(
     which ``is_target`` holds, searching the rest of the row's bucket and the whole next bucket.
 
     Exact for callers that only accept a target within one bucket width of the row: a target two
-    buckets on is always further away than that. Within a bucket the search is a running
-    ``last(..., ignorenulls)`` over the rows after the current one in descending order, which Spark
-    evaluates incrementally, one pass per bucket.
+    buckets on is always further away than that. Targets are copied into the bucket before theirs, so
+    one scan and one shuffle suffice. The search is a running ``last(..., ignorenulls)`` over the rows
+    after the current one in descending order, which Spark evaluates incrementally, one pass per bucket.
     """
-    row = _row_struct(carry)
-    base = df.withColumn(_BUCKET, bucket).withColumn("__is_target", is_target)
+    placed = _with_copies(df.withColumn("__is_target", is_target), bucket, F.col("__is_target"), -1)
     later = (
         Window.partitionBy(*keys, _BUCKET)
         .orderBy(*[F.col(c).desc() for c in order])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    d = base.withColumn("__next_in", F.last(F.when(F.col("__is_target"), row), ignorenulls=True).over(later))
-
-    firsts = (
-        base.where(F.col("__is_target"))
-        .groupBy(*keys, _BUCKET)
-        .agg(F.min(F.struct(_order_struct(order).alias("o"), row.alias("r"))).getField("r").alias("__first"))
-    )
-    edge = firsts.select(*keys, (F.col(_BUCKET) - 1).alias(_BUCKET), F.col("__first").alias("__next_edge"))
-    joined = d.join(edge, on=[*keys, _BUCKET], how="left")
-    return joined.withColumn(out, F.coalesce("__next_in", "__next_edge")).drop(
-        "__next_in", "__next_edge", "__is_target", _BUCKET
-    )
+    target = F.when(F.col("__is_target"), _row_struct(carry))
+    found = placed.withColumn(out, F.last(target, ignorenulls=True).over(later))
+    return found.where(F.col(_COPY) == 0).drop("__is_target", _COPY, _BUCKET)
 
 
 def match_adjacent(
@@ -157,9 +170,9 @@ def match_adjacent(
     fields = ["__a", time, *[c for c in carry if c != time]]
     if bucket is None:
         width = max(int(within), int(bucket_seconds), 1)
-        paired = attach_previous(flagged, keys, order, fields, time_buckets(time, width), bounded=True)
+        paired = attach_recent(flagged, keys, order, fields, time, int(within), width)
     else:
-        paired = attach_previous(flagged, keys, order, fields, bucket, bounded=False)
+        paired = attach_previous(flagged, keys, order, fields, bucket)
     prev = F.col("prev")
     hit = F.col("__b") & prev.getField("__a") & ((F.col(time) - prev.getField(time)) < F.lit(within))
     return paired.where(F.coalesce(hit, F.lit(False))).drop("__a", "__b")

@@ -236,7 +236,7 @@ HOT_USERS_SQL = _ranked_sql(
 )
 
 
-def approx_hot_items(spark: SparkSession, tables_dir: str, k: int = 1000) -> DataFrame:
+def approx_hot_items(spark: SparkSession, tables_dir: str, k: int = 999) -> DataFrame:
     """Approximate top three items per hour-long window sliding by five minutes.
 
     Counts are Misra-Gries estimates within ``V / (k + 1)`` of the truth for a window of ``V`` views;

@@ -214,7 +214,7 @@ HOT_URLS_WITH_LATE_DROP_SQL = _LOG_FIELDS + _PRIOR + """
 """ + _ranked("url", "view_count", 5)
 
 
-def approx_hot_urls(spark: SparkSession, tables_dir: str, k: int = 1000) -> DataFrame:
+def approx_hot_urls(spark: SparkSession, tables_dir: str, k: int = 999) -> DataFrame:
     """Approximate top five URLs per one-minute window sliding by five seconds (Misra-Gries
     estimates within ``V / (k + 1)`` of the truth for a window of ``V`` requests)."""
     return approx_top_n_per_window(requests(spark, tables_dir), "url", "ts", MINUTE, FIVE_S, 5, "view_count", k)

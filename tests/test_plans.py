@@ -36,6 +36,17 @@ def test_batch_operators_use_no_python(spark, sf001):
         assert "Python" not in text and "ArrowEval" not in text
 
 
+def test_sequences_under_a_time_limit_scan_once_and_join_nothing(spark, sf001):
+    for df in (logins.login_failure_pattern(logins.read_login_events(spark, sf001)),
+               orders.order_outcomes(orders.read_order_events(spark, sf001))):
+        text = plan(df)
+        assert text.count("FileScan") == 1 and "Join" not in text
+
+
+def test_approximate_rankings_limit_before_the_shuffle(spark, sf001):
+    assert formatted(clickstream.approx_hot_items(spark, sf001)).count("WindowGroupLimit") >= 2
+
+
 def test_sequence_windows_are_split_by_bucket(spark, sf001):
     text = formatted(logins.login_failure_pattern(logins.read_login_events(spark, sf001)))
     windows = re.findall(r"\(\d+\) Window\nInput.*\nArguments: \[.*?\], \[(.*?)\]", text)
