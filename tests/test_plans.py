@@ -44,7 +44,7 @@ def test_sequences_under_a_time_limit_scan_once_and_join_nothing(spark, sf001):
 
 
 def test_approximate_rankings_limit_before_the_shuffle(spark, sf001):
-    assert formatted(clickstream.approx_hot_items(spark, sf001)).count("WindowGroupLimit") >= 2
+    assert "row_number(), 1000, Partial" in plan(clickstream.approx_hot_items(spark, sf001))
 
 
 def test_sequence_windows_are_split_by_bucket(spark, sf001):

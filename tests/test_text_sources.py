@@ -18,5 +18,19 @@ def test_text_files_to_ranked_items(spark):
     assert lines.count() == 5 and lines.select("seq").distinct().count() == 5
     top = hot_items_from_lines(lines).where("window_end_ms = 1511658300000").orderBy("rank").collect()
     assert [(r.item_id, r.view_count) for r in top] == [(10, 3), (20, 1)]
-    stream = stream_text_lines(spark, folder)
-    assert stream.isStreaming and stream.columns == ["seq", "line"]
+
+
+def test_text_stream_finds_every_line_once(spark):
+    root = os.path.join(work_root(spark), "eventscope-tests", uuid.uuid4().hex)
+    folder, out = os.path.join(root, "in"), os.path.join(root, "out")
+    expected = []
+    for part in ("first", "second"):
+        # Made-up lines, some of them equal.
+        lines = [f"{part} {i // 2}" for i in range(25_000)] + ["in both files"]
+        spark.createDataFrame([("\n".join(lines),)], "value string").coalesce(1).write.mode("append").text(folder)
+        expected += lines
+        query = stream_text_lines(spark, folder).writeStream.option("checkpointLocation", os.path.join(root, "state"))
+        query.trigger(availableNow=True).format("parquet").start(out).awaitTermination()
+        found = spark.read.parquet(out).collect()
+        assert sorted(r.line for r in found) == sorted(expected)
+        assert len({r.seq for r in found}) == len(expected)
