@@ -6,7 +6,7 @@ from eventscope.operators.ordering import with_prior_max
 from eventscope.operators.reports import item_leaderboard, url_leaderboard
 from eventscope.operators.sequences import (
     attach_next_target,
-    attach_previous,
+    heavy_key_ranges,
     match_adjacent,
     match_followed_by,
     range_buckets,
@@ -22,7 +22,7 @@ __all__ = [
     "item_leaderboard",
     "url_leaderboard",
     "attach_next_target",
-    "attach_previous",
+    "heavy_key_ranges",
     "match_adjacent",
     "match_followed_by",
     "range_buckets",

@@ -2,7 +2,7 @@
 
 Two cores cover every pattern:
 
-* :func:`attach_previous` - the row directly before each row within its key (strict adjacency,
+* :func:`match_adjacent` - the row directly before each row within its key (strict adjacency,
   "A immediately followed by B");
 * :func:`attach_next_target` - the first later row of a kind within its key (relaxed adjacency,
   "A followed by B, other events skipped").
@@ -11,8 +11,9 @@ A plain ``Window.partitionBy(key)`` would put every row of a key into one task,
 order may hold a large share of all rows. Both cores therefore split each key into buckets of a
 non-decreasing function of the order (a time range, or a range of arrival positions) and run the
 window per ``(key, bucket)``. Under a time limit, rows near a bucket's edge are copied into its
-neighbour, so the data is read and shuffled once. Arrival order has no such limit: there the edges are
-stitched with a table of one row per ``(key, bucket)``.
+neighbour, so the data is read and shuffled once. Arrival order has no such limit, and a stream without
+a key may hold very many rows in any time range: there rows first meet within small parts, and only
+matches and the ends of the parts go on to a second window. No plan joins the data with itself.
 
 Rows with a null key or a null order column must be removed by the caller.
 """
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 
 _BUCKET = "__bucket"
 _COPY = "__copy"
+_PART = "__bucket_part"
+_KNOWN = "__known"
 
 
 def time_buckets(time: str, width: int) -> Column:
@@ -48,42 +51,39 @@ def range_buckets(df: DataFrame, col: str, rows_per_bucket: int = 1_000_000) ->
     return F.floor((F.col(col).cast("double") - F.lit(lo)) / F.lit(width))
 
 
-def _order_struct(order: list[str]) -> Column:
-    return F.struct(*[F.col(c) for c in order])
-
-
 def _row_struct(carry: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in carry])
 
 
-def attach_previous(
-    df: DataFrame,
-    keys: list[str],
-    order: list[str],
-    carry: list[str],
-    bucket: Column,
-    out: str = "prev",
-) -> DataFrame:
-    """Add struct column ``out`` with the ``carry`` columns of the previous row of the same key.
+def heavy_key_ranges(df: DataFrame, key: str, col: str, rows_per_range: int = 1_000_000, most_keys: int = 1000) -> Column:
+    """Ranges of ``col`` for the keys with more than ``rows_per_range`` rows; null for all other keys.
 
-    ``order`` must be unique within a key. ``bucket`` must not decrease along ``order``. The previous
-    non-empty bucket of the key is found through a window over the per-bucket table, which holds one
-    row per bucket and so stays small even for the hottest key.
+    One aggregate, combined before its shuffle, finds the heavy keys. At most ``most_keys`` of them, the
+    heaviest, are split; any further one has less than one part in ``most_keys`` of all rows.
     """
-    row = _row_struct(carry)
-    base = df.withColumn(_BUCKET, bucket)
-    within = Window.partitionBy(*keys, _BUCKET).orderBy(*[F.col(c) for c in order])
-    d = base.withColumn("__prev_in", F.lag(row).over(within))
-
-    # Built from the rows before the window, so the window's sort is not repeated for it.
-    lasts = base.groupBy(*keys, _BUCKET).agg(
-        F.max(F.struct(_order_struct(order).alias("o"), row.alias("r"))).getField("r").alias("__last")
-    )
-    per_key = Window.partitionBy(*keys).orderBy(_BUCKET) if keys else Window.orderBy(_BUCKET)
-    edge = lasts.select(*keys, _BUCKET, F.lag("__last").over(per_key).alias("__prev_edge"))
-
-    joined = d.join(edge, on=[*keys, _BUCKET], how="left")
-    return joined.withColumn(out, F.coalesce("__prev_in", "__prev_edge")).drop("__prev_in", "__prev_edge", _BUCKET)
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi"))
+    heavy = sizes.where(F.col("n") > rows_per_range).orderBy(F.desc("n"), key).limit(most_keys).collect()
+    if not heavy:
+        return F.lit(None).cast("bigint")
+    lo = F.create_map(*[F.lit(v) for r in heavy for v in (r[key], float(r.lo))])
+    width = F.create_map(*[F.lit(v) for r in heavy for v in (r[key], max((r.hi - r.lo) * rows_per_range / r.n, 1.0))])
+    place = F.floor((F.col(col).cast("double") - lo[F.col(key)]) / width[F.col(key)])
+    return F.when(F.col(key).isin([r[key] for r in heavy]), place)
+
+
+def _matches_and_ends(df: DataFrame, keys: list[str], order: list[str], carry: list[str], part: Column, hit) -> DataFrame:
+    """Let rows meet the one before them within their ``part``, and keep what can still matter: rows for
+    which ``hit(previous row)`` holds, and the first and last row of each part, whose neighbours are in
+    other parts. A null part is a whole key, so it has no such ends.
+
+    Adds the previous row as ``__known``. ``__bucket_part`` becomes null for the ends, so that they can
+    be matched with each other, and stays for the others.
+    """
+    inside = Window.partitionBy(*keys, _PART).orderBy(*order)
+    met = df.withColumn(_PART, part).withColumn(_KNOWN, F.lag(_row_struct(carry)).over(inside)).withColumn(
+        "__more", F.lead(F.lit(True)).over(inside))
+    is_end = F.col(_PART).isNotNull() & (F.col(_KNOWN).isNull() | F.col("__more").isNull())
+    return met.where(is_end | hit(F.col(_KNOWN))).withColumn(_PART, F.when(~is_end, F.col(_PART))).drop("__more")
 
 
 def _with_copies(df: DataFrame, bucket: Column, copied: Column, step: int) -> DataFrame:
@@ -102,8 +102,10 @@ def attach_recent(
     width: int,
     out: str = "prev",
 ) -> DataFrame:
-    """Like :func:`attach_previous` for an order that starts with ``time``, where a previous row
-    ``within`` or more before its successor may be left out.
+    """Add struct column ``out`` with the ``carry`` columns of the previous row of the same key, where
+    one that lies ``within`` or more before its successor may be left out.
+
+    ``order`` must start with ``time`` and be unique within a key.
 
     The last ``within`` of each bucket of ``width`` (at least ``within``) is copied into the next one,
     so one scan and one shuffle suffice.
@@ -162,20 +164,28 @@ def match_adjacent(
     holding the first row's ``carry`` columns (and its time).
 
     When ``bucket`` is None the order is taken to start with ``time`` and buckets are time ranges at
-    least ``within`` wide, so only the previous bucket is searched. A caller-supplied ``bucket``
-    (for example arrival positions) is searched without that limit, since the time difference may
-    then be negative.
+    least ``within`` wide, so only the previous bucket is searched; without ``keys`` each instant is
+    first matched by itself, so a dense range is spread over many tasks. A caller-supplied ``bucket``
+    (ranges of arrival positions, null for keys that stay whole) is searched without that limit, since
+    the time difference may then be negative.
     """
     flagged = df.withColumn("__a", is_first).withColumn("__b", is_second)
     fields = ["__a", time, *[c for c in carry if c != time]]
+    width = max(int(within), int(bucket_seconds), 1)
+
+    def hit(prev: Column) -> Column:
+        soon = (F.col(time) - prev.getField(time)) < F.lit(within)
+        return F.coalesce(F.col("__b") & prev.getField("__a") & soon, F.lit(False))
+
+    if bucket is None and keys:
+        return attach_recent(flagged, keys, order, fields, time, int(within), width).where(hit(F.col("prev"))).drop("__a", "__b")
+    rest = _matches_and_ends(flagged, keys, order, fields, F.col(time) if bucket is None else bucket, hit)
     if bucket is None:
-        width = max(int(within), int(bucket_seconds), 1)
-        paired = attach_recent(flagged, keys, order, fields, time, int(within), width)
+        paired = attach_recent(rest, [_PART], order, fields, time, int(within), width)
     else:
-        paired = attach_previous(flagged, keys, order, fields, bucket)
-    prev = F.col("prev")
-    hit = F.col("__b") & prev.getField("__a") & ((F.col(time) - prev.getField(time)) < F.lit(within))
-    return paired.where(F.coalesce(hit, F.lit(False))).drop("__a", "__b")
+        before = Window.partitionBy(*keys, _PART).orderBy(*order)
+        paired = rest.withColumn("prev", F.lag(_row_struct(fields)).over(before))
+    return paired.withColumn("prev", F.coalesce(_KNOWN, "prev")).where(hit(F.col("prev"))).drop("__a", "__b", _PART, _KNOWN)
 
 
 def match_followed_by(

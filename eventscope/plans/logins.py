@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from eventscope.functions.time import epoch_seconds_to_ts, hour_start
 from eventscope.operators.bursts import bursts
-from eventscope.operators.sequences import match_adjacent, range_buckets
+from eventscope.operators.sequences import heavy_key_ranges, match_adjacent
 from eventscope.plans.common import ranked_windows
 from eventscope.sources.sinks import new_run_dir, write_table
 from eventscope.sources.tables import read_login_events
@@ -47,10 +47,11 @@ def login_failure_alerts(events: DataFrame, within: int = 2, arrival_order: bool
 
     In arrival order (the default) a later-arriving failure with an earlier time still alerts, since
     the difference is then negative. In event-time order rows are ordered by ``(epoch_s, event_id)``.
+    Users with more than ``rows_per_bucket`` rows are split over tasks; that changes no alert.
     """
     ev = _timed(events)
     if arrival_order:
-        bucket = range_buckets(ev, "event_id", rows_per_bucket)
+        bucket = heavy_key_ranges(ev, "user_id", "event_id", rows_per_bucket)
         matched = match_adjacent(ev, ["user_id"], ["event_id"], "epoch_s", is_fail(), is_fail(), within,
                                  ["epoch_s"], bucket=bucket)
     else:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventscope.functions.time import hour_start
-from eventscope.operators.sequences import match_followed_by
+from eventscope.operators.sequences import attach_recent, match_followed_by
 from eventscope.sources.sinks import (
     new_run_dir,
     read_output,
@@ -151,22 +151,22 @@ FROM o WHERE pay_event_id IS NOT NULL
 def orphan_payments(spark: SparkSession, tables_dir: str, within: int = PAY_LIMIT_S) -> DataFrame:
     """Payments that settle no creation in time: pay_event_id, order_id, pay_time, has_earlier_create.
 
-    Whether a creation precedes a payment needs only the order's first creation, an aggregate with
-    one row per order, so no order's events are gathered in one place.
+    Among creations and payments alone, a payment settles something exactly when the event before it is
+    a creation within the limit. Whether any creation precedes it needs only the order's first one, an
+    aggregate with one row per order, so no order's events are gathered in one place.
     """
-    events = read_order_events(spark, tables_dir)
-    ev = distinct_timed_events(events)
-    pays = ev.where(_is(PAY)).select(F.col("event_id").alias("pay_event_id"), "order_id",
-                                     F.col("epoch_s").alias("pay_time"))
-    used = order_outcomes(events, within).where(F.col("pay_event_id").isNotNull()).select("pay_event_id")
-    unsettled = pays.join(used, "pay_event_id", "left_anti")
-    first_create = ev.where(_is(CREATE)).groupBy("order_id").agg(
+    events = read_order_events(spark, tables_dir).where(_is(CREATE) | _is(PAY))
+    paired = attach_recent(distinct_timed_events(events), ["order_id"], ["epoch_s", "event_id"], ["event_type", "epoch_s"],
+                           "epoch_s", within, 4 * within)
+    settles = (F.col("prev.event_type") == CREATE) & (F.col("epoch_s") - F.col("prev.epoch_s") < within)
+    unsettled = paired.where(_is(PAY) & ~F.coalesce(settles, F.lit(False)))
+    first_create = events.where(_is(CREATE) & F.col("epoch_s").isNotNull()).groupBy("order_id").agg(
         F.min(F.struct(F.col("epoch_s").alias("t"), F.col("event_id").alias("id"))).alias("first_create")
     )
-    joined = unsettled.join(first_create, "order_id", "left")
-    earlier = F.col("first_create") < F.struct(F.col("pay_time").alias("t"), F.col("pay_event_id").alias("id"))
-    return joined.select("pay_event_id", "order_id", "pay_time",
-                         F.coalesce(earlier, F.lit(False)).alias("has_earlier_create"))
+    earlier = F.col("first_create") < F.struct(F.col("epoch_s").alias("t"), F.col("event_id").alias("id"))
+    return unsettled.join(first_create, "order_id", "left").select(
+        F.col("event_id").alias("pay_event_id"), "order_id", F.col("epoch_s").alias("pay_time"),
+        F.coalesce(earlier, F.lit(False)).alias("has_earlier_create"))
 
 
 ORPHAN_PAYMENTS_SQL = _outcomes_sql(900) + """

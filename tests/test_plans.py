@@ -43,6 +43,17 @@ def test_sequences_under_a_time_limit_scan_once_and_join_nothing(spark, sf001):
         assert text.count("FileScan") == 1 and "Join" not in text
 
 
+def test_alerts_in_arrival_order_scan_once_and_join_nothing(spark, sf001):
+    for rows_per_bucket in (50, 1_000_000):
+        text = plan(logins.login_failure_alerts(logins.read_login_events(spark, sf001), rows_per_bucket=rows_per_bucket))
+        assert text.count("FileScan") == 1 and "Join" not in text
+
+
+def test_orphan_payments_join_only_first_creations(spark, sf001):
+    text = plan(orders.orphan_payments(spark, sf001))
+    assert text.count("FileScan") == 2 and len(re.findall(r"Join ", text)) == 1
+
+
 def test_approximate_rankings_limit_before_the_shuffle(spark, sf001):
     assert "row_number(), 1000, Partial" in plan(clickstream.approx_hot_items(spark, sf001))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventscope.operators.bursts import bursts
 from eventscope.operators.ordering import with_prior_max
-from eventscope.operators.sequences import match_adjacent, match_followed_by, range_buckets
+from eventscope.operators.sequences import heavy_key_ranges, match_adjacent, match_followed_by, range_buckets
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -54,6 +54,15 @@ def test_adjacent_in_arrival_order(spark, rows, within, per_bucket):
     assert {(r.prev.id, r.id) for r in got.collect()} == brute_adjacent(rows, within, True, lambda r: r[0])
 
 
+@SETTINGS
+@given(rows=events, within=st.integers(1, 6), heavy=st.sampled_from([1, 4, 10**9]), most=st.integers(1, 3))
+def test_splitting_heavy_keys_changes_nothing(spark, rows, within, heavy, most):
+    df = frame(spark, rows)
+    got = match_adjacent(df, ["k"], ["id"], "t", F.col("kind") == "a", F.col("kind") == "b", within, ["id"],
+                         bucket=heavy_key_ranges(df, "k", "id", heavy, most))
+    assert {(r.prev.id, r.id) for r in got.collect()} == brute_adjacent(rows, within, True, lambda r: r[0])
+
+
 @SETTINGS
 @given(rows=events, within=st.integers(1, 8))
 def test_followed_by(spark, rows, within):
