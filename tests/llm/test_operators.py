@@ -158,6 +158,24 @@ def test_scores_know_training_words(docs, none):
     assert {r.n_known for r in score_texts(docs, F.lit(False)).collect()} == {0}
 
 
+def test_scores_know_the_order_of_rare_words(spark, monkeypatch):
+    # Made-up words: 3,000 fixed pairs, each seen four times among 24,000 words.
+    rng, rows = random.Random(8), []
+    for i in range(4):
+        order = rng.sample(range(3000), 3000)
+        rows += [(i * 100 + j, " ".join(f"left{n}x right{n}x" for n in order[j * 30 : j * 30 + 30])) for j in range(100)]
+    rows += [(1000, "left5x right5x left9x right9x"), (1000, "left5x right5x left9x right9x"), (1001, "left5x right9x left9x right5x")]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    results = []
+    for known in (1_000_000, 10):
+        monkeypatch.setattr("eventscope.llm.scoring.KNOWN", known)
+        scored = score_texts(texts, F.col("doc_id") < 1000).where("doc_id >= 1000").orderBy("doc_id").collect()
+        assert scored[0].score == pytest.approx(scored[1].score) and scored[0].base_score == pytest.approx(scored[2].base_score)
+        assert scored[0].score > scored[2].score + 4
+        results.append([r.score for r in scored])
+    assert results[0] == pytest.approx(results[1])
+
+
 def test_repeated_passages_go_from_later_documents(docs, none):
     rows = [(r.doc_id, words(r.text)) for r in docs.collect()]
     first = {}
