@@ -1,8 +1,8 @@
 """Finding benchmark passages in documents, paraphrases included, by latent semantic retrieval.
 
 A randomised singular value decomposition of the TF-IDF matrix of the benchmark's passages gives each
-word a short vector. Stretches of every document whose summed vectors point the way of a passage are
-candidates, and the longest common subsequence of words decides.
+word a short vector. Stretches of every document whose summed vectors point the way of a piece of a
+passage are candidates, and the longest common subsequence with the words of the whole passage decides.
 """
 
 from __future__ import annotations
@@ -25,11 +25,14 @@ WEIGHT = 0.25
 RARE = 0.05
 COPIED = 0.75
 ANSWERED = 0.5
+MOST_PRODUCTS = 8_000_000
 
 
 @dataclass
 class Passages:
-    """A bounded block of passages with their latent vectors, and the vectors of their words."""
+    """A bounded block of passages and the vectors of their words. Passages are searched for in pieces
+    about as long as a stretch of text; each has its passage, its latent vector and the weight of its
+    telling words, those that few passages have."""
 
     ids: np.ndarray
     words: list[np.ndarray]
@@ -37,11 +40,9 @@ class Passages:
     terms: np.ndarray
     telling: np.ndarray
     vectors: np.ndarray
+    passage: np.ndarray
     latent: np.ndarray
-
-    def weight(self) -> np.ndarray:
-        """What the telling words of each passage weigh: those that few passages have."""
-        return np.array([self.telling[_find(self.terms, w)[0]].sum() for w in self.words])
+    weight: np.ndarray
 
 
 def _find(terms: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,8 +90,11 @@ def latent_passages(passages: DataFrame, seed: int = 3) -> Passages:
     _, turn = np.linalg.eigh(base.T @ _project(passages, terms, weights, base))
     vectors = (weights[:, None] * (base @ turn[:, ::-1][:, :DIMENSIONS])).astype(np.float32)
     cut = lambda t: [t.code[a:b] for a, b in zip(t.first[:-1], t.first[1:])]
-    latent = np.stack([vectors[of_word[a:b]].sum(axis=0) for a, b in zip(texts.first[:-1], texts.first[1:])])
-    return Passages(np.array([r.item_id for r in rows]), cut(texts), cut(answers), terms, telling, vectors, latent)
+    pieces = [(i, of_word[piece]) for i, (a, b) in enumerate(zip(texts.first[:-1], texts.first[1:]))
+              for piece in np.array_split(np.arange(a, b), max(1, round((b - a) / (2 * HALF))))]
+    return Passages(
+        np.array([r.item_id for r in rows]), cut(texts), cut(answers), terms, telling, vectors, np.array([i for i, _ in pieces]),
+        np.stack([vectors[w].sum(axis=0) for _, w in pieces]), np.array([telling[w].sum() for _, w in pieces]))
 
 
 def common_subsequence(passage: np.ndarray, text: np.ndarray) -> int:
@@ -106,18 +110,19 @@ def common_subsequence(passage: np.ndarray, text: np.ndarray) -> int:
     return len(passage) - open_.bit_count()
 
 
-def _candidates(code: np.ndarray, p: Passages, unit: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Stretches of a run of words, each of two halves, and the passages whose direction they share.
+def _candidates(code: np.ndarray, p: Passages, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches of a run of words, each of two halves, and the passages with a piece whose direction
+    they share.
 
-    A stretch must also hold telling words worth a quarter of the passage's, so common words alone never
-    make a candidate, and vectors are only added up where the weight suffices for some passage.
+    A stretch must also hold telling words worth a quarter of the piece's, so common words alone never
+    make a candidate, and vectors are only added up where the weight suffices for some piece.
     """
     at, known = _find(p.terms, code)
     place = np.flatnonzero(known)
     half, at = place // HALF, at[place]
     weighs = np.bincount(half, p.telling[at], len(code) // HALF + 2)
     weighs = weighs[:-1] + weighs[1:]
-    heavy = weighs >= WEIGHT * weight.min()
+    heavy = weighs >= WEIGHT * p.weight.min()
     needed = np.concatenate([heavy, [False]]) | np.concatenate([[False], heavy])
     half, at = half[needed[half]], at[needed[half]]
     if not len(half):
@@ -127,10 +132,13 @@ def _candidates(code: np.ndarray, p: Passages, unit: np.ndarray, weight: np.ndar
     for r in range(HALF):
         halves[half[rank == r]] += p.vectors[at[rank == r]]
     full = np.flatnonzero(heavy)
-    both = halves[full] + halves[full + 1]
-    near = both @ unit.T > NEAR * np.linalg.norm(both, axis=1)[:, None]
-    stretch, passage = np.nonzero(near & (weighs[full, None] >= WEIGHT * weight))
-    return full[stretch], passage
+    step, found = max(1, MOST_PRODUCTS // len(unit)), []
+    for some in (full[i : i + step] for i in range(0, len(full), step)):
+        both = halves[some] + halves[some + 1]
+        near = both @ unit.T > NEAR * np.linalg.norm(both, axis=1)[:, None]
+        stretch, piece = np.nonzero(near & (weighs[some, None] >= WEIGHT * p.weight))
+        found.append(np.unique(np.stack([some[stretch], p.passage[piece]]), axis=1))
+    return tuple(np.concatenate(found, axis=1))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -159,13 +167,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             p = Passages(**shared.value)
             unit = p.latent / np.maximum(np.linalg.norm(p.latent, axis=1), 1e-9)[:, None]
-            weight = p.weight()
             for batch in batches:
                 for rows_ in blocks(batch):
                     texts = read_words(rows_["text"], lower=True)
                     text = texts.text_of_word()
                     best: dict[tuple[int, int], float] = {}
-                    for half, k in zip(*_candidates(texts.code, p, unit, weight)):
+                    for half, k in zip(*_candidates(texts.code, p, unit)):
                         reach = len(p.words[k])
                         begin, end = half * HALF - reach, (half + 2) * HALF + reach
                         for i in np.unique(text[max(0, half * HALF) : (half + 2) * HALF]):

@@ -223,6 +223,18 @@ def test_passages_are_found_when_a_few_words_change(spark, docs, none):
     assert find_passages(none, benchmark).count() == 0 and find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_long_passages_are_found(spark):
+    # Made-up words; every second copy has a fifth of its words changed.
+    rng = random.Random(6)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(5000)]
+    passages = [(i, " ".join(rng.choices(vocabulary, k=n))) for i, n in enumerate([20, 59, 120, 130, 200, 210, 300, 310, 900, 910])]
+    copy = lambda i, text: " ".join("other" if i % 2 and at % 5 == 2 else w for at, w in enumerate(text.split()))
+    held = [(i, " ".join(rng.choices(vocabulary, k=37 + i)) + " " + copy(i, text) + " end" * 40) for i, text in passages]
+    half = [(100 + i, " ".join(text.split()[: len(text.split()) // 2])) for i, text in passages]
+    found = find_passages(spark.createDataFrame(held + half, "doc_id long, text string"), spark.createDataFrame(passages, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i, _ in passages]
+
+
 def test_common_subsequence():
     assert common_subsequence(np.array([1, 2, 3, 2, 5]), np.array([2, 9, 3, 5, 2])) == 3
 
