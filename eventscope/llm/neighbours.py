@@ -2,7 +2,8 @@
 
 Vectors are projected to a few dimensions, differently for every curve, and ordered by their place on a
 Hilbert curve. Each order is cut into blocks of equal size; a query is compared with the blocks around
-its own on every curve, and the findings are merged. How far to look is measured: a sample of queries
+its own on every curve, and the findings are merged. Blocks that many vectors with one key make larger,
+and the queries of a block, are split by hash, so no task compares more than a fixed number. How far to look is measured: a sample of queries
 is held against all vectors, and the width is the one that reaches their true neighbours.
 """
 
@@ -14,10 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventscope.llm.tables import keep
+from eventscope.llm.wordarrays import mix
 
 CURVES = 6
 PLANES, BITS = 5, 8
 BLOCK_ROWS = 2048
+QUERY_ROWS = 16_384
+ROWS_AT_ONCE = 512
+COPIES_AT_ONCE = 16_384
 SAMPLE = 200
 FOUND = 0.97
 
@@ -65,7 +70,8 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _best(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, int, float]]:
     """(query, id, cosine) of each query's ``k`` nearest; equal vectors score exactly alike."""
     norms, out = np.linalg.norm(vectors, axis=1), []
-    for i, (q, rough) in enumerate(zip(queries, queries @ vectors.T / norms)):
+    products = (row for i in range(0, len(queries), ROWS_AT_ONCE) for row in queries[i : i + ROWS_AT_ONCE] @ vectors.T / norms)
+    for i, (q, rough) in enumerate(zip(queries, products)):
         least = np.partition(rough, -k)[-k] - 1e-9 * np.linalg.norm(q) if len(rough) > k else -np.inf
         at = np.flatnonzero(rough >= least)
         score = (vectors[at] * q).sum(axis=1) / (np.sqrt((vectors[at] ** 2).sum(axis=1)) * np.sqrt((q * q).sum()))
@@ -111,7 +117,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
         rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).select("vec_id", "code", "embedding")
         .mapInArrow(add_keys, "vec_id long, code long, embedding array<double>, keys array<long>"))
     count = index.count()
-    # Cuts between blocks: a bounded number of rows share a key, so blocks stay near their size.
+    # Cuts between blocks; rows that share a key stay together, so a block can be larger.
     blocks = max(1, -(-count // BLOCK_ROWS))
     keys = index.select(*(F.col("keys")[c].cast("double").alias(f"k{c}") for c in range(CURVES)))
     steps = [i / blocks for i in range(1, blocks)]
@@ -124,20 +130,48 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
         F.first("embedding").alias("embedding"), F.first("keys").alias("keys"))
     width = _measure_width(index, wanted, blocks_of, k)
 
-    def spread(reach: int):
-        def place(batches):
+    def sizes(rows_: DataFrame) -> np.ndarray:
+        """How many rows each block of each curve has."""
+        def count_rows(batches):
             for batch in batches:
                 if len(batch):
-                    block = blocks_of(np.stack([np.asarray(v.values) for v in batch["keys"]]))
-                    near = block[:, :, None] + np.arange(-reach, reach + 1)
-                    row, curve, at = np.nonzero((near >= 0) & (near < blocks))
-                    picked = batch.select([0, 1]).take(pa.array(row))
-                    yield pa.RecordBatch.from_arrays([pa.array(curve), pa.array(near[row, curve, at]), *picked.columns], ["curve", "block", "id", "vector"])
+                    place = blocks_of(np.stack([np.asarray(v.values) for v in batch["keys"]])) + np.arange(CURVES) * blocks
+                    at, n = np.unique(place, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(n)], ["place", "n"])
+
+        out = np.zeros(CURVES * blocks, np.int64)
+        for r in rows_.select("keys").mapInArrow(count_rows, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect():
+            out[r.place] = r.n
+        return out.reshape(CURVES, blocks)
+
+    # A block's vectors are in so many parts and the queries that look there in so many tiles.
+    parts = np.maximum(1, sizes(index) // BLOCK_ROWS)
+    until = np.pad(np.cumsum(sizes(wanted), axis=1), ((0, 0), (1, 0)))
+    here = np.arange(blocks)
+    tiles = np.maximum(1, -(-(until[:, np.minimum(here + width + 1, blocks)] - until[:, np.maximum(here - width, 0)]) // QUERY_ROWS))
+
+    def spread(reach: int, own: np.ndarray, other: np.ndarray):
+        """Send each row to its piece of the blocks within reach, once for every piece of the other side."""
+        step = max(1, COPIES_AT_ONCE // int(min(other.sum(), CURVES * (2 * reach + 1) * other.max())))
+
+        def place(batches):
+            for batch in (b.slice(i, step) for b in batches for i in range(0, len(b), step)):
+                block = blocks_of(np.stack([np.asarray(v.values) for v in batch["keys"]]))
+                near = block[:, :, None] + np.arange(-reach, reach + 1)
+                row, curve, at = np.nonzero((near >= 0) & (near < blocks))
+                to = near[row, curve, at]
+                piece = (mix(batch[0].to_numpy())[row] % own[curve, to].astype(np.uint64)).astype(np.int64)
+                copies = other[curve, to]
+                against = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+                row, curve, to, piece = (np.repeat(x, copies) for x in (row, curve, to, piece))
+                picked = batch.select([0, 1]).take(pa.array(row))
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, (curve, to, piece, against)), *picked.columns], ["curve", "block", "own", "other", "id", "vector"])
         return place
 
-    schema = "curve long, block long, id long, vector array<double>"
-    placed = index.select("vec_id", "embedding", "keys").mapInArrow(spread(0), schema)
-    asked = wanted.select("code", "embedding", "keys").mapInArrow(spread(width), schema)
+    schema = "curve long, block long, own long, other long, id long, vector array<double>"
+    placed = index.select("vec_id", "embedding", "keys").mapInArrow(spread(0, parts, tiles), schema)
+    asked = wanted.select("code", "embedding", "keys").mapInArrow(spread(width, tiles, parts), schema)
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found = _best(_matrix(right["vector"]), _matrix(left["vector"]), left["id"].to_numpy(), k + 1) if len(left) and len(right) else []
@@ -146,7 +180,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
             "code": pa.array([codes[i] for i, _, _ in found], pa.int64()), "vec_id": pa.array([v for _, v, _ in found], pa.int64()),
             "score": pa.array([s for _, _, s in found], pa.float64())})
 
-    found = placed.groupBy("curve", "block").cogroup(asked.groupBy("curve", "block")).applyInArrow(
+    found = placed.groupBy("curve", "block", "own", "other").cogroup(asked.groupBy("curve", "block", "other", "own")).applyInArrow(
         search, "code long, vec_id long, score double").distinct()
     best = _top(found, "code", k + 1).drop("rank")
     pairs = asking.withColumnRenamed("vec_id", "query_id").join(best, "code").where("vec_id != query_id")

@@ -256,6 +256,33 @@ def test_nearest_vectors_reach_brute_force(spark):
     assert [r.vec_id for r in sorted((r for r in found if r.query_id == 50), key=lambda r: r.rank)] == [51, 52, 53, 54, 55]
 
 
+def test_nearest_vectors_compares_a_bounded_number_at_once(spark, monkeypatch):
+    from eventscope.llm import neighbours
+
+    best = neighbours._best
+
+    def bounded(queries, vectors, ids, k):
+        # The measurement of the width numbers its vectors from 0.
+        assert ids[0] < 1000 or (len(vectors) <= 160 and len(queries) <= 64), (len(vectors), len(queries))
+        return best(queries, vectors, ids, k)
+
+    monkeypatch.setattr(neighbours, "_best", bounded)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 64)
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", 32, raising=False)
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(600, 16))
+    vectors[200:] = vectors[0] + rng.normal(size=(400, 16)) * 1e-5
+    rows = [(1000 + i, v.tolist()) for i, v in enumerate(vectors)]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 2 == 0).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T
+    np.fill_diagonal(near, -2)
+    expected = {1000 + q: np.sort(near[q])[-5:].sum() for q in range(0, 600, 2)}
+    assert len(found) == 5 * len(expected)
+    right = [abs(sum(r.score for r in found if r.query_id == q) - s) < 1e-9 for q, s in expected.items()]
+    assert np.mean(right) >= 0.9
+
+
 def test_archives_round_trip_and_salvage(spark, tmp_path):
     import gzip
 
