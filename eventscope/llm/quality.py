@@ -40,9 +40,10 @@ def _shares(flags: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarra
     sums = np.concatenate([[0], np.cumsum(flags)])
     words = np.diff(first)
     share = (sums[first[1:]] - sums[first[:-1]]) / np.maximum(words, 1)
-    begin = np.arange(0, len(flags), SPAN)
-    text = np.searchsorted(first, begin, "right") - 1
-    end = np.minimum(begin + SPAN, first[text + 1]) if len(begin) else begin
+    stretches = -(-words // SPAN)
+    text = np.repeat(np.arange(len(words)), stretches)
+    begin = first[text] + SPAN * (np.arange(len(text)) - np.repeat(np.cumsum(stretches) - stretches, stretches))
+    end = np.minimum(begin + SPAN, first[text + 1])
     worst = np.zeros(len(words))
     np.maximum.at(worst, text, (sums[end] - sums[begin]) / SPAN)
     return share, worst

@@ -16,7 +16,7 @@ from eventscope.llm.contamination import common_subsequence, find_passages
 from eventscope.llm.mixing import fit_lengths, mix_sources, source_targets
 from eventscope.llm.neardup import near_duplicates
 from eventscope.llm.neighbours import nearest_vectors
-from eventscope.llm.quality import isotonic, score_quality
+from eventscope.llm.quality import isotonic, score_quality, word_statistics
 from eventscope.llm.repeats import remove_repeated_passages
 from eventscope.llm.scoring import score_texts
 from eventscope.llm.sharding import minimax_cuts, shard_by_size
@@ -113,6 +113,13 @@ def test_isotonic_pools_what_falls():
     assert value.tolist() == [0.0, 0.5, 1.0] and at.tolist() == [1.0, 2.5, 4.0]
 
 
+def test_statistics_depend_on_the_text_alone():
+    texts = ["one two three", "BAD BAD BAD BAD " + "good " * 30, None, "", "LOUD !!! text", "word " * 50]
+    together = word_statistics(read_words(pa.array(texts)))
+    alone = [word_statistics(read_words(pa.array([t], pa.string())))[0] for t in texts]
+    assert np.allclose(together, alone)
+
+
 def test_quality_is_right_on_held_out_labels(spark, sf001, docs, none):
     documents, labels = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("documents", "labels"))
     held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
