@@ -125,7 +125,8 @@ def _record_at(data: bytes, at: int) -> Record | None:
 
 
 def _member_at(data: bytes, at: int) -> tuple[list[Record], int] | None:
-    """The records of the gzip member at ``at`` and where it ends, if it is whole and holds only records."""
+    """The records of the gzip member at ``at``, the gaps between them and where it ends, if it can be
+    unpacked to its end and holds a record. All of them have the place of the member."""
     unzip = zlib.decompressobj(31)
     try:
         plain = unzip.decompress(memoryview(data)[at:])
@@ -133,13 +134,10 @@ def _member_at(data: bytes, at: int) -> tuple[list[Record], int] | None:
         return None
     if not unzip.eof:
         return None
-    end, records, place = len(data) - len(unzip.unused_data), [], 0
-    while place < len(plain):
-        record = _record_at(plain, place)
-        if record is None:
-            return None
-        place += record.length
-        records.append(Record(at, end - at, record.kind, record.headers, record.block))
+    end = len(data) - len(unzip.unused_data)
+    records = [Record(at, end - at, r.kind, r.headers, r.block) for r in salvage(plain)]
+    if records and all(r.kind == "gap" for r in records):
+        return None
     return records, end
 
 

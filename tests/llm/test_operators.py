@@ -309,3 +309,12 @@ def test_archives_round_trip_and_salvage(spark, tmp_path):
     members = [gzip.compress(data[r.offset : r.offset + r.length]) for r in whole]
     broken = members[0] + members[1][:-9] + members[2] + b"junk" + members[3]
     assert [r.kind == "gap" for r in salvage(broken)] == [False, True, False, True, False]
+
+
+def test_salvage_keeps_the_valid_records_of_a_damaged_member():
+    import gzip
+
+    # Made-up records; the length of the third is deliberately made unreadable.
+    record = lambda i, size: f"WARC/1.1\r\nWARC-Record-ID: {i}\r\nContent-Length: {size}\r\n\r\nabcde\r\n\r\n".encode()
+    data = gzip.compress(b"".join(record(i, "x" if i == 2 else 5) for i in range(5)))
+    assert [r.headers.get("warc-record-id", r.kind) for r in salvage(data)] == ["0", "1", "gap", "3", "4"]
