@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventscope.llm.clustering import cluster_vectors
 from eventscope.llm.contamination import find_passages
 from eventscope.llm.mixing import mix_sources
 from eventscope.llm.neardup import near_duplicates
 from eventscope.llm.neighbours import nearest_vectors
+from eventscope.llm.personal import KINDS, personal_data
 from eventscope.llm.quality import score_quality
 from eventscope.llm.repeats import remove_repeated_passages
 from eventscope.llm.scoring import score_texts
 from eventscope.llm.sharding import shard_by_size
 from eventscope.llm.tables import read
 from eventscope.llm.tokens import count_tokens
+from eventscope.llm.vectorcodes import compress_vectors
 from eventscope.llm.warc import page_records, read_archives, write_archives
 from eventscope.sources.sinks import new_run_dir
 
@@ -102,3 +107,41 @@ def nearest(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors to every fiftieth embedding."""
     return nearest_vectors(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5).select(
         "query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
+
+
+def numbers_sha256(numbers: np.ndarray) -> str:
+    """Checksum of whole numbers written in decimal and joined by commas."""
+    return sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, how far it lies from the centroid, and how tight the clusters are."""
+    seeded = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    rows, centroids = cluster_vectors(read(spark, folder, "embeddings"), order=seeded, k=8, rounds=10)
+    sums = {r.cluster: r.total for r in rows.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    clusters = spark.createDataFrame(
+        [(c, sums.get(c, 0), sum(sums.values()), numbers_sha256(row)) for c, row in enumerate(centroids)],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    # One row for each of the eight centroids is broadcast.
+    return rows.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as 16 one-byte codes, with the error that the codes make, alone and over its label."""
+    rows, books = compress_vectors(read(spark, folder, "embeddings"), parts=16, entries=64, rounds=2, carry=("label",))
+    labels = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return rows.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error",
+        F.lit(numbers_sha256(books)).alias("codebooks_sha256"))
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data. Counts and checksum cover the well-formed spans,
+    ``spans`` also those that the classifier adds."""
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    found = personal_data(read(spark, folder, "documents")).withColumn("sure", F.filter("spans", lambda s: s["well_formed"]))
+    count = lambda kind: F.size(F.filter("sure", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS), F.sha2(written("sure"), 256).alias("base_sha256"),
+                        written("spans").alias("spans"))
