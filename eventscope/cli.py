@@ -5,9 +5,11 @@
     python -m eventscope login-fail --events login_events.parquet --out OUT --within 2
     python -m eventscope login-pattern --events login_events.parquet --out OUT --within 2 --per-user
     python -m eventscope order-timeout --events order_events.parquet --out OUT --within 900
+    python -m eventscope stream --hot-items DIR --login-fail DIR ... --out OUT [--until-stopped --set login_fail.within=5]
 
 ``--lines`` is a Parquet line table (seq, line) or, with ``--text``, a folder of text files.
-Outputs are written under ``--out``, which must not exist yet.
+Outputs are written under ``--out``, which must not exist yet. ``stream`` starts any or all of the jobs as
+streams over folders of Parquet files; run again with the same ``--out``, it reads only what is new.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from pyspark.sql import SparkSession
 from eventscope.plans import clickstream_lines, logins, orders, weblog
 from eventscope.sources.tables import LINES_SCHEMA, LOGIN_EVENTS_SCHEMA, ORDER_EVENTS_SCHEMA, spread
 from eventscope.sources.text import read_text_lines
+from eventscope.streaming.jobs import JOBS, close_jobs, start_jobs
+from eventscope.streaming.sources import file_stream
 
 
 def _lines(spark: SparkSession, args):
@@ -27,6 +31,20 @@ def _lines(spark: SparkSession, args):
     return spread(spark.read.schema(LINES_SCHEMA).parquet(args.lines))
 
 
+def _stream(spark: SparkSession, args) -> dict:
+    options: dict[str, dict] = {}
+    for setting in args.set:
+        name, value = setting.split("=", 1)
+        job, option = name.split(".", 1)
+        options.setdefault(job, {})[option] = int(value) if value.isdigit() else value
+    inputs = {job: file_stream(spark, getattr(args, job), JOBS[job].schema) for job in JOBS if getattr(args, job)}
+    queries = start_jobs(inputs, args.out, options, available_now=not args.until_stopped)
+    for query in queries:
+        query.awaitTermination()
+    close_jobs(spark, args.out, inputs, options)
+    return {job: f"{args.out}/{job}" for job in inputs}
+
+
 def main(argv: list[str] | None = None) -> dict:
     parser = argparse.ArgumentParser(prog="eventscope")
     jobs = parser.add_subparsers(dest="job", required=True)
@@ -52,8 +70,18 @@ def main(argv: list[str] | None = None) -> dict:
         p.add_argument("--within", type=int, default=within, help="seconds")
     pattern.add_argument("--per-user", action="store_true")
 
+    streams = jobs.add_parser("stream", help="run jobs as streams, each over the folder given for it")
+    for job in JOBS:
+        streams.add_argument(f"--{job.replace('_', '-')}", metavar="DIR", dest=job)
+    streams.add_argument("--out", required=True)
+    streams.add_argument("--until-stopped", action="store_true", help="go on waiting for new files")
+    streams.add_argument("--set", action="append", default=[], metavar="JOB.OPTION=VALUE",
+                         help="; ".join(f"{job}: {', '.join(f'{k}={v}' for k, v in JOBS[job].options.items())}" for job in JOBS))
+
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"eventscope-{args.job}").getOrCreate()
+    if args.job == "stream":
+        return _stream(spark, args)
     if args.job == "hot-items":
         return clickstream_lines.run_hot_items_job(spark, _lines(spark, args), args.out, args.size, args.slide,
                                                    args.n, args.strict)

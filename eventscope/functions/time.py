@@ -36,7 +36,7 @@ def window_end_ms(window: Column | str = "window") -> Column:
 def hour_start(epoch_s: Column | str) -> Column:
     """Start of the UTC hour holding ``epoch_s``, as a timestamp."""
     c = _col(epoch_s)
-    return F.timestamp_seconds(F.floor(c / 3600) * 3600)
+    return epoch_seconds_to_ts(F.floor(c / 3600) * 3600)
 
 
 def parse_log_time_utc(text: Column | str) -> Column:

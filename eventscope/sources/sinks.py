@@ -68,12 +68,6 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return hpath.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString()
 
 
-def file_states(spark: SparkSession, path: str) -> list[str]:
-    """Name, size and change time of the file ``path``, or of each file of the folder ``path``."""
-    fs, hpath, _ = _hadoop_fs(spark, path)
-    return sorted(f"{s.getPath().getName()} {s.getLen()} {s.getModificationTime()}" for s in fs.listStatus(hpath))
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the cluster file system (local, HDFS or an object store)."""
     fs, hpath, _ = _hadoop_fs(spark, path)
@@ -85,11 +79,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
-def make_dirs(spark: SparkSession, path: str) -> None:
-    fs, hpath, _ = _hadoop_fs(spark, path)
-    fs.mkdirs(hpath)
-
-
 def child_names(spark: SparkSession, path: str) -> list[str]:
     fs, hpath, _ = _hadoop_fs(spark, path)
     if not fs.exists(hpath):
@@ -97,10 +86,10 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
 
 
-def create_flag(spark: SparkSession, path: str) -> None:
-    """Create an empty file at ``path`` (an idempotent "done" flag)."""
-    fs, hpath, _ = _hadoop_fs(spark, path)
-    fs.create(hpath, True).close()
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, in order; one look-up, however many other files there are."""
+    fs, hpath, _ = _hadoop_fs(spark, pattern)
+    return sorted(st.getPath().toString() for st in fs.globStatus(hpath) or [])
 
 
 VERSION_PREFIX = "version="

@@ -1,7 +1,6 @@
 """The jobs on Structured Streaming.
 
 Every stream reads files as they appear, keeps its progress in a checkpoint, and writes to sinks
-that make a restart neither lose nor repeat output. Finite inputs are closed with an end-of-input
-marker: one row far in event time, fed after the data, which moves the watermark past every
-window and deadline so that the last results are emitted.
+that make a restart neither lose nor repeat output. When an input ends, or pauses, what a stream still
+holds back is worked out from its saved state (``closing``), and files that arrive later carry on from there.
 """

@@ -6,41 +6,27 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventscope import ship_code_by_value
-from eventscope.plans.logins import ALERT_MSG, FAIL, PATTERN_MSG
+from eventscope.functions.time import epoch_seconds_to_ts
+from eventscope.plans.logins import ALERT_MSG, FAIL, PATTERN_MSG, failure_bursts, login_failure_pattern
 from eventscope.sources.tables import LOGIN_EVENTS_SCHEMA, table_path
 from eventscope.streaming import state as st
-from eventscope.streaming.sources import (
-    END_OF_INPUT_EPOCH_S,
-    MARKER_KEY,
-    file_stream,
-    stream_dir,
-    with_end_marker,
-    write_end_marker,
-)
+from eventscope.streaming.closing import close_input, with_closing
+from eventscope.streaming.sources import file_stream, start_stream, stream_dir
 
 ALERT_SCHEMA = ("event_id long, user_id long, first_fail_time long, last_fail_time long, warning_msg string")
 PATTERN_SCHEMA = ("first_event_id long, last_event_id long, user_id long, first_fail_time long, "
                   "last_fail_time long, warning_msg string")
 BURST_SCHEMA = "user_id long, first_fail_time long, last_fail_time long, fail_count long, warning_msg string"
 
-# End-of-input login row: a known key, far in event time, of no type the jobs match.
-LOGIN_END_ROW = (MARKER_KEY, MARKER_KEY, None, "end", END_OF_INPUT_EPOCH_S)
 
-
-def _file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool, partition_by=None,
-               label: str | None = None):
-    writer = df.writeStream.format("parquet").outputMode("append").option("path", path).option(
-        "checkpointLocation", checkpoint
-    )
-    if label:
-        writer = writer.queryName(label)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+def _timed(events: DataFrame) -> DataFrame:
+    """Rows with a user and a time that a timestamp can hold, which moves the watermark."""
+    return events.withColumn("ts", epoch_seconds_to_ts("epoch_s")).where(
+        F.col("user_id").isNotNull() & F.col("ts").isNotNull()).withWatermark("ts", "1 millisecond")
 
 
 def login_alerts_stream(events: DataFrame, within: int = 2) -> DataFrame:
@@ -61,15 +47,12 @@ def login_pattern_stream(events: DataFrame, within: int = 2, bucket_s: int = 60,
     keyed by ``shards`` shards of the buckets, which settle all their closed buckets in one call."""
     ship_code_by_value()
     width = max(int(bucket_s), int(within))
-    timed = events.where(F.col("user_id").isNotNull() & F.col("epoch_s").isNotNull()).withColumn(
-        "ts", F.timestamp_seconds("epoch_s")
-    ).withWatermark("ts", "1 millisecond")
     bucket = F.floor(F.col("epoch_s") / width)
     copies = F.explode(F.array(
         F.struct(bucket.alias("bucket"), F.lit(True).alias("own")),
         F.struct((bucket + 1).alias("bucket"), F.lit(False).alias("own")),
     ))
-    rows = timed.select(copies.alias("c"), "event_id", "user_id",
+    rows = _timed(events).select(copies.alias("c"), "event_id", "user_id",
                         F.coalesce(F.col("event_type") == FAIL, F.lit(False)).alias("is_fail"), "epoch_s", "ts")
     rows = rows.select(F.pmod(F.col("c.bucket"), F.lit(shards)).alias("shard"), F.col("c.bucket").alias("bucket"),
                        "event_id", "user_id", "is_fail", "epoch_s", F.col("c.own").alias("own"), "ts")
@@ -86,10 +69,7 @@ def login_bursts_stream(events: DataFrame, within: int = 2, min_count: int = 2,
     the state function, which keeps only failures, so that all rows advance the watermark. State is
     keyed by ``shards`` hash shards of the user id and holds only rows and bursts not yet final."""
     ship_code_by_value()
-    timed = events.where(F.col("user_id").isNotNull() & F.col("epoch_s").isNotNull()).withColumn(
-        "ts", F.timestamp_seconds("epoch_s")
-    ).withWatermark("ts", "1 millisecond")
-    rows = timed.select(F.pmod(F.xxhash64("user_id"), F.lit(shards)).alias("shard"), "user_id", "event_type",
+    rows = _timed(events).select(F.pmod(F.xxhash64("user_id"), F.lit(shards)).alias("shard"), "user_id", "event_type",
                         "epoch_s", "ts")
     return rows.groupBy("shard").applyInPandasWithState(
         st.failure_bursts(within, min_count, FAIL), BURST_SCHEMA,
@@ -98,36 +78,68 @@ def login_bursts_stream(events: DataFrame, within: int = 2, min_count: int = 2,
     )
 
 
-def _login_source(spark: SparkSession, tables_dir: str, work: str, marker: bool) -> DataFrame:
-    stream = file_stream(spark, table_path(tables_dir, "login_events"), LOGIN_EVENTS_SCHEMA)
-    return with_end_marker(spark, stream, os.path.join(work, "end")) if marker else stream
+def start_alert_stream(found: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
+                       label: str | None = None) -> StreamingQuery:
+    """Append what one of the login streams finds to the table at ``out_dir``."""
+    writer = found.writeStream.format("parquet").outputMode("append").option("path", out_dir)
+    return start_stream(writer, checkpoint_dir, label, available_now)
+
+
+def _held_rows(state: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """The rows that the arrays of a stream's state hold side by side."""
+    return state.select(F.explode(F.arrays_zip(*(f"value.groupState.{c}" for c in columns))).alias("e")).select("e.*")
+
+
+def close_pattern(spark: SparkSession, checkpoint_dir: str, closing_dir: str, within: int = 2) -> None:
+    """Find the pattern in the stretch of time that is still open once a stopped stream's input has ended."""
+
+    def matches(state: DataFrame) -> DataFrame:
+        held = _held_rows(state, ("event_id", "user_id", "is_fail", "epoch_s", "own"))
+        # Copies of the stretch before only serve as the first row of a match.
+        rows = held.groupBy("event_id", "user_id", "is_fail", "epoch_s").agg(F.max("own").alias("own"))
+        events = rows.withColumn("event_type", F.when(F.col("is_fail"), FAIL))
+        own = rows.where("own").select(F.col("event_id").alias("last_event_id"))
+        return login_failure_pattern(events, within).join(own, "last_event_id", "left_semi")
+
+    close_input(spark, checkpoint_dir, closing_dir, matches)
+
+
+def close_bursts(spark: SparkSession, checkpoint_dir: str, closing_dir: str, within: int = 2, min_count: int = 2) -> None:
+    """Finish the bursts that are still open once a stopped stream's input has ended."""
 
+    def found(state: DataFrame) -> DataFrame:
+        later = _held_rows(state, ("pending_user", "pending_time")).toDF("user_id", "epoch_s")
+        begun = _held_rows(state, ("open_user", "open_t0", "open_last", "open_count"))
+        # A burst's first and last failure and how many it has are all that its continuation needs.
+        times = F.concat(F.array("open_t0"), F.array_repeat("open_last", F.col("open_count").cast("int") - 1))
+        begun = begun.select(F.col("open_user").alias("user_id"), F.explode(times).alias("epoch_s"))
+        return failure_bursts(later.unionByName(begun).withColumn("event_type", F.lit(FAIL)), within, min_count)
 
-def _run(spark: SparkSession, tables_dir: str, job: str, build, marker: bool) -> DataFrame:
-    work = stream_dir(spark, job, table_path(tables_dir, "login_events"), closes=marker)
-    out = os.path.join(work, "out")
+    close_input(spark, checkpoint_dir, closing_dir, found)
 
-    def start():
-        return _file_sink(build(_login_source(spark, tables_dir, work, marker)), out,
-                          os.path.join(work, "checkpoint"), True, label=f"{job}-{os.path.basename(work)}")
 
-    start().awaitTermination()
-    if marker:
-        write_end_marker(spark, os.path.join(work, "end"), LOGIN_END_ROW, LOGIN_EVENTS_SCHEMA)
-        start().awaitTermination()
-    return spark.read.parquet(out)
+def _run(spark: SparkSession, tables_dir: str, job: str, build, schema: str, close=None, key: tuple[str, ...] = ()) -> DataFrame:
+    source = table_path(tables_dir, "login_events")
+    work = stream_dir(spark, job, source)
+    out, checkpoint, closing = (os.path.join(work, d) for d in ("out", "checkpoint", "closing"))
+    start_alert_stream(build(file_stream(spark, source, LOGIN_EVENTS_SCHEMA)), out, checkpoint).awaitTermination()
+    if close:
+        close(spark, checkpoint, closing)
+    return with_closing(spark.read.schema(schema).parquet(out), closing, list(key))
 
 
 def stream_login_fail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``login_events`` through the arrival-order alerts; return the alerts."""
-    return _run(spark, tables_dir, "login_fail", login_alerts_stream, marker=False)
+    return _run(spark, tables_dir, "login_fail", login_alerts_stream, ALERT_SCHEMA)
 
 
 def stream_login_fail_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``login_events`` through the unkeyed login pattern to its end; return the matches."""
-    return _run(spark, tables_dir, "login_fail_pattern", login_pattern_stream, marker=True)
+    return _run(spark, tables_dir, "login_fail_pattern", login_pattern_stream, PATTERN_SCHEMA, close_pattern,
+                ("last_event_id",))
 
 
 def stream_login_fail_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``login_events`` through the failure bursts to its end; return the bursts."""
-    return _run(spark, tables_dir, "login_fail_bursts", login_bursts_stream, marker=True)
+    return _run(spark, tables_dir, "login_fail_bursts", login_bursts_stream, BURST_SCHEMA, close_bursts,
+                ("user_id", "first_fail_time"))

@@ -7,28 +7,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventscope import ship_code_by_value
-from eventscope.plans.orders import PAID_MSG, PAY_LIMIT_S, TIMEOUT_MSG
+from eventscope.functions.time import epoch_seconds_to_ts
+from eventscope.plans.orders import CREATE, PAID_MSG, PAY, PAY_LIMIT_S, TIMEOUT_MSG, order_outcomes
 from eventscope.sources.sinks import OUTPUT_COLUMN
 from eventscope.sources.tables import ORDER_EVENTS_SCHEMA, table_path
 from eventscope.streaming import state as st
-from eventscope.streaming.sources import (
-    END_OF_INPUT_EPOCH_S,
-    MARKER_KEY,
-    file_stream,
-    stream_dir,
-    with_end_marker,
-    write_end_marker,
-)
+from eventscope.streaming.closing import close_input, with_closing
+from eventscope.streaming.sources import file_stream, start_stream, stream_dir
 
 OUTCOME_SCHEMA = ("create_event_id long, order_id long, create_time long, pay_event_id long, pay_time long, "
                   f"result_msg string, {OUTPUT_COLUMN} string")
 
-# End-of-input order row: a known key, far in event time, of no type the job matches.
-ORDER_END_ROW = (MARKER_KEY, MARKER_KEY, "end", END_OF_INPUT_EPOCH_S)
-
 
 def order_outcomes_stream(events: DataFrame, within: int = PAY_LIMIT_S, shards: int = 256) -> DataFrame:
     """Outcomes per creation as events arrive; the watermark trails the newest event time by 1 ms.
@@ -37,9 +30,8 @@ def order_outcomes_stream(events: DataFrame, within: int = PAY_LIMIT_S, shards:
     many state calls however many orders are open; all orders of a shard are settled together.
     """
     ship_code_by_value()
-    timed = events.where(F.col("order_id").isNotNull() & F.col("epoch_s").isNotNull()).withColumn(
-        "ts", F.timestamp_seconds("epoch_s")
-    ).withWatermark("ts", "1 millisecond")
+    timed = events.withColumn("ts", epoch_seconds_to_ts("epoch_s")).where(
+        F.col("order_id").isNotNull() & F.col("ts").isNotNull()).withWatermark("ts", "1 millisecond")
     rows = timed.select(F.pmod(F.xxhash64("order_id"), F.lit(shards)).alias("shard"), "order_id", "event_id",
                         "event_type", "epoch_s", "ts")
     return rows.groupBy("shard").applyInPandasWithState(
@@ -49,20 +41,37 @@ def order_outcomes_stream(events: DataFrame, within: int = PAY_LIMIT_S, shards:
     )
 
 
+def start_order_stream(events: DataFrame, out_dir: str, checkpoint_dir: str, within: int = PAY_LIMIT_S,
+                       available_now: bool = True, label: str | None = None) -> StreamingQuery:
+    """Write every outcome to ``out_dir``, paid ones under ``output=main``, timed-out ones under ``output=side``."""
+    writer = order_outcomes_stream(events, within).writeStream.format("parquet").outputMode("append").option("path", out_dir)
+    return start_stream(writer.partitionBy(OUTPUT_COLUMN), checkpoint_dir, label, available_now)
+
+
+def close_orders(spark: SparkSession, checkpoint_dir: str, closing_dir: str, within: int = PAY_LIMIT_S) -> None:
+    """Settle the orders that are still open once a stopped stream's input has ended."""
+
+    def outcomes(state: DataFrame) -> DataFrame:
+        s = "value.groupState"
+        kind = F.when(F.col("e.kind") == st.CREATE, CREATE).otherwise(PAY)
+        events = state.select(F.explode(F.arrays_zip(*(f"{s}.{c}" for c in ("order_id", "event_id", "kind", "epoch_s"))))
+                              .alias("e")).select("e.order_id", "e.event_id", kind.alias("event_type"), "e.epoch_s")
+        return order_outcomes(events, within).withColumn(
+            OUTPUT_COLUMN, F.when(F.col("result_msg") == PAID_MSG, "main").otherwise("side"))
+
+    close_input(spark, checkpoint_dir, closing_dir, outcomes, (OUTPUT_COLUMN,))
+
+
+def read_outcomes(spark: SparkSession, out_dir: str, closing_dir: str) -> DataFrame:
+    """All outcomes reported so far, and those of orders that were open when the input last ended."""
+    return with_closing(spark.read.schema(OUTCOME_SCHEMA).parquet(out_dir), closing_dir, ["create_event_id"])
+
+
 def stream_order_timeout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``order_events`` through the order timeout to its end; return both outputs together."""
     source = table_path(tables_dir, "order_events")
-    work = stream_dir(spark, "order_timeout", source, closes=True)
-    out, marker = os.path.join(work, "out"), os.path.join(work, "end")
-
-    def start():
-        events = with_end_marker(spark, file_stream(spark, source, ORDER_EVENTS_SCHEMA), marker)
-        writer = order_outcomes_stream(events).writeStream.queryName(
-            f"order_timeout-{os.path.basename(work)}").format("parquet").outputMode("append")
-        return writer.option("path", out).option("checkpointLocation", os.path.join(work, "checkpoint")).partitionBy(
-            OUTPUT_COLUMN).trigger(availableNow=True).start()
-
-    start().awaitTermination()
-    write_end_marker(spark, marker, ORDER_END_ROW, ORDER_EVENTS_SCHEMA)
-    start().awaitTermination()
-    return spark.read.parquet(out).drop(OUTPUT_COLUMN)
+    work = stream_dir(spark, "order_timeout", source)
+    out, checkpoint, closing = (os.path.join(work, d) for d in ("out", "checkpoint", "closing"))
+    start_order_stream(file_stream(spark, source, ORDER_EVENTS_SCHEMA), out, checkpoint).awaitTermination()
+    close_orders(spark, checkpoint, closing)
+    return read_outcomes(spark, out, closing).drop(OUTPUT_COLUMN)

@@ -27,14 +27,9 @@ from eventscope.plans.common import PAGE_VIEW
 from eventscope.sources import access_log as al
 from eventscope.sources import clickstream as cs
 from eventscope.sources.tables import LINES_SCHEMA, table_path
-from eventscope.streaming.sinks import read_batches, write_batch_once
-from eventscope.streaming.sources import (
-    END_OF_INPUT_EPOCH_S,
-    file_stream,
-    stream_dir,
-    with_end_marker,
-    write_end_marker,
-)
+from eventscope.streaming.closing import close_input, with_closing
+from eventscope.streaming.sinks import committed_batches, read_batches, write_batch_once
+from eventscope.streaming.sources import file_stream, start_stream, stream_dir
 
 RANKED_ITEMS = T.StructType([
     T.StructField("window_end_ms", T.LongType()), T.StructField("rank", T.IntegerType()),
@@ -45,10 +40,6 @@ RANKED_URLS = T.StructType([
     T.StructField("url", T.StringType()), T.StructField("view_count", T.LongType()),
 ])
 
-# End-of-input lines: well-formed, far in event time, and no page view.
-CLICKSTREAM_END_LINE = (-1, f"0,0,0,end,{END_OF_INPUT_EPOCH_S}")
-ACCESS_LOG_END_LINE = (-1, "0.0.0.0 - - 01/01/2200:00:00:00 +0000 END /")
-
 
 def windowed_key_counts(events: DataFrame, key, size: str, slide: str, delay: str) -> DataFrame:
     """Append-mode counts per closed window and key: window_end_ms, key, view_count."""
@@ -58,32 +49,31 @@ def windowed_key_counts(events: DataFrame, key, size: str, slide: str, delay: st
     return counted
 
 
+def _ranked(counts: DataFrame, key: str, n: int) -> DataFrame:
+    """The top ``n`` keys of every window of ``window, key, view_count``."""
+    counts = counts.where(F.col(key).isNotNull()).select(window_end_ms("window").alias("window_end_ms"), key, "view_count")
+    return top_n_by_count(counts, ["window_end_ms"], key, "view_count", n).select("window_end_ms", "rank", key, "view_count")
+
+
 def _ranking_sink(out_dir: str, key: str, n: int, leaderboard):
     ranked_dir, reports_dir = os.path.join(out_dir, "ranked"), os.path.join(out_dir, "reports")
 
     def rank_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.where(F.col(key).isNotNull()).select(
-            window_end_ms("window").alias("window_end_ms"), key, "view_count"
-        )
-        ranked = top_n_by_count(counts, ["window_end_ms"], key, "view_count", n).select(
-            "window_end_ms", "rank", key, "view_count"
-        )
-        path = write_batch_once(ranked, ranked_dir, batch_id)
-        spark = batch.sparkSession
-        write_batch_once(leaderboard(spark.read.parquet(path)), reports_dir, batch_id)
+        path = write_batch_once(_ranked(batch, key, n), ranked_dir, batch_id)
+        write_batch_once(leaderboard(batch.sparkSession.read.parquet(path)), reports_dir, batch_id)
 
     return rank_batch
 
 
-def _start_single_stateful(writer, spark: SparkSession) -> StreamingQuery:
+def _start_ranking(counts: DataFrame, sink, checkpoint_dir: str, label: str | None, available_now: bool) -> StreamingQuery:
     """Start a query with one stateful operator so that late rows are judged by the present watermark.
     When Spark allows for several such operators, it judges them by the previous trigger's, and windows
     that have closed still take rows."""
-    name = "spark.sql.streaming.statefulOperator.allowMultiple"
+    spark, name = counts.sparkSession, "spark.sql.streaming.statefulOperator.allowMultiple"
     before = spark.conf.get(name, None)
     spark.conf.set(name, "false")
     try:
-        return writer.start()
+        return start_stream(counts.writeStream.outputMode("append").foreachBatch(sink), checkpoint_dir, label, available_now)
     finally:
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
@@ -97,12 +87,7 @@ def start_hot_items_stream(
     good = cs.clickstream_good(cs.parse_clickstream_lines(lines))
     keyed = good.withColumn("item_id", F.when(F.col("behavior") == PAGE_VIEW, F.col("item_id")))
     counts = windowed_key_counts(keyed, "item_id", size, slide, "1 millisecond")
-    writer = counts.writeStream.outputMode("append").option(
-        "checkpointLocation", checkpoint_dir).foreachBatch(_ranking_sink(out_dir, "item_id", n, item_leaderboard))
-    if label:
-        writer = writer.queryName(label)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return _start_single_stateful(writer, lines.sparkSession)
+    return _start_ranking(counts, _ranking_sink(out_dir, "item_id", n, item_leaderboard), checkpoint_dir, label, available_now)
 
 
 def start_hot_urls_stream(
@@ -112,61 +97,58 @@ def start_hot_urls_stream(
     """Rank the top ``n`` URLs per sliding window as log lines arrive, with ``allowed_disorder``."""
     good = al.access_log_good(al.parse_access_log_lines(lines))
     counts = windowed_key_counts(good, "url", size, slide, allowed_disorder)
-    writer = counts.writeStream.outputMode("append").option(
-        "checkpointLocation", checkpoint_dir).foreachBatch(_ranking_sink(out_dir, "url", n, url_leaderboard))
-    if label:
-        writer = writer.queryName(label)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return _start_single_stateful(writer, lines.sparkSession)
+    return _start_ranking(counts, _ranking_sink(out_dir, "url", n, url_leaderboard), checkpoint_dir, label, available_now)
 
 
-def start_quarantine_stream(lines: DataFrame, parse, bad, path: str, checkpoint_dir: str,
+def start_quarantine_stream(lines: DataFrame, parse, bad, path: str, checkpoint_dir: str, label: str | None = None,
                             available_now: bool = True) -> StreamingQuery:
     """Append the bad lines of a line stream, with their reason, to the quarantine at ``path``."""
-    writer = bad(parse(lines)).writeStream.format("parquet").outputMode("append").option("path", path).option(
-        "checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    writer = bad(parse(lines)).writeStream.format("parquet").outputMode("append").option("path", path)
+    return start_stream(writer, checkpoint_dir, label, available_now)
+
 
+def close_ranking(spark: SparkSession, out_dir: str, checkpoint_dir: str, key: str, n: int, leaderboard) -> None:
+    """Rank the windows that are still open once a stopped stream's input has ended, with their texts."""
+    closing = os.path.join(out_dir, "closing")
+    close_input(spark, checkpoint_dir, closing, lambda state: _ranked(
+        state.select("key.*", "value.*").toDF("window", key, "view_count"), key, n))
+    for trigger, path in committed_batches(spark, closing).items():
+        write_batch_once(leaderboard(spark.read.parquet(path)), os.path.join(out_dir, "closing_reports"), trigger)
 
-def run_to_end(spark: SparkSession, start, marker_dir: str, end_row: tuple, schema: T.StructType) -> None:
-    """Process all available input, then close it with the end-of-input marker and drain."""
-    start().awaitTermination()
-    write_end_marker(spark, marker_dir, end_row, schema)
-    start().awaitTermination()
+
+def read_ranking(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+    """All rankings reported so far, and the last standing of windows that had not closed."""
+    reported = read_batches(spark, os.path.join(out_dir, "ranked"), schema).select(*schema.names)
+    return with_closing(reported, os.path.join(out_dir, "closing"), ["window_end_ms"])
 
 
 def stream_hot_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``behavior_csv`` through the hot-items ranking to its end; return the ranked rows."""
     source = table_path(tables_dir, "behavior_csv")
-    work = stream_dir(spark, "hot_items", source, closes=True)
-    marker = os.path.join(work, "end")
-
-    def start():
-        lines = with_end_marker(spark, file_stream(spark, source, LINES_SCHEMA), marker)
-        return start_hot_items_stream(lines, os.path.join(work, "out"), os.path.join(work, "checkpoint"),
-                                      label=f"hot_items-{os.path.basename(work)}")
-
-    start_quarantine_stream(file_stream(spark, source, LINES_SCHEMA), cs.parse_clickstream_lines, cs.clickstream_bad,
-                            os.path.join(work, "out", "quarantine"),
-                            os.path.join(work, "checkpoint_quarantine")).awaitTermination()
-    run_to_end(spark, start, marker, CLICKSTREAM_END_LINE, LINES_SCHEMA)
-    return read_batches(spark, os.path.join(work, "out", "ranked"), RANKED_ITEMS).select(*RANKED_ITEMS.names)
+    work = stream_dir(spark, "hot_items", source)
+    out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+    queries = [
+        start_quarantine_stream(file_stream(spark, source, LINES_SCHEMA), cs.parse_clickstream_lines, cs.clickstream_bad,
+                                os.path.join(out, "quarantine"), os.path.join(work, "checkpoint_quarantine")),
+        start_hot_items_stream(file_stream(spark, source, LINES_SCHEMA), out, checkpoint),
+    ]
+    for query in queries:
+        query.awaitTermination()
+    close_ranking(spark, out, checkpoint, "item_id", 3, item_leaderboard)
+    return read_ranking(spark, out, RANKED_ITEMS)
 
 
 def stream_hot_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``access_log`` through the hot-URLs ranking to its end; return the ranked rows."""
     source = table_path(tables_dir, "access_log")
-    work = stream_dir(spark, "hot_urls", source, closes=True)
-    marker = os.path.join(work, "end")
-
-    def start():
-        lines = with_end_marker(spark, file_stream(spark, source, LINES_SCHEMA), marker)
-        return start_hot_urls_stream(lines, os.path.join(work, "out"), os.path.join(work, "checkpoint"),
-                                     label=f"hot_urls-{os.path.basename(work)}")
-
-    start_quarantine_stream(file_stream(spark, source, LINES_SCHEMA), al.parse_access_log_lines, al.access_log_bad,
-                            os.path.join(work, "out", "quarantine"),
-                            os.path.join(work, "checkpoint_quarantine")).awaitTermination()
-    run_to_end(spark, start, marker, ACCESS_LOG_END_LINE, LINES_SCHEMA)
-    return read_batches(spark, os.path.join(work, "out", "ranked"), RANKED_URLS).select(*RANKED_URLS.names)
+    work = stream_dir(spark, "hot_urls", source)
+    out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+    queries = [
+        start_quarantine_stream(file_stream(spark, source, LINES_SCHEMA), al.parse_access_log_lines, al.access_log_bad,
+                                os.path.join(out, "quarantine"), os.path.join(work, "checkpoint_quarantine")),
+        start_hot_urls_stream(file_stream(spark, source, LINES_SCHEMA), out, checkpoint),
+    ]
+    for query in queries:
+        query.awaitTermination()
+    close_ranking(spark, out, checkpoint, "url", 5, url_leaderboard)
+    return read_ranking(spark, out, RANKED_URLS)

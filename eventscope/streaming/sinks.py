@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventscope.sources.sinks import child_names, path_exists
+from eventscope.sources.sinks import child_names, matching_paths, path_exists
 
 BATCH_PREFIX = "batch="
 
@@ -38,15 +38,15 @@ def committed_batches(spark: SparkSession, table_dir: str) -> dict[int, str]:
     return found
 
 
-def write_batch_once(df: DataFrame, table_dir: str, batch_id: int) -> str:
+def write_batch_once(df: DataFrame, table_dir: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as batch ``batch_id`` of the table at ``table_dir`` unless a complete attempt exists;
     returns the folder of the complete attempt."""
-    spark = df.sparkSession
-    done = committed_batches(spark, table_dir).get(batch_id)
-    if done is not None:
-        return done
-    path = os.path.join(table_dir, f"{BATCH_PREFIX}{batch_id:010d}.{uuid.uuid4().hex[:12]}")
-    df.write.mode("errorifexists").parquet(path)
+    folder = os.path.join(table_dir, f"{BATCH_PREFIX}{batch_id:010d}")
+    done = matching_paths(df.sparkSession, f"{folder}.*/_SUCCESS")
+    if done:
+        return os.path.join(table_dir, os.path.basename(os.path.dirname(done[0])))
+    path = f"{folder}.{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return path
 
 

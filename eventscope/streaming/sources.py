@@ -1,4 +1,4 @@
-"""Streaming sources, end-of-input markers and working folders."""
+"""Streaming sources and working folders."""
 
 from __future__ import annotations
 
@@ -7,22 +7,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventscope.sources.sinks import (
-    create_flag,
-    file_states,
-    is_file,
-    jobs_root,
-    make_dirs,
-    path_exists,
-    qualified_path,
-)
-
-# Event time of end-of-input markers: 2200-01-01 00:00:00 UTC, after any real event and still
-# inside the range of every timestamp type the jobs use.
-END_OF_INPUT_EPOCH_S = 7_258_118_400
-# Key of marker rows in keyed streams; it never collides with a real key the jobs look at.
-MARKER_KEY = -(2**63)
+from eventscope.sources.sinks import is_file, jobs_root, qualified_path
 
 
 def file_stream(
@@ -39,34 +26,22 @@ def file_stream(
     return reader.parquet(path)
 
 
-def with_end_marker(spark: SparkSession, stream: DataFrame, marker_dir: str) -> DataFrame:
-    """Union ``stream`` with the marker folder, so that :func:`write_end_marker` can close it."""
-    make_dirs(spark, marker_dir)
-    return stream.unionByName(file_stream(spark, marker_dir, stream.schema))
-
-
-def write_end_marker(spark: SparkSession, marker_dir: str, row: tuple, schema: T.StructType) -> None:
-    """Write the end-of-input marker row once; a second call finds it and does nothing."""
-    done = os.path.join(marker_dir, "_marker_written")
-    if path_exists(spark, done):
-        return
-    spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(marker_dir)
-    create_flag(spark, done)
-
-
 # Version of the streams' state and output layout. A checkpoint can only be resumed by the query
 # shape that wrote it, so a release that changes a stream's state starts new folders.
-STREAM_LAYOUT = "v7"
+STREAM_LAYOUT = "v8"
 
 
-def stream_dir(spark: SparkSession, job: str, source: str, closes: bool = False) -> str:
+def stream_dir(spark: SparkSession, job: str, source: str) -> str:
     """The fixed working folder of ``job`` over ``source``: checkpoints and outputs live here, so a
-    rerun resumes from its saved progress instead of starting over.
-
-    A stream that ends in an end-of-input marker ``closes``: its watermark is then past all real time.
-    So its folder also depends on the source's files, and files that arrive later make a new folder, in
-    which everything is replayed, rather than being dropped as late.
-    """
-    state = [qualified_path(spark, source), *(file_states(spark, source) if closes else [])]
-    tag = hashlib.sha1("\n".join(state).encode()).hexdigest()[:16]
+    rerun resumes from its saved progress, and only reads files that are new since then."""
+    tag = hashlib.sha1(qualified_path(spark, source).encode()).hexdigest()[:16]
     return os.path.join(jobs_root(spark), "streams", STREAM_LAYOUT, job, tag)
+
+
+def start_stream(writer: DataStreamWriter, checkpoint: str, label: str | None = None,
+                 available_now: bool = True) -> StreamingQuery:
+    """Start a stream that ends once it has read all there is (``available_now``), or goes on."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    if label:
+        writer = writer.queryName(label)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()

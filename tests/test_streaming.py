@@ -7,7 +7,12 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from eventscope.plans.clickstream_lines import clickstream_bad_lines, hot_items_job, ingest_clickstream_csv
+from eventscope.plans.clickstream_lines import (
+    clickstream_bad_lines,
+    hot_items_from_lines,
+    hot_items_job,
+    ingest_clickstream_csv,
+)
 from eventscope.plans.logins import failure_bursts, login_failure_alerts, login_failure_pattern
 from eventscope.plans.orders import order_outcomes
 from eventscope.plans.weblog import hot_urls_job
@@ -20,10 +25,12 @@ from eventscope.sources.tables import (
     read_login_events,
     read_order_events,
 )
-from eventscope.streaming import alerts, orders, rankings
+from eventscope.operators.reports import item_leaderboard
+from eventscope.streaming import alerts, jobs, orders, rankings
+from eventscope.streaming.closing import with_closing
 from eventscope.streaming.ingest import ingest_clickstream_stream
 from eventscope.streaming.sinks import read_batches
-from eventscope.streaming.sources import file_stream, with_end_marker, write_end_marker
+from eventscope.streaming.sources import file_stream
 
 
 @pytest.fixture
@@ -68,72 +75,106 @@ def test_ingest_over_several_triggers_restart_and_new_files(spark, small, work):
     assert rows(bad) == rows(clickstream_bad_lines(spark, small), bad.columns)
 
 
-def _keyed_stream_equals_batch(spark, events, schema, folder, build, end_row, order, partition_by=None):
+def _login_stream(spark, events, folder, build, schema, order, close=None, key=()):
+    """Stream the rows as four files, one a trigger, with a restart in between; return all that is found."""
+    out, checkpoint, closing = (os.path.join(folder, d) for d in ("out", "checkpoint", "closing"))
     src = write_pieces(events, os.path.join(folder, "src"), 4, order)
-    out, marker = os.path.join(folder, "out"), os.path.join(folder, "end")
-
-    def start():
-        stream = with_end_marker(spark, file_stream(spark, src, schema, 1), marker)
-        writer = build(stream).writeStream.format("parquet").option("path", out).option(
-            "checkpointLocation", os.path.join(folder, "checkpoint"))
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        return writer.trigger(availableNow=True).start()
-
-    start().awaitTermination()
-    write_end_marker(spark, marker, end_row, schema)
-    start().awaitTermination()
-    start().awaitTermination()
-    return spark.read.parquet(out)
+    for _ in range(2):
+        alerts.start_alert_stream(build(file_stream(spark, src, LOGIN_EVENTS_SCHEMA, 1)), out, checkpoint).awaitTermination()
+        if close:
+            close(spark, checkpoint, closing)
+    return with_closing(spark.read.schema(schema).parquet(out), closing, list(key))
 
 
 def test_login_streams_over_several_triggers(spark, small, work):
     ev = read_login_events(spark, small)
     in_time = ["epoch_s", "event_id"]
-    got = _keyed_stream_equals_batch(spark, ev, LOGIN_EVENTS_SCHEMA, os.path.join(work, "pattern"),
-                                     alerts.login_pattern_stream, alerts.LOGIN_END_ROW, in_time)
+    got = _login_stream(spark, ev, os.path.join(work, "pattern"), alerts.login_pattern_stream, alerts.PATTERN_SCHEMA,
+                        in_time, alerts.close_pattern, ["last_event_id"])
     assert rows(got) == rows(login_failure_pattern(ev), got.columns)
-    got = _keyed_stream_equals_batch(spark, ev, LOGIN_EVENTS_SCHEMA, os.path.join(work, "bursts"),
-                                     alerts.login_bursts_stream, alerts.LOGIN_END_ROW, in_time)
+    got = _login_stream(spark, ev, os.path.join(work, "bursts"), alerts.login_bursts_stream, alerts.BURST_SCHEMA,
+                        in_time, alerts.close_bursts, ["user_id", "first_fail_time"])
     assert rows(got) == rows(failure_bursts(ev), got.columns)
-    got = _keyed_stream_equals_batch(spark, ev, LOGIN_EVENTS_SCHEMA, os.path.join(work, "alerts"),
-                                     alerts.login_alerts_stream, alerts.LOGIN_END_ROW, ["event_id"])
+    got = _login_stream(spark, ev, os.path.join(work, "alerts"), alerts.login_alerts_stream, alerts.ALERT_SCHEMA, ["event_id"])
     assert rows(got) == rows(login_failure_alerts(ev), got.columns)
 
 
 def test_order_stream_over_several_triggers(spark, small, work):
     ev = read_order_events(spark, small)
-    got = _keyed_stream_equals_batch(spark, ev, ORDER_EVENTS_SCHEMA, os.path.join(work, "orders"),
-                                     orders.order_outcomes_stream, orders.ORDER_END_ROW, ["epoch_s", "event_id"],
-                                     partition_by="output")
+    src = write_pieces(ev, os.path.join(work, "src"), 4, ["epoch_s", "event_id"])
+    out, checkpoint, closing = (os.path.join(work, d) for d in ("out", "checkpoint", "closing"))
+    for _ in range(2):
+        orders.start_order_stream(file_stream(spark, src, ORDER_EVENTS_SCHEMA, 1), out, checkpoint).awaitTermination()
+        orders.close_orders(spark, checkpoint, closing)
+    got = orders.read_outcomes(spark, out, closing)
     assert rows(got.drop("output")) == rows(order_outcomes(ev), got.drop("output").columns)
     paid = got.where(F.col("output") == "main").select("result_msg").distinct().collect()
     assert [r.result_msg for r in paid] == ["order payed successfully"]
 
 
-def _ranking_stream(spark, lines, folder, start_fn, end_line, order):
-    src = write_pieces(lines, os.path.join(folder, "src"), 4, order)
-    marker = os.path.join(folder, "end")
+# Login rows made up for the tests: user 1 fails at 100 and 101, user 2 in the last second of the input.
+OPEN_LOGINS = [(1, 1, None, "fail", 100), (2, 1, None, "fail", 101), (3, 2, None, "fail", 200), (4, 2, None, "fail", 200)]
 
-    def start():
-        stream = with_end_marker(spark, file_stream(spark, src, LINES_SCHEMA, 1), marker)
-        return start_fn(stream, os.path.join(folder, "out"), os.path.join(folder, "checkpoint"))
 
-    rankings.run_to_end(spark, start, marker, end_line, LINES_SCHEMA)
-    start().awaitTermination()
-    return folder
+def test_files_after_a_finished_run_are_the_only_ones_read(spark, work):
+    src, out = os.path.join(work, "logins"), os.path.join(work, "jobs")
+
+    def run(new_rows):
+        spark.createDataFrame(new_rows, LOGIN_EVENTS_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        stream = file_stream(spark, src, LOGIN_EVENTS_SCHEMA)
+        queries = jobs.start_jobs({"login_fail_pattern": stream}, out)
+        for query in queries:
+            query.awaitTermination()
+        jobs.close_jobs(spark, out, ["login_fail_pattern"])
+        found = jobs.live_results(spark, out, ["login_fail_pattern"])
+        return sorted(r.result_id for r in found.collect()), sum(p["numInputRows"] for p in queries[0].recentProgress)
+
+    # Both pairs are found although no later row has closed their second yet.
+    assert run(OPEN_LOGINS) == ([1, 3], 4)
+    # A failure within the limit of the last one extends the open stretch; what was reported stays reported once.
+    assert run([(5, 3, None, "fail", 201)]) == ([1, 3, 4], 1)
+    # A time that no timestamp can hold is left out, and does not push event time past later rows.
+    assert run([(6, 3, None, "fail", 9 * 10**18), (7, 3, None, "ok", 300), (8, 3, None, "fail", 301)]) == ([1, 3, 4], 3)
+    assert run([(9, 1, None, "fail", 302)]) == ([1, 3, 4, 8], 1)
+
+
+def test_all_jobs_take_their_options_and_refuse_others(spark, small, work):
+    streams = jobs.table_streams(spark, small, ["hot_items", "order_timeout"])
+    options = {"hot_items": {"size": "1 day", "slide": "6 hours", "n": 1}, "order_timeout": {"within": 86400}}
+    for query in jobs.start_jobs(streams, work, options):
+        query.awaitTermination()
+    jobs.close_jobs(spark, work, streams, options)
+    found = jobs.live_results(spark, work, streams)
+    lines = read_lines(spark, small, "behavior_csv")
+    expected = hot_items_from_lines(lines, "1 day", "6 hours", 1)
+    assert rows(found.where("job = 'hot_items'"), ["result_id", "subject"]) == rows(
+        expected.selectExpr("window_end_ms", "cast(item_id as string)"))
+    outcomes = order_outcomes(read_order_events(spark, small), 86400)
+    assert rows(found.where("job = 'order_timeout'"), ["result_id", "detail"]) == rows(
+        outcomes, ["create_event_id", "result_msg"])
+    with pytest.raises(ValueError, match="no option allowed_disorder"):
+        jobs.start_jobs(streams, work, {"hot_items": {"allowed_disorder": "1 minute"}})
+
+
+def _hot_items_stream(spark, src, folder):
+    """Rank the lines of ``src``, one file a trigger and with a restart, to the end of the input."""
+    out, checkpoint = os.path.join(folder, "out"), os.path.join(folder, "checkpoint")
+    for _ in range(2):
+        rankings.start_hot_items_stream(file_stream(spark, src, LINES_SCHEMA, 1), out, checkpoint).awaitTermination()
+        rankings.close_ranking(spark, out, checkpoint, "item_id", 3, item_leaderboard)
+    return rankings.read_ranking(spark, out, rankings.RANKED_ITEMS)
 
 
 def test_hot_items_stream_in_time_order_equals_batch(spark, small, work):
     lines = read_lines(spark, small, "behavior_csv")
     epoch = F.get(F.split("line", ","), 4)
     ordered = lines.withColumn("__t", F.coalesce(F.trim(epoch).try_cast("bigint"), F.lit(0)))
-    folder = _ranking_stream(spark, ordered.drop("__t").join(ordered.select("seq", "__t"), "seq"), work,
-                             rankings.start_hot_items_stream, rankings.CLICKSTREAM_END_LINE, ["__t", "seq"])
-    got = read_batches(spark, os.path.join(folder, "out", "ranked"), rankings.RANKED_ITEMS)
+    src = write_pieces(ordered, os.path.join(work, "src"), 4, ["__t", "seq"])
+    got = _hot_items_stream(spark, src, work)
     assert rows(got) == rows(hot_items_job(spark, small), got.columns)
-    reports = read_batches(spark, os.path.join(folder, "out", "reports"), "window_end_ms long, report string")
-    assert reports.count() == got.select("window_end_ms").distinct().count()
+    texts = [read_batches(spark, os.path.join(work, "out", t), "window_end_ms long, report string")
+             for t in ("reports", "closing_reports")]
+    assert rows(texts[0].union(texts[1]).select("window_end_ms")) == rows(got.select("window_end_ms").distinct())
 
 
 def test_hot_urls_stream_whole_table_equals_batch(spark, small):
@@ -143,7 +184,7 @@ def test_hot_urls_stream_whole_table_equals_batch(spark, small):
     from eventscope.streaming.sources import stream_dir
     from eventscope.sources.tables import table_path
 
-    work = stream_dir(spark, "hot_urls", table_path(small, "access_log"), closes=True)
+    work = stream_dir(spark, "hot_urls", table_path(small, "access_log"))
     bad = spark.read.parquet(os.path.join(work, "out", "quarantine"))
     assert rows(bad) == rows(access_log_bad_lines(spark, small), bad.columns)
 
@@ -156,15 +197,7 @@ def test_late_view_misses_closed_windows(spark, work):
     for i, chunk in enumerate(chunks):
         spark.createDataFrame([(i * 10 + j, t) for j, t in enumerate(chunk)], LINES_SCHEMA).coalesce(1).write.mode(
             "append").parquet(os.path.join(src, f"piece={i}"))
-    marker = os.path.join(work, "end")
-
-    def start():
-        stream = with_end_marker(spark, file_stream(spark, src, LINES_SCHEMA, 1), marker)
-        return rankings.start_hot_items_stream(stream, os.path.join(work, "out"), os.path.join(work, "checkpoint"))
-
-    rankings.run_to_end(spark, start, marker, rankings.CLICKSTREAM_END_LINE, LINES_SCHEMA)
-    got = {r.window_end_ms // 1000: r.view_count for r in
-           read_batches(spark, os.path.join(work, "out", "ranked"), rankings.RANKED_ITEMS).collect()}
+    got = {r.window_end_ms // 1000: r.view_count for r in _hot_items_stream(spark, src, work).collect()}
     watermark_s, late_t, first_t = 1000003600, 1000001800, 1000000000
     for end, count in got.items():
         first_in = end - 3600 <= first_t < end
