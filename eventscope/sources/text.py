@@ -2,19 +2,15 @@
 
 Lines keep their text exactly (Spark's text reader splits at LF, CR LF and CR). In batch ``seq`` comes
 from ``monotonically_increasing_id``, which is unique and rises with the position of a line within the
-files as they are listed, so it serves as the arrival order of a file set read in order.
+files as they are listed, so it serves as the arrival order of a file set read in order. To follow a
+folder in which files keep appearing, see ``eventscope.streaming.landing``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventscope import ship_code_by_value
 from eventscope.sources.tables import spread
 
 
@@ -22,30 +18,3 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """A folder or file of text to ``seq, line`` for the line parsers."""
     lines = spark.read.text(path)
     return spread(lines.select(F.monotonically_increasing_id().alias("seq"), F.col("value").alias("line")))
-
-
-def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add ``place``, the number of a line within its piece of a file; pieces follow one another."""
-    last, count = None, 0
-    for batch in batches:
-        if not len(batch):
-            continue
-        piece, at = batch["piece"].to_numpy(), np.arange(len(batch))
-        fresh = np.concatenate([[piece[0] != last], piece[1:] != piece[:-1]])
-        place = at - np.maximum.accumulate(np.where(fresh, at, -count))
-        last, count = piece[-1], int(place[-1]) + 1
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(place)], [*batch.schema.names, "place"])
-
-
-def stream_text_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New text files of folder ``path`` as a stream of ``seq, line``; files are taken in the order they
-    appear. ``seq`` is a hash of the file and the line's place there: it tells lines apart across
-    triggers and restarts, but does not rise with arrival."""
-    ship_code_by_value()
-    reader = spark.readStream.format("text")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    piece = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
-    lines = reader.load(path).select(piece.alias("piece"), F.col("value").alias("line"))
-    numbered = lines.mapInArrow(_number_lines, "piece long, line string, place long")
-    return numbered.select(F.xxhash64("piece", "place").alias("seq"), "line")

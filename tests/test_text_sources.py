@@ -5,7 +5,8 @@ import uuid
 
 from eventscope.plans.clickstream_lines import hot_items_from_lines
 from eventscope.sources.sinks import work_root
-from eventscope.sources.text import read_text_lines, stream_text_lines
+from eventscope.sources.text import read_text_lines
+from eventscope.streaming.landing import read_landed, start_landing
 
 
 def test_text_files_to_ranked_items(spark):
@@ -20,17 +21,25 @@ def test_text_files_to_ranked_items(spark):
     assert [(r.item_id, r.view_count) for r in top] == [(10, 3), (20, 1)]
 
 
-def test_text_stream_finds_every_line_once(spark):
+def test_landing_keeps_every_line_in_order_over_pieces_triggers_and_restarts(spark):
     root = os.path.join(work_root(spark), "eventscope-tests", uuid.uuid4().hex)
-    folder, out = os.path.join(root, "in"), os.path.join(root, "out")
-    expected = []
-    for part in ("first", "second"):
-        # Made-up lines, some of them equal.
-        lines = [f"{part} {i // 2}" for i in range(25_000)] + ["in both files"]
-        spark.createDataFrame([("\n".join(lines),)], "value string").coalesce(1).write.mode("append").text(folder)
-        expected += lines
-        query = stream_text_lines(spark, folder).writeStream.option("checkpointLocation", os.path.join(root, "state"))
-        query.trigger(availableNow=True).format("parquet").start(out).awaitTermination()
-        found = spark.read.parquet(out).collect()
-        assert sorted(r.line for r in found) == sorted(expected)
-        assert len({r.seq for r in found}) == len(expected)
+    folder, table, state = (os.path.join(root, d) for d in ("in", "lines", "state"))
+    before, expected = spark.conf.get("spark.sql.files.maxPartitionBytes"), []
+    # Small pieces, so that several tasks read one file.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for arrival in ("day-1", "day-2"):
+            for name in ("b", "a", "c"):
+                # Made-up lines: repeated and empty ones, with carriage returns, tabs and spaces at their ends.
+                lines = [f"{arrival} {name} {i // 2}" + ("\r", "\t ", "")[i % 3] for i in range(7_000)] + ["", "\r", ""]
+                spark.createDataFrame([("\n".join(lines),)], "value string").coalesce(1).write.text(
+                    os.path.join(folder, arrival, name))
+            expected += [f"{arrival} {name} {i // 2}" + ("\r", "\t ", "")[i % 3] if i < 7_000 else ("", "\r", "")[i - 7_000]
+                         for name in ("a", "b", "c") for i in range(7_003)]
+            for _ in range(2):
+                start_landing(spark, folder, table, state).awaitTermination()
+            found = read_landed(spark, table).orderBy("seq").collect()
+            assert [r.line for r in found] == expected
+            assert len({r.seq for r in found}) == len(expected)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
