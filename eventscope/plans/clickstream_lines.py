@@ -38,7 +38,7 @@ def clickstream_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # The clickstream parse in DuckDB: the five fields, trimmed, with strict integer checks.
-_CSV_FIELDS = r"""
+CSV_FIELDS_QUERY = r"""
 WITH p AS (
   SELECT seq, line, string_split(line, ',') AS parts FROM behavior_csv),
 f AS (
@@ -62,11 +62,11 @@ r AS (
   FROM t)
 """
 
-INGEST_CLICKSTREAM_CSV_SQL = _CSV_FIELDS + """
+INGEST_CLICKSTREAM_CSV_SQL = CSV_FIELDS_QUERY + """
 SELECT seq, user_id, item_id, category_id, b AS behavior, to_timestamp(epoch_s) AS ts FROM r WHERE reason IS NULL
 """
 
-CLICKSTREAM_BAD_LINES_SQL = _CSV_FIELDS + "SELECT seq, line, reason FROM r WHERE reason IS NOT NULL"
+CLICKSTREAM_BAD_LINES_SQL = CSV_FIELDS_QUERY + "SELECT seq, line, reason FROM r WHERE reason IS NOT NULL"
 
 
 # ---------------------------------------------------------------------------------------------
@@ -110,7 +110,7 @@ def hot_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths["ranked"])
 
 
-HOT_ITEMS_JOB_SQL = _CSV_FIELDS + """
+HOT_ITEMS_JOB_SQL = CSV_FIELDS_QUERY + """
 , v AS (SELECT item_id, epoch_s FROM r WHERE reason IS NULL AND b = 'pv'),
 c AS (SELECT (epoch_s // 300 + i) * 300000 AS window_end_ms, item_id, count(*) AS view_count
       FROM v, range(1, 13) t(i) GROUP BY ALL)
@@ -142,7 +142,7 @@ def late_clickstream_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-LATE_CLICKSTREAM_LINES_SQL = _CSV_FIELDS + """
+LATE_CLICKSTREAM_LINES_SQL = CSV_FIELDS_QUERY + """
 , g AS (SELECT seq, epoch_s, max(epoch_s) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
         FROM r WHERE reason IS NULL)
 SELECT seq, to_timestamp(epoch_s) AS ts, to_timestamp(m) AS max_seen_ts, m - epoch_s AS lateness_s
@@ -167,7 +167,7 @@ def hot_items_with_late_drop(
     )
 
 
-HOT_ITEMS_WITH_LATE_DROP_SQL = _CSV_FIELDS + """
+HOT_ITEMS_WITH_LATE_DROP_SQL = CSV_FIELDS_QUERY + """
 , g AS (SELECT seq, item_id, b, epoch_s,
                max(epoch_s) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
         FROM r WHERE reason IS NULL),

@@ -21,6 +21,9 @@ USER_ACTIONS_SCHEMA = T.StructType(
 # Raw text tables: one line per row with its arrival position.
 LINES_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("line", T.StringType())])
 
+# How far the arrival position of raw lines rises in a day.
+SEQ_PER_DAY = 128_000_000 * 86_400
+
 LOGIN_EVENTS_SCHEMA = T.StructType(
     [
         T.StructField("event_id", T.LongType()),

@@ -1,24 +1,35 @@
-"""Late-data report for a running windowed stream: which rows arrive behind the watermark, and
-which of their windows had already closed and so miss them.
+"""What a windowed stream misses: rows that arrive after some of their windows have closed.
 
-The stream runs through ``foreachBatch``. The watermark in effect at the start of a micro-batch is
-the newest event time of all earlier batches minus the allowed delay; each batch records its newest
-event time in a progress table (committed by batch id), and the next batch derives its watermark
-from those records, so a replayed batch reports exactly what it reported before.
+Spark drops such rows without a word. Here a stored table is replayed through the stream in steps of
+arrival, and each step's rows are held against the watermark that Spark judged them by.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
+from eventscope.plans.clickstream_lines import CSV_FIELDS_QUERY
+from eventscope.plans.common import PAGE_VIEW
+from eventscope.sources import access_log as al
+from eventscope.sources import clickstream as cs
+from eventscope.sources.sinks import new_run_dir
+from eventscope.sources.tables import SEQ_PER_DAY, read_lines
+from eventscope.streaming.rankings import (
+    RANKED_ITEMS,
+    close_ranking,
+    item_counts,
+    read_ranking,
+    start_counts,
+    start_hot_items_stream,
+    url_counts,
+)
+from eventscope.streaming.replay import replay
 from eventscope.streaming.sinks import read_batches, write_batch_once
 
-PROGRESS_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("max_es", T.LongType())])
 REPORT_SCHEMA = T.StructType([
     T.StructField("stream", T.StringType()),
     T.StructField("batch_id", T.LongType()),
@@ -28,53 +39,86 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("missed_window_ends_ms", T.ArrayType(T.LongType())),
     T.StructField("dropped_from_all", T.BooleanType()),
 ])
+MISSED_SCHEMA = "window_end_ms long, item_id long, missed_views long"
 
 
-def late_rows(good: DataFrame, watermark_ms: int | None, size_s: int, slide_s: int, stream: str,
-              batch_id: int) -> DataFrame:
-    """Rows of one micro-batch that miss at least one closed window (end at or before the watermark)."""
-    if watermark_ms is None:
-        return good.sparkSession.createDataFrame([], REPORT_SCHEMA)
-    es = F.unix_seconds("ts")
-    n_windows = -(-size_s // slide_s)
-    ends = F.transform(F.sequence(F.lit(1), F.lit(n_windows)), lambda i: (F.floor(es / slide_s) + i) * slide_s)
-    ends = F.filter(ends, lambda e: e - size_s <= es)
-    missed = F.transform(F.filter(ends, lambda e: e * 1000 <= F.lit(watermark_ms)), lambda e: e * 1000)
-    rows = good.select("seq", "ts", ends.alias("ends"), missed.alias("missed"))
-    return rows.where(F.size("missed") > 0).select(
-        F.lit(stream).alias("stream"), F.lit(batch_id).cast("bigint").alias("batch_id"), "seq", "ts",
-        F.timestamp_millis(F.lit(watermark_ms)).alias("watermark"),
-        F.col("missed").cast("array<bigint>").alias("missed_window_ends_ms"),
-        (F.size("missed") == F.size("ends")).alias("dropped_from_all"),
-    )
-
-
-def start_late_report(
-    lines: DataFrame, parse_good, out_dir: str, checkpoint_dir: str, stream: str, delay_ms: int,
-    size_s: int, slide_s: int, available_now: bool = True,
-) -> StreamingQuery:
-    """Report late rows of a stream of raw lines, parsed by ``parse_good`` into rows with seq and ts."""
-    progress_dir, report_dir = os.path.join(out_dir, "progress"), os.path.join(out_dir, "late")
-
-    def report(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = read_batches(spark, progress_dir, PROGRESS_SCHEMA).where(F.col("batch_id") < batch_id)
-        newest = earlier.agg(F.max("max_es")).first()[0]
-        watermark_ms = None if newest is None else int(newest) * 1000 - delay_ms
-        good = parse_good(batch).select("seq", "ts").persist()
-        try:
-            write_batch_once(late_rows(good, watermark_ms, size_s, slide_s, stream, batch_id), report_dir, batch_id)
-            mine = good.agg(F.max(F.unix_seconds("ts")).alias("max_es")).select(
-                F.lit(batch_id).cast("bigint").alias("batch_id"), "max_es"
-            )
-            write_batch_once(mine, progress_dir, batch_id)
-        finally:
-            good.unpersist()
-
-    writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(report)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def read_late_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, os.path.join(out_dir, "late"), REPORT_SCHEMA).select(*REPORT_SCHEMA.names)
+def window_ends_ms(ts: str, size_s: int, slide_s: int) -> Column:
+    """The ends of all windows that hold a time, as an array."""
+    second = F.unix_seconds(ts)
+    ends = F.transform(F.sequence(F.lit(1), F.lit(-(-size_s // slide_s))), lambda i: (F.floor(second / slide_s) + i) * slide_s)
+    return F.transform(F.filter(ends, lambda e: e - size_s <= second), lambda e: e * 1000)
+
+
+def late_rows(good: DataFrame, watermark_ms: int, size_s: int, slide_s: int) -> DataFrame:
+    """Rows with ``ts`` that miss a window, as it ends at or before the watermark: the row, ``missed`` and
+    ``dropped_from_all``."""
+    ends = window_ends_ms("ts", size_s, slide_s)
+    missed = F.filter(ends, lambda e: e <= watermark_ms)
+    return good.select("*", ends.alias("ends"), missed.alias("missed")).where(F.size("missed") > 0).select(
+        "*", (F.size("missed") == F.size("ends")).alias("dropped_from_all")).drop("ends")
+
+
+def _good_clickstream(lines: DataFrame) -> DataFrame:
+    return cs.clickstream_good(cs.parse_clickstream_lines(lines))
+
+
+def _good_requests(lines: DataFrame) -> DataFrame:
+    return al.access_log_good(al.parse_access_log_lines(lines))
+
+
+def stream_late_data_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the raw lines, two days at a time, through the window counts of the hot-items and hot-URLs streams; return
+    every row that came too late for a window, with its trigger, its watermark and the windows missed."""
+    reports = []
+    for table, parse, counts, size_s, slide_s in (
+        ("access_log", _good_requests, url_counts, 60, 5),
+        ("behavior_csv", _good_clickstream, item_counts, 3600, 300),
+    ):
+        work = new_run_dir(spark, f"late_{table}")
+
+        def report(lines: DataFrame, step: int, watermark: int) -> None:
+            late = late_rows(parse(lines), watermark, size_s, slide_s).select(
+                F.lit(table).alias("stream"), F.lit(step).cast("long").alias("batch_id"), "seq", "ts",
+                F.timestamp_millis(F.lit(watermark)).alias("watermark"), F.col("missed").alias("missed_window_ends_ms"),
+                "dropped_from_all")
+            write_batch_once(late, os.path.join(work, "late"), step)
+
+        replay(read_lines(spark, tables_dir, table), 2 * SEQ_PER_DAY, os.path.join(work, "pace"),
+               lambda lines: start_counts(counts(lines).writeStream.format("noop"), spark, os.path.join(work, "checkpoint")),
+               report)
+        reports.append(read_batches(spark, os.path.join(work, "late"), REPORT_SCHEMA))
+    return reports[0].unionByName(reports[1])
+
+
+def stream_replay_hot_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the clickstream lines through the hot-items stream, six hours of arrival a trigger; return each
+    window's ranking with the views of its items that came after the window had closed."""
+    work = new_run_dir(spark, "replay_hot_items")
+    out, checkpoint, missed = (os.path.join(work, d) for d in ("out", "checkpoint", "missed"))
+
+    def count_missed(lines: DataFrame, step: int, watermark: int) -> None:
+        late = late_rows(_good_clickstream(lines).where(F.col("behavior") == PAGE_VIEW), watermark, 3600, 300)
+        write_batch_once(late.select(F.explode("missed").alias("window_end_ms"), "item_id").groupBy(
+            "window_end_ms", "item_id").agg(F.count(F.lit(1)).alias("missed_views")), missed, step)
+
+    replay(read_lines(spark, tables_dir, "behavior_csv"), SEQ_PER_DAY // 4, os.path.join(work, "pace"),
+           lambda lines: start_hot_items_stream(lines, out, checkpoint, leaderboard=None), count_missed)
+    close_ranking(spark, out, checkpoint, "item_id", 3, leaderboard=None)
+    sums = read_batches(spark, missed, MISSED_SCHEMA).groupBy("window_end_ms", "item_id").agg(
+        F.sum("missed_views").alias("missed_views"))
+    return read_ranking(spark, out, RANKED_ITEMS).join(sums, ["window_end_ms", "item_id"], "left").select(
+        "window_end_ms", "rank", "item_id", "view_count", F.coalesce("missed_views", F.lit(0)).alias("missed_views"))
+
+
+STREAM_REPLAY_HOT_ITEMS_SQL = CSV_FIELDS_QUERY + """
+, g AS (SELECT item_id, b, epoch_s, seq // 2764800000000 AS step FROM r WHERE reason IS NULL),
+m AS (SELECT step, max(max(epoch_s)) OVER (ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+      FROM g GROUP BY step),
+c AS (SELECT (epoch_s // 300 + i) * 300 AS e, item_id,
+             count(*) FILTER (newest IS NULL OR (epoch_s // 300 + i) * 300 >= newest) AS view_count,
+             count(*) FILTER ((epoch_s // 300 + i) * 300 < newest) AS missed_views
+      FROM g JOIN m USING (step), range(1, 13) t(i) WHERE b = 'pv' GROUP BY ALL)
+SELECT e * 1000 AS window_end_ms, CAST(rank AS INTEGER) AS rank, item_id, view_count, missed_views FROM (
+  SELECT *, row_number() OVER (PARTITION BY e ORDER BY view_count DESC, item_id) AS rank FROM c WHERE view_count > 0)
+WHERE rank <= 3
+"""

@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventscope.functions.time import window_end_ms
 from eventscope.operators.reports import item_leaderboard, url_leaderboard
@@ -60,34 +60,49 @@ def _ranking_sink(out_dir: str, key: str, n: int, leaderboard):
 
     def rank_batch(batch: DataFrame, batch_id: int) -> None:
         path = write_batch_once(_ranked(batch, key, n), ranked_dir, batch_id)
-        write_batch_once(leaderboard(batch.sparkSession.read.parquet(path)), reports_dir, batch_id)
+        if leaderboard:
+            write_batch_once(leaderboard(batch.sparkSession.read.parquet(path)), reports_dir, batch_id)
 
     return rank_batch
 
 
-def _start_ranking(counts: DataFrame, sink, checkpoint_dir: str, label: str | None, available_now: bool) -> StreamingQuery:
+def start_counts(writer: DataStreamWriter, spark: SparkSession, checkpoint_dir: str, label: str | None = None,
+                 available_now: bool = True) -> StreamingQuery:
     """Start a query with one stateful operator so that late rows are judged by the present watermark.
     When Spark allows for several such operators, it judges them by the previous trigger's, and windows
     that have closed still take rows."""
-    spark, name = counts.sparkSession, "spark.sql.streaming.statefulOperator.allowMultiple"
+    name = "spark.sql.streaming.statefulOperator.allowMultiple"
     before = spark.conf.get(name, None)
     spark.conf.set(name, "false")
     try:
-        return start_stream(counts.writeStream.outputMode("append").foreachBatch(sink), checkpoint_dir, label, available_now)
+        return start_stream(writer.outputMode("append"), checkpoint_dir, label, available_now)
     finally:
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
+def item_counts(lines: DataFrame, size: str = "60 minutes", slide: str = "5 minutes") -> DataFrame:
+    """Views per closed window and item of a stream of clickstream lines. The watermark trails the newest
+    event time by 1 ms, so a window closes as soon as a later line arrives."""
+    good = cs.clickstream_good(cs.parse_clickstream_lines(lines))
+    keyed = good.withColumn("item_id", F.when(F.col("behavior") == PAGE_VIEW, F.col("item_id")))
+    return windowed_key_counts(keyed, "item_id", size, slide, "1 millisecond")
+
+
+def url_counts(lines: DataFrame, size: str = "1 minute", slide: str = "5 seconds",
+               allowed_disorder: str = "60 seconds") -> DataFrame:
+    """Requests per closed window and URL of a stream of log lines."""
+    good = al.access_log_good(al.parse_access_log_lines(lines))
+    return windowed_key_counts(good, "url", size, slide, allowed_disorder)
+
+
 def start_hot_items_stream(
     lines: DataFrame, out_dir: str, checkpoint_dir: str, size: str = "60 minutes", slide: str = "5 minutes",
-    n: int = 3, available_now: bool = True, label: str | None = None,
+    n: int = 3, available_now: bool = True, label: str | None = None, leaderboard=item_leaderboard,
 ) -> StreamingQuery:
-    """Rank the top ``n`` items per sliding window as clickstream lines arrive; the watermark trails
-    the newest event time by 1 ms, so a window's ranking is emitted as soon as a later line arrives."""
-    good = cs.clickstream_good(cs.parse_clickstream_lines(lines))
-    keyed = good.withColumn("item_id", F.when(F.col("behavior") == PAGE_VIEW, F.col("item_id")))
-    counts = windowed_key_counts(keyed, "item_id", size, slide, "1 millisecond")
-    return _start_ranking(counts, _ranking_sink(out_dir, "item_id", n, item_leaderboard), checkpoint_dir, label, available_now)
+    """Rank the top ``n`` items per sliding window as clickstream lines arrive, and write a text for each
+    window unless ``leaderboard`` is None."""
+    writer = item_counts(lines, size, slide).writeStream.foreachBatch(_ranking_sink(out_dir, "item_id", n, leaderboard))
+    return start_counts(writer, lines.sparkSession, checkpoint_dir, label, available_now)
 
 
 def start_hot_urls_stream(
@@ -95,9 +110,9 @@ def start_hot_urls_stream(
     n: int = 5, allowed_disorder: str = "60 seconds", available_now: bool = True, label: str | None = None,
 ) -> StreamingQuery:
     """Rank the top ``n`` URLs per sliding window as log lines arrive, with ``allowed_disorder``."""
-    good = al.access_log_good(al.parse_access_log_lines(lines))
-    counts = windowed_key_counts(good, "url", size, slide, allowed_disorder)
-    return _start_ranking(counts, _ranking_sink(out_dir, "url", n, url_leaderboard), checkpoint_dir, label, available_now)
+    counts = url_counts(lines, size, slide, allowed_disorder)
+    writer = counts.writeStream.foreachBatch(_ranking_sink(out_dir, "url", n, url_leaderboard))
+    return start_counts(writer, lines.sparkSession, checkpoint_dir, label, available_now)
 
 
 def start_quarantine_stream(lines: DataFrame, parse, bad, path: str, checkpoint_dir: str, label: str | None = None,
@@ -112,7 +127,7 @@ def close_ranking(spark: SparkSession, out_dir: str, checkpoint_dir: str, key: s
     closing = os.path.join(out_dir, "closing")
     close_input(spark, checkpoint_dir, closing, lambda state: _ranked(
         state.select("key.*", "value.*").toDF("window", key, "view_count"), key, n))
-    for trigger, path in committed_batches(spark, closing).items():
+    for trigger, path in committed_batches(spark, closing).items() if leaderboard else ():
         write_batch_once(leaderboard(spark.read.parquet(path)), os.path.join(out_dir, "closing_reports"), trigger)
 
 
