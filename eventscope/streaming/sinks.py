@@ -12,6 +12,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from eventscope.sources.sinks import child_names, matching_paths, path_exists
 
@@ -55,4 +56,5 @@ def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     paths = list(committed_batches(spark, table_dir).values())
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    names = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
+    return spark.read.schema(schema).option("basePath", table_dir).parquet(*paths).select(*names)

@@ -1,8 +1,8 @@
 """The batch queries and the DuckDB statements that state what they return."""
 
-from eventscope.plans import clickstream, clickstream_lines, logins, orders, quality, weblog
+from eventscope.plans import clickstream, clickstream_lines, customers, daily_load, logins, orders, quality, weblog
 
-MODULES = [clickstream, clickstream_lines, weblog, logins, orders, quality]
+MODULES = [clickstream, clickstream_lines, customers, daily_load, weblog, logins, orders, quality]
 
 
 def oracle_pairs():
