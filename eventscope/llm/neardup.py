@@ -59,31 +59,41 @@ def set_code(shingles: np.ndarray) -> int:
     return int(windows(both, 3).view(np.int64)[0])
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in blocks(batch):
-            rows = [(len(s), set_code(s), signature(s).tobytes()) if len(s) else (0, None, None) for s in shingle_sets(read_words(part["text"], lower=True))]
-            n, code, places = zip(*rows)
-            yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], pa.array(n, pa.int64()), pa.array(code, pa.int64()), pa.array(places, pa.binary())],
-                ["doc_id", "n_shingles", "code", "signature"],
-            )
-
-
-def _buckets(signatures: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def band_hashes(signatures: list[np.ndarray]) -> np.ndarray:
     """A hash of each band of each signature; equal bands of different positions differ."""
-    places = np.frombuffer(b"".join(signatures.to_pylist()), np.uint32).reshape(-1, BANDS, ROWS).astype(np.uint64)
+    places = np.array(signatures, np.uint32).reshape(-1, BANDS, ROWS).astype(np.uint64)
     bucket = np.tile(np.arange(BANDS, dtype=np.uint64), (len(places), 1))
     for row in range(ROWS):
         bucket = mix(bucket * np.uint64(0x9E3779B97F4A7C15) + places[:, :, row])
     return bucket.view(np.int64)
 
 
+def _packed_bands(sets: list[np.ndarray]) -> pa.Array:
+    """The band hashes of each set, half the size of its signature; null for an empty set."""
+    hashes = iter(band_hashes([signature(s) for s in sets if len(s)]))
+    return pa.array([next(hashes).tobytes() if len(s) else None for s in sets], pa.binary())
+
+
+def _bands(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), np.int64).reshape(-1, BANDS)
+
+
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in blocks(batch):
+            sets = list(shingle_sets(read_words(part["text"], lower=True)))
+            code = [set_code(s) if len(s) else None for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(code, pa.int64()), _packed_bands(sets)],
+                ["doc_id", "n_shingles", "code", "bands"],
+            )
+
+
 def _band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if len(batch):
             node = np.repeat(batch["code"].to_numpy(), BANDS)
-            yield pa.RecordBatch.from_arrays([pa.array(_buckets(batch["signature"]).ravel()), pa.array(node)], ["bucket", "node"])
+            yield pa.RecordBatch.from_arrays([pa.array(_bands(batch["bands"]).ravel()), pa.array(node)], ["bucket", "node"])
 
 
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -96,10 +106,10 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 sets = [s for s in shingle_sets(read_words(part["text"], lower=True)) if len(s)]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([set_code(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),
-                    pa.array([signature(s).tobytes() for s in sets], pa.binary()),
-                ], ["code", "members", "signature"])
+                    _packed_bands(sets),
+                ], ["code", "members", "bands"])
 
-    found = docs.select(F.xxhash64("doc_id").alias("key"), "text").mapInArrow(collect, "code long, members binary, signature binary")
+    found = docs.select(F.xxhash64("doc_id").alias("key"), "text").mapInArrow(collect, "code long, members binary, bands binary")
     return found.join(wanted.select("code"), "code", "left_semi").dropDuplicates(["code"])
 
 
@@ -164,7 +174,7 @@ def _links_across(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             if len(run) < 2:
                 continue
             node, root, tile = (run[c].to_numpy() for c in ("node", "root", "tile"))
-            buckets = _buckets(run["signature"])
+            buckets = _bands(run["bands"])
             band = int(np.flatnonzero(buckets[0] == run["bucket"][0].as_py())[0])
             members = [np.frombuffer(s.as_buffer(), np.uint64) for s in run["members"]]
             across = run["i"][0].as_py() != run["j"][0].as_py()
@@ -197,10 +207,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     gives no rows. Returns doc_id, n_shingles, class_id (equal sets have equal ones) and component_id.
     """
     signed = keep(docs.select("doc_id", "text").mapInArrow(
-        _sign, "doc_id long, n_shingles long, code long, signature binary"))
+        _sign, "doc_id long, n_shingles long, code long, bands binary"))
     classes = keep(signed.where("code is not null").groupBy("code").agg(
-        F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature")))
-    bands = classes.select("code", "signature").mapInArrow(_band, "bucket long, node long")
+        F.min("doc_id").alias("doc_id"), F.min("bands").alias("bands")))
+    bands = classes.select("code", "bands").mapInArrow(_band, "bucket long, node long")
     shared = bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = keep(bands.join(shared, "bucket").select("bucket", "node"))
     sets = keep(_sets(docs, classes.select("code", "doc_id").join(
@@ -216,7 +226,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     named = classes.join(roots.withColumnRenamed("node", "code"), "code", "left").select("code", "doc_id", group.alias("group"))
     names = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     of_class = named.join(names, "group").select("code", "component_id")
-    return signed.drop("signature").join(of_class, "code", "left").select(
+    return signed.drop("bands").join(of_class, "code", "left").select(
         "doc_id", "n_shingles", F.col("code").alias("class_id"),
         F.when(F.col("code").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
     )
