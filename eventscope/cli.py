@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> dict:
         p.add_argument("--slide", default=slide)
         p.add_argument("--n", type=int, default=n)
         p.add_argument("--strict", action="store_true", help="stop on the first bad line")
-    urls.add_argument("--allowed-disorder", type=int, default=60, help="seconds")
+    urls.add_argument("--allowed-disorder", type=int, default=60, help="seconds; only streams need it, a finite input is complete")
 
     fail = jobs.add_parser("login-fail", help="consecutive login failures in arrival order")
     pattern = jobs.add_parser("login-pattern", help="adjacent login failures within a limit")

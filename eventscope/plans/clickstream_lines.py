@@ -14,19 +14,27 @@ from eventscope.operators.topn import top_n_by_count
 from eventscope.functions.time import window_end_ms
 from eventscope.plans.common import PAGE_VIEW, ranked_windows
 from eventscope.sources import clickstream as cs
-from eventscope.sources.sinks import new_run_dir, write_table
+from eventscope.sources.sinks import TYPED, new_run_dir, read_parsed_lines, write_parsed_lines, write_table
 from eventscope.sources.tables import read_lines
 
 # ---------------------------------------------------------------------------------------------
 # Ingest
 
 
+ACTIONS = "seq long, user_id long, item_id long, category_id int, behavior string, ts timestamp"
+
+
+def run_ingest_clickstream(lines: DataFrame, path: str) -> None:
+    """Parse every line once and write the typed actions and the bad lines together to ``path``."""
+    write_parsed_lines(cs.parse_clickstream_lines(lines), ["user_id", "item_id", "category_id", "behavior", "ts"], path)
+
+
 def ingest_clickstream_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the clickstream lines into a fresh folder (typed table and quarantine); return the typed
-    user actions of every well-formed line, with its arrival position."""
-    paths = run_ingest_clickstream(spark, read_lines(spark, tables_dir, "behavior_csv"),
-                                   new_run_dir(spark, "ingest_clickstream_csv"))
-    return spark.read.parquet(paths["typed"])
+    """Ingest the clickstream lines into a fresh table with a quarantine; return the typed user actions
+    of every well-formed line, with its arrival position."""
+    path = os.path.join(new_run_dir(spark, "ingest_clickstream_csv"), "lines")
+    run_ingest_clickstream(read_lines(spark, tables_dir, "behavior_csv"), path)
+    return read_parsed_lines(spark, path, TYPED, ACTIONS)
 
 
 def clickstream_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,14 +81,9 @@ CLICKSTREAM_BAD_LINES_SQL = CSV_FIELDS_QUERY + "SELECT seq, line, reason FROM r
 # Whole hot-items job
 
 
-def hot_items_from_lines(
-    lines: DataFrame, size: str = "60 minutes", slide: str = "5 minutes", n: int = 3, strict: bool = False
-) -> DataFrame:
-    """Raw clickstream lines to the top ``n`` items by page views per sliding window."""
-    parsed = cs.parse_clickstream_lines(lines)
-    if strict:
-        parsed = cs.require_all_good(parsed)
-    views = cs.clickstream_good(parsed).where(F.col("behavior") == PAGE_VIEW)
+def hot_items_from_lines(lines: DataFrame, size: str = "60 minutes", slide: str = "5 minutes", n: int = 3) -> DataFrame:
+    """Raw clickstream lines to the top ``n`` items by page views per sliding window, without writing tables."""
+    views = cs.clickstream_good(cs.parse_clickstream_lines(lines)).where(F.col("behavior") == PAGE_VIEW)
     return ranked_windows(views, "item_id", "view_count", size, slide, n)
 
 
@@ -93,13 +96,16 @@ def run_hot_items_job(
     n: int = 3,
     strict: bool = False,
 ) -> dict[str, str]:
-    """The whole hot-items job: parse, quarantine bad lines (or stop on the first one when
-    ``strict``), rank, and write ``ranked``, ``reports`` and ``quarantine`` tables under ``out_dir``."""
-    paths = {k: os.path.join(out_dir, k) for k in ("ranked", "reports", "quarantine")}
-    if not strict:
-        write_table(cs.clickstream_bad(cs.parse_clickstream_lines(lines)), paths["quarantine"])
-    ranked = hot_items_from_lines(lines, size, slide, n, strict)
-    write_table(ranked, paths["ranked"])
+    """The whole hot-items job: parse, quarantine bad lines (or stop on the first one when ``strict``),
+    rank the top ``n`` items by page views per sliding window, and write tables under ``out_dir``:
+    ``ranked``, ``reports`` and ``lines``, which holds the page views and the quarantine of one pass."""
+    paths = {k: os.path.join(out_dir, k) for k in ("ranked", "reports", "lines")}
+    parsed = cs.parse_clickstream_lines(lines)
+    if strict:
+        parsed = cs.require_all_good(parsed)
+    write_parsed_lines(parsed.where(F.col("reason").isNotNull() | (F.col("behavior") == PAGE_VIEW)), ["item_id", "ts"], paths["lines"])
+    views = read_parsed_lines(spark, paths["lines"], TYPED, "item_id long, ts timestamp")
+    write_table(ranked_windows(views, "item_id", "view_count", size, slide, n), paths["ranked"])
     write_table(item_leaderboard(spark.read.parquet(paths["ranked"])), paths["reports"])
     return paths
 
@@ -178,11 +184,3 @@ SELECT e * 1000 AS window_end_ms, CAST(rank AS INTEGER) AS rank, item_id, view_c
   SELECT *, row_number() OVER (PARTITION BY e ORDER BY view_count DESC, item_id) AS rank FROM c)
 WHERE rank <= 3
 """
-
-
-def run_ingest_clickstream(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the typed actions to ``out_dir/typed`` and the bad lines to ``out_dir/quarantine``."""
-    paths = {"typed": os.path.join(out_dir, "typed"), "quarantine": os.path.join(out_dir, "quarantine")}
-    write_table(cs.clickstream_bad(cs.parse_clickstream_lines(lines)), paths["quarantine"])
-    write_table(cs.clickstream_good(cs.parse_clickstream_lines(lines)), paths["typed"])
-    return paths

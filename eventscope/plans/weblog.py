@@ -17,7 +17,7 @@ from eventscope.operators.topn import top_n_by_count
 from eventscope.operators.windows import windowed_counts
 from eventscope.plans.common import ranked_windows
 from eventscope.sources import access_log as al
-from eventscope.sources.sinks import new_run_dir, write_table
+from eventscope.sources.sinks import TYPED, new_run_dir, read_parsed_lines, write_parsed_lines, write_table
 from eventscope.sources.tables import read_lines
 
 MINUTE, FIVE_S = "1 minute", "5 seconds"
@@ -29,12 +29,20 @@ def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return al.access_log_good(al.parse_access_log_lines(read_lines(spark, tables_dir, "access_log")))
 
 
+REQUESTS = "seq long, ip string, user_name string, ts timestamp, method string, url string"
+
+
+def run_ingest_access_log(lines: DataFrame, path: str) -> None:
+    """Parse every line once and write the typed requests and the bad lines together to ``path``."""
+    write_parsed_lines(al.parse_access_log_lines(lines), ["ip", "user_name", "ts", "method", "url"], path)
+
+
 def ingest_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the access-log lines into a fresh folder (typed table and quarantine); return the typed
-    requests of every well-formed line: seq, ip, user_name, ts, method, url."""
-    paths = run_ingest_access_log(spark, read_lines(spark, tables_dir, "access_log"),
-                                  new_run_dir(spark, "ingest_access_log"))
-    return spark.read.parquet(paths["typed"])
+    """Ingest the access-log lines into a fresh table with a quarantine; return the typed requests of
+    every well-formed line: seq, ip, user_name, ts, method, url."""
+    path = os.path.join(new_run_dir(spark, "ingest_access_log"), "lines")
+    run_ingest_access_log(read_lines(spark, tables_dir, "access_log"), path)
+    return read_parsed_lines(spark, path, TYPED, REQUESTS)
 
 
 def access_log_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,13 +99,9 @@ def hot_urls_of(reqs: DataFrame, size: str = MINUTE, slide: str = FIVE_S, n: int
     return ranked_windows(reqs, "url", "view_count", size, slide, n)
 
 
-def hot_urls_from_lines(
-    lines: DataFrame, size: str = MINUTE, slide: str = FIVE_S, n: int = 5, strict: bool = False
-) -> DataFrame:
-    parsed = al.parse_access_log_lines(lines)
-    if strict:
-        parsed = al.require_all_good(parsed)
-    return hot_urls_of(al.access_log_good(parsed), size, slide, n)
+def hot_urls_from_lines(lines: DataFrame, size: str = MINUTE, slide: str = FIVE_S, n: int = 5) -> DataFrame:
+    """Raw log lines to the top ``n`` URLs by requests per sliding window, without writing tables."""
+    return hot_urls_of(al.access_log_good(al.parse_access_log_lines(lines)), size, slide, n)
 
 
 def run_hot_urls_job(
@@ -111,17 +115,18 @@ def run_hot_urls_job(
     strict: bool = False,
 ) -> dict[str, str]:
     """The whole hot-URLs job on a finite input: parse, quarantine bad lines (or stop on the first
-    one when ``strict``), rank, and write ``ranked``, ``reports`` and ``quarantine`` under ``out_dir``.
+    one when ``strict``), rank, and write tables under ``out_dir``: ``ranked``, ``reports`` and ``lines``,
+    which holds the requests to rank and the quarantine of one pass.
 
     On a finite input every window is complete once the input ends, so the allowed disorder only
     matters to the streaming form (:mod:`eventscope.streaming.rankings`); it is accepted here so
     both forms share one signature.
     """
     del allowed_disorder_s
-    paths = {k: os.path.join(out_dir, k) for k in ("ranked", "reports", "quarantine")}
-    if not strict:
-        write_table(al.access_log_bad(al.parse_access_log_lines(lines)), paths["quarantine"])
-    write_table(hot_urls_from_lines(lines, size, slide, n, strict), paths["ranked"])
+    paths = {k: os.path.join(out_dir, k) for k in ("ranked", "reports", "lines")}
+    parsed = al.parse_access_log_lines(lines)
+    write_parsed_lines(al.require_all_good(parsed) if strict else parsed, ["url", "ts"], paths["lines"])
+    write_table(hot_urls_of(read_parsed_lines(spark, paths["lines"], TYPED, "url string, ts timestamp"), size, slide, n), paths["ranked"])
     write_table(url_leaderboard(spark.read.parquet(paths["ranked"])), paths["reports"])
     return paths
 
@@ -218,11 +223,3 @@ def approx_hot_urls(spark: SparkSession, tables_dir: str, k: int = 999) -> DataF
     """Approximate top five URLs per one-minute window sliding by five seconds (Misra-Gries
     estimates within ``V / (k + 1)`` of the truth for a window of ``V`` requests)."""
     return approx_top_n_per_window(requests(spark, tables_dir), "url", "ts", MINUTE, FIVE_S, 5, "view_count", k)
-
-
-def run_ingest_access_log(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the typed requests to ``out_dir/typed`` and the bad lines to ``out_dir/quarantine``."""
-    paths = {"typed": os.path.join(out_dir, "typed"), "quarantine": os.path.join(out_dir, "quarantine")}
-    write_table(al.access_log_bad(al.parse_access_log_lines(lines)), paths["quarantine"])
-    write_table(al.access_log_good(al.parse_access_log_lines(lines)), paths["typed"])
-    return paths

@@ -56,6 +56,24 @@ def read_output(spark: SparkSession, path: str, which: str) -> DataFrame:
     return df.where(F.col(OUTPUT_COLUMN) == which).drop(OUTPUT_COLUMN)
 
 
+TYPED, QUARANTINE = "typed", "quarantine"
+BAD_LINES = "seq long, line string, reason string"
+
+
+def write_parsed_lines(parsed: DataFrame, typed: list[str], path: str) -> None:
+    """Write parsed lines in one pass: good ones with seq and the columns ``typed``, bad ones with seq, line
+    and reason. Read either with :func:`read_parsed_lines`."""
+    good = F.col("reason").isNull()
+    rows = parsed.select("seq", *(F.when(good, F.col(c)).alias(c) for c in typed), F.when(~good, F.col("line")).alias("line"), "reason")
+    write_with_side_output(rows, path, good, TYPED, QUARANTINE)
+
+
+def read_parsed_lines(spark: SparkSession, path: str, which: str = QUARANTINE, schema: str = BAD_LINES) -> DataFrame:
+    """One side of a table written by :func:`write_parsed_lines`; without rows if it has none."""
+    table = spark.read.schema(f"{schema}, {OUTPUT_COLUMN} string").parquet(path)
+    return table.where(F.col(OUTPUT_COLUMN) == which).drop(OUTPUT_COLUMN)
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

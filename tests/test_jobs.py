@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventscope.plans import clickstream_lines, orders, weblog
-from eventscope.sources.sinks import read_output, work_root
+from eventscope.sources.sinks import read_output, read_parsed_lines, work_root
 from eventscope.sources.tables import LINES_SCHEMA, read_lines, read_order_events
 
 
@@ -22,7 +22,24 @@ def test_hot_items_job_writes_ranked_reports_and_quarantine(spark, odd, out):
     assert ranked.count() == clickstream_lines.hot_items_job(spark, odd).count()
     reports = spark.read.parquet(paths["reports"])
     assert reports.count() == ranked.select("window_end_ms").distinct().count()
-    assert spark.read.parquet(paths["quarantine"]).count() == clickstream_lines.clickstream_bad_lines(spark, odd).count()
+    quarantined = sorted(map(tuple, read_parsed_lines(spark, paths["lines"]).collect()))
+    assert quarantined == sorted(map(tuple, clickstream_lines.clickstream_bad_lines(spark, odd).collect()))
+
+
+def test_one_pass_writes_good_and_bad_lines(spark, out):
+    # Made-up lines: the second has no user, the fourth an impossible day.
+    clicks = spark.createDataFrame([(1, " 7,8,9,buy,60\r"), (2, ",8,9,pv,60")], LINES_SCHEMA)
+    logs = spark.createDataFrame([(3, "1.2.3.4 - ann 02/06/2026:00:00:01 +0000 GET /a"), (4, "1.2.3.4 - - 32/06/2026:00:00:01 +0000 GET /a")], LINES_SCHEMA)
+    clickstream_lines.run_ingest_clickstream(clicks, f"{out}/clicks")
+    weblog.run_ingest_access_log(logs, f"{out}/logs")
+    actions = read_parsed_lines(spark, f"{out}/clicks", "typed", clickstream_lines.ACTIONS).withColumn("ts", F.unix_seconds("ts"))
+    requests = read_parsed_lines(spark, f"{out}/logs", "typed", weblog.REQUESTS).drop("ts")
+    assert list(map(tuple, actions.collect())) == [(1, 7, 8, 9, "buy", 60)]
+    assert list(map(tuple, requests.collect())) == [(3, "1.2.3.4", "ann", "GET", "/a")]
+    assert list(map(tuple, read_parsed_lines(spark, f"{out}/clicks").collect())) == [(2, ",8,9,pv,60", "user_id")]
+    assert [(r.seq, r.reason) for r in read_parsed_lines(spark, f"{out}/logs").collect()] == [(4, "time")]
+    clickstream_lines.run_ingest_clickstream(clicks.limit(0), f"{out}/none")
+    assert read_parsed_lines(spark, f"{out}/none").count() == 0
 
 
 def test_strict_mode_stops_on_a_bad_line(spark, out):
