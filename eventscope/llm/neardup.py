@@ -216,11 +216,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     sets = keep(_sets(docs, classes.select("code", "doc_id").join(
         members.select(F.col("node").alias("code")).distinct(), "code", "left_semi")))
     leaders = members.groupBy("bucket").agg(F.min_by("node", F.xxhash64("node", "bucket")).alias("other"))
-    pairs = members.join(leaders, "bucket").where("node != other").select(
-        F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+    led = members.join(leaders, "bucket").where("node != other")
+    pairs = led.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
     links = keep(_links(pairs, sets, percent))
     roots = connected_components(links)
-    placed = keep(members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root")))
+    # Whatever shares a bucket with the class that it was compared with first has met that one already.
+    placed = keep(led.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root")))
     roots = keep(connected_components(links.unionByName(_links_across(placed, sets, percent))))
     group = F.coalesce("root", "code")
     named = classes.join(roots.withColumnRenamed("node", "code"), "code", "left").select("code", "doc_id", group.alias("group"))
