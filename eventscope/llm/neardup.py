@@ -157,15 +157,21 @@ def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tab
 def _links_across(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between classes that share a bucket and have different roots.
 
-    The rows of a bucket are dealt into tiles of about ``TILE``, and each two tiles meet in a task of their
-    own, so neither a large bucket nor its pairs are ever gathered. A pair that shares several buckets is
-    compared in the first.
+    The rows of a bucket are dealt into tiles of about ``TILE``, those of its most frequent root apart from
+    the others, which come first. Tiles meet in twos, each two in a task of their own, so neither a large
+    bucket nor its pairs are ever gathered. Tiles of the most frequent root only meet the others, so few
+    strangers in a large bucket send each of its rows few times. A pair that shares several buckets is compared
+    in the first.
     """
-    mixed = placed.groupBy("bucket").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles")
-    ).where("low < high")
-    rows = placed.join(mixed.select("bucket", "tiles"), "bucket").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
-    rows = rows.select("*", F.explode(F.expr("sequence(0, tiles - 1)")).alias("meets")).select(
+    tiles = lambda n: F.ceil(n / TILE).cast("int")
+    mixed = placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(
+        F.max_by("root", F.struct("n", "root")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("n")
+    ).where("most < n").select("bucket", "main", tiles(F.col("most")).alias("large"), tiles(F.col("n") - F.col("most")).alias("small"))
+    among = lambda tiles: F.pmod(F.xxhash64("node"), tiles).cast("int")
+    is_main = F.col("root") == F.col("main")
+    rows = placed.join(mixed, "bucket").withColumn("tile", F.when(is_main, F.col("small") + among("large")).otherwise(among("small")))
+    last = F.when(is_main, F.col("small") - 1).otherwise(F.col("small") + F.col("large") - 1)
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), last)).alias("meets")).select(
         "bucket", F.least("tile", "meets").alias("i"), F.greatest("tile", "meets").alias("j"), "tile", "node", "root")
     keys = ["bucket", "i", "j"]
 
