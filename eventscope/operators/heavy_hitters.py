@@ -50,14 +50,16 @@ def _window_ends(seconds: np.ndarray, size_s: int, slide_s: int) -> tuple[np.nda
     return rows, ends[rows, cols] * 1000
 
 
-def _summarise(k: int, size_s: int, slide_s: int, buffer_rows: int = 2_000_000):
+def _summarise(k: int, size_s: int, slide_s: int, buffer_rows: int = 500_000):
     """Per task: each Arrow batch of (time, key) rows is fanned out to its windows and counted exactly;
     counts are merged and cut back to ``k`` counters per window whenever the buffered counts exceed
-    ``buffer_rows`` rows and have doubled since the last merge, and once at the end."""
+    ``buffer_rows`` rows, and once at the end. Where that leaves more than half of them, as windows are many or
+    have few keys each, they are passed on as a summary of their own, so that a task's memory does not grow
+    with its rows. The errors of summaries add up to no more than that of one over all rows."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts: list[pd.DataFrame] = []
-        buffered, most = 0, buffer_rows
+        buffered = 0
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -66,10 +68,12 @@ def _summarise(k: int, size_s: int, slide_s: int, buffer_rows: int = 2_000_000):
             part = fanned.groupby(["w", "key"], sort=False).size().rename("cnt").reset_index()
             parts.append(part)
             buffered += len(part)
-            if buffered > most:
+            if buffered > buffer_rows:
                 parts = [_merge(parts, k)]
                 buffered = len(parts[0])
-                most = max(buffer_rows, 2 * buffered)
+                if buffered > buffer_rows // 2:
+                    yield parts[0][["w", "key", "cnt"]]
+                    parts, buffered = [], 0
         if parts:
             acc = _merge(parts, k)
             if not acc.empty:
