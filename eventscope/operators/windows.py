@@ -2,19 +2,54 @@
 
 Windows are half-open ``[end - size, end)`` and aligned to the epoch, so with a 60 minute size and
 a 5 minute slide every event falls in 12 windows; the label of a window is its end in epoch
-milliseconds. Only windows holding at least one row are produced. ``F.window`` plans this as one
-``Expand`` feeding a partial aggregate, so the fan-out happens before the shuffle is combined and a
-hot key is collapsed map-side to one row per window per task.
+milliseconds. Only windows holding at least one row are produced.
+
+Rows that share a key and fall in the same windows are counted once, as a run: the first and the last of
+these windows with the count. Only runs are shuffled, at most one per row; the counts of single windows
+are made from a key's runs in time order, where they are needed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventscope.functions.time import window_end_ms
 
 
+def interval_ms(interval: str) -> Column:
+    """The length of an interval such as ``"5 minutes"`` in milliseconds."""
+    return F.expr(f"unix_millis(timestamp_seconds(0) + INTERVAL {interval})")
+
+
+def window_runs(df: DataFrame, keys: list[str], ts: str, size: str, slide: str, count_name: str = "count", *more: Column) -> DataFrame:
+    """Rows by key and the windows that hold them: ``*keys, first_ms, last_ms, count_name``, the ends of the
+    first and the last window, and the aggregates ``more``."""
+    t, size_ms, slide_ms = F.unix_millis(ts), interval_ms(size), interval_ms(slide)
+    before = t - size_ms
+    return df.where(F.col(ts).isNotNull()).groupBy(
+        *keys,
+        (before - F.pmod(before, slide_ms) + slide_ms + size_ms).alias("first_ms"),
+        (t - F.pmod(t, slide_ms) + size_ms).alias("last_ms"),
+    ).agg(F.count(F.lit(1)).alias(count_name), *more)
+
+
+def counts_of_runs(runs: DataFrame, keys: list[str], slide_ms: Column, count_name: str = "count") -> DataFrame:
+    """Rows per window and key from runs: ``window_end_ms, *keys, count_name``. The count of a key rises where a
+    run starts and falls after its last window; in between it holds for every window."""
+    change = F.explode(F.array(
+        F.struct(F.col("first_ms").alias("at"), F.col(count_name).alias("by")),
+        F.struct((F.col("last_ms") + slide_ms).alias("at"), (-F.col(count_name)).alias("by"))))
+    in_time = Window.partitionBy(*keys).orderBy("at")
+    # Every run becomes many rows here, so its tasks must not be merged by the size of the runs.
+    tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    changes = runs.repartition(tasks, *keys).select(*keys, slide_ms.alias("slide_ms"), change.alias("c")).select(*keys, "slide_ms", "c.*")
+    held = changes.select(*keys, "at", "slide_ms", F.sum("by").over(in_time).alias(count_name), F.lead("at").over(in_time).alias("until"))
+    ends = F.sequence("at", F.col("until") - F.col("slide_ms"), F.col("slide_ms"))
+    return held.where((F.col(count_name) > 0) & (F.col("until") > F.col("at"))).select(
+        F.explode(ends).alias("window_end_ms"), *keys, count_name)
+
+
 def windowed_counts(
     df: DataFrame,
     keys: list[str],
@@ -24,9 +59,10 @@ def windowed_counts(
     count_name: str = "count",
 ) -> DataFrame:
     """Rows per window and key: ``window_end_ms, *keys, count_name``. ``slide=None`` gives tumbling windows."""
-    window = F.window(F.col(ts), size, slide) if slide and slide != size else F.window(F.col(ts), size)
+    if slide and slide != size:
+        return counts_of_runs(window_runs(df, keys, ts, size, slide, count_name), keys, interval_ms(slide), count_name)
     return (
-        df.groupBy(window.alias("window"), *keys)
+        df.groupBy(F.window(F.col(ts), size).alias("window"), *keys)
         .agg(F.count(F.lit(1)).alias(count_name))
         .select(window_end_ms("window").alias("window_end_ms"), *keys, count_name)
     )
