@@ -110,6 +110,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(st.getPath().toString() for st in fs.globStatus(hpath) or [])
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself wrote earlier in the same run."""
+    fs, hpath, _ = _hadoop_fs(spark, path)
+    fs.delete(hpath, True)
+
+
 VERSION_PREFIX = "version="
 
 

@@ -1,7 +1,7 @@
 """What a windowed stream misses: rows that arrive after some of their windows have closed.
 
-Spark drops such rows without a word. Here a stored table is replayed through the stream in steps of
-arrival, and each step's rows are held against the watermark that Spark judged them by.
+Such rows are left out of closed windows without a word. Here a stored table is replayed through the stream in
+steps of arrival, and each trigger's rows are held against the watermark that judges them.
 """
 
 from __future__ import annotations
@@ -13,19 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventscope.plans.clickstream_lines import CSV_FIELDS_QUERY
-from eventscope.plans.common import PAGE_VIEW
-from eventscope.sources import access_log as al
-from eventscope.sources import clickstream as cs
 from eventscope.sources.sinks import new_run_dir
 from eventscope.sources.tables import SEQ_PER_DAY, read_lines
 from eventscope.streaming.rankings import (
     RANKED_ITEMS,
     close_ranking,
-    item_counts,
+    item_events,
     read_ranking,
     start_counts,
     start_hot_items_stream,
-    url_counts,
+    url_events,
 )
 from eventscope.streaming.replay import replay
 from eventscope.streaming.sinks import read_batches, write_batch_once
@@ -54,38 +51,30 @@ def late_rows(good: DataFrame, watermark_ms: int, size_s: int, slide_s: int) ->
     ``dropped_from_all``."""
     ends = window_ends_ms("ts", size_s, slide_s)
     missed = F.filter(ends, lambda e: e <= watermark_ms)
-    return good.select("*", ends.alias("ends"), missed.alias("missed")).where(F.size("missed") > 0).select(
+    return good.where(F.unix_millis("ts") < watermark_ms).select("*", ends.alias("ends"), missed.alias("missed")).where(F.size("missed") > 0).select(
         "*", (F.size("missed") == F.size("ends")).alias("dropped_from_all")).drop("ends")
 
 
-def _good_clickstream(lines: DataFrame) -> DataFrame:
-    return cs.clickstream_good(cs.parse_clickstream_lines(lines))
-
-
-def _good_requests(lines: DataFrame) -> DataFrame:
-    return al.access_log_good(al.parse_access_log_lines(lines))
-
-
 def stream_late_data_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the raw lines, two days at a time, through the window counts of the hot-items and hot-URLs streams; return
     every row that came too late for a window, with its trigger, its watermark and the windows missed."""
     reports = []
-    for table, parse, counts, size_s, slide_s in (
-        ("access_log", _good_requests, url_counts, 60, 5),
-        ("behavior_csv", _good_clickstream, item_counts, 3600, 300),
+    for table, events, key, size_s, slide_s, disorder in (
+        ("access_log", url_events, "url", 60, 5, "60 seconds"),
+        ("behavior_csv", item_events, "item_id", 3600, 300, "1 millisecond"),
     ):
         work = new_run_dir(spark, f"late_{table}")
 
-        def report(lines: DataFrame, step: int, watermark: int) -> None:
-            late = late_rows(parse(lines), watermark, size_s, slide_s).select(
+        def report(rows: DataFrame, step: int, watermark: int) -> None:
+            late = late_rows(rows, watermark, size_s, slide_s).select(
                 F.lit(table).alias("stream"), F.lit(step).cast("long").alias("batch_id"), "seq", "ts",
                 F.timestamp_millis(F.lit(watermark)).alias("watermark"), F.col("missed").alias("missed_window_ends_ms"),
                 "dropped_from_all")
             write_batch_once(late, os.path.join(work, "late"), step)
 
-        replay(read_lines(spark, tables_dir, table), 2 * SEQ_PER_DAY, os.path.join(work, "pace"),
-               lambda lines: start_counts(counts(lines).writeStream.format("noop"), spark, os.path.join(work, "checkpoint")),
-               report)
+        replay(read_lines(spark, tables_dir, table), 2 * SEQ_PER_DAY, os.path.join(work, "pace"), lambda lines: start_counts(
+            events(lines), key, f"{size_s} seconds", f"{slide_s} seconds", disorder, os.path.join(work, "out"),
+            os.path.join(work, "checkpoint"), lambda counts, _: counts.write.format("noop").mode("overwrite").save(), late=report))
         reports.append(read_batches(spark, os.path.join(work, "late"), REPORT_SCHEMA))
     return reports[0].unionByName(reports[1])
 
@@ -96,13 +85,13 @@ def stream_replay_hot_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_run_dir(spark, "replay_hot_items")
     out, checkpoint, missed = (os.path.join(work, d) for d in ("out", "checkpoint", "missed"))
 
-    def count_missed(lines: DataFrame, step: int, watermark: int) -> None:
-        late = late_rows(_good_clickstream(lines).where(F.col("behavior") == PAGE_VIEW), watermark, 3600, 300)
+    def count_missed(events: DataFrame, step: int, watermark: int) -> None:
+        late = late_rows(events.where(F.col("item_id").isNotNull()), watermark, 3600, 300)
         write_batch_once(late.select(F.explode("missed").alias("window_end_ms"), "item_id").groupBy(
             "window_end_ms", "item_id").agg(F.count(F.lit(1)).alias("missed_views")), missed, step)
 
     replay(read_lines(spark, tables_dir, "behavior_csv"), SEQ_PER_DAY // 4, os.path.join(work, "pace"),
-           lambda lines: start_hot_items_stream(lines, out, checkpoint, leaderboard=None), count_missed)
+           lambda lines: start_hot_items_stream(lines, out, checkpoint, leaderboard=None, late=count_missed))
     close_ranking(spark, out, checkpoint, "item_id", 3, leaderboard=None)
     sums = read_batches(spark, missed, MISSED_SCHEMA).groupBy("window_end_ms", "item_id").agg(
         F.sum("missed_views").alias("missed_views"))

@@ -39,14 +39,19 @@ def committed_batches(spark: SparkSession, table_dir: str) -> dict[int, str]:
     return found
 
 
+def committed_batch(spark: SparkSession, table_dir: str, batch_id: int) -> str | None:
+    """The folder of one complete attempt at batch ``batch_id``, if there is any."""
+    done = matching_paths(spark, os.path.join(table_dir, f"{BATCH_PREFIX}{batch_id:010d}.*/_SUCCESS")) if batch_id >= 0 else []
+    return os.path.join(table_dir, os.path.basename(os.path.dirname(done[0]))) if done else None
+
+
 def write_batch_once(df: DataFrame, table_dir: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as batch ``batch_id`` of the table at ``table_dir`` unless a complete attempt exists;
     returns the folder of the complete attempt."""
-    folder = os.path.join(table_dir, f"{BATCH_PREFIX}{batch_id:010d}")
-    done = matching_paths(df.sparkSession, f"{folder}.*/_SUCCESS")
+    done = committed_batch(df.sparkSession, table_dir, batch_id)
     if done:
-        return os.path.join(table_dir, os.path.basename(os.path.dirname(done[0])))
-    path = f"{folder}.{uuid.uuid4().hex[:12]}"
+        return done
+    path = os.path.join(table_dir, f"{BATCH_PREFIX}{batch_id:010d}.{uuid.uuid4().hex[:12]}")
     df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return path
 
