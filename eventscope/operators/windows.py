@@ -5,8 +5,8 @@ a 5 minute slide every event falls in 12 windows; the label of a window is its e
 milliseconds. Only windows holding at least one row are produced.
 
 Rows that share a key and fall in the same windows are counted once, as a run: the first and the last of
-these windows with the count. Only runs are shuffled, at most one per row; the counts of single windows
-are made from a key's runs in time order, where they are needed.
+these windows with the count. Only runs, at most one per row, and then their two edges are shuffled; the counts
+of single windows are made from a key's edges in time order, where they are needed.
 """
 
 from __future__ import annotations
@@ -37,13 +37,12 @@ def window_runs(df: DataFrame, keys: list[str], ts: str, size: str, slide: str,
 def counts_of_runs(runs: DataFrame, keys: list[str], slide_ms: Column, count_name: str = "count") -> DataFrame:
     """Rows per window and key from runs: ``window_end_ms, *keys, count_name``. The count of a key rises where a
     run starts and falls after its last window; in between it holds for every window."""
-    change = F.explode(F.array(
-        F.struct(F.col("first_ms").alias("at"), F.col(count_name).alias("by")),
-        F.struct((F.col("last_ms") + slide_ms).alias("at"), (-F.col(count_name)).alias("by"))))
     in_time = Window.partitionBy(*keys).orderBy("at")
-    # Every run becomes many rows here, so its tasks must not be merged by the size of the runs.
+    edges = runs.select(*keys, slide_ms.alias("slide_ms"), F.col(count_name).alias("by"), F.col("first_ms").alias("rise"),
+                        (F.col("last_ms") + slide_ms).alias("fall")).unpivot([*keys, "slide_ms", "by"], ["rise", "fall"], "edge", "at")
+    # Every run becomes many rows below, so its tasks must not be merged by the size of the runs.
     tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    changes = runs.repartition(tasks, *keys).select(*keys, slide_ms.alias("slide_ms"), change.alias("c")).select(*keys, "slide_ms", "c.*")
+    changes = edges.withColumn("by", F.when(F.col("edge") == "rise", F.col("by")).otherwise(-F.col("by"))).drop("edge").repartition(tasks, *keys)
     held = changes.select(*keys, "at", "slide_ms", F.sum("by").over(in_time).alias(count_name), F.lead("at").over(in_time).alias("until"))
     ends = F.sequence("at", F.col("until") - F.col("slide_ms"), F.col("slide_ms"))
     return held.where((F.col(count_name) > 0) & (F.col("until") > F.col("at"))).select(
