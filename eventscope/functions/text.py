@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Every character from U+0000 to U+0020: the set that Java's String.trim removes
@@ -27,6 +27,13 @@ def field(parts: Column, index: int) -> Column:
     return F.get(parts, index)
 
 
+def with_fields(lines: DataFrame, line: str, separator: str, fields: int, *others: Column) -> DataFrame:
+    """``others`` and ``parts``: the first ``fields`` fields of every line, then the rest of it as one.
+
+    As a generated column ``parts`` is worked out once for each line, and not again wherever it is used."""
+    return lines.select(*others, F.explode(F.array(F.split(F.col(line), separator, fields + 1))).alias("parts"))
+
+
 def strict_long(c: Column | str) -> Column:
     """Parse a signed 64-bit decimal integer; null for anything else (no spaces, dots or overflow)."""
     c = _col(c)

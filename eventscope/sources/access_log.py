@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventscope.functions.text import field
+from eventscope.functions.text import field, with_fields
 from eventscope.functions.time import parse_log_time_utc
 
 ACCESS_LOG_FIELDS = 7
@@ -18,14 +18,15 @@ ACCESS_LOG_FIELDS = 7
 
 def parse_access_log_lines(lines: DataFrame, line: str = "line", seq: str = "seq") -> DataFrame:
     """Parse every line; returns seq, line, ip, user_name, ts, method, url and ``reason``."""
-    parts = F.split(F.col(line), " ", -1)
+    lines = with_fields(lines, line, " ", ACCESS_LOG_FIELDS, F.col(seq).alias("seq"), F.col(line).alias("line"))
+    parts = F.col("parts")
     ts = parse_log_time_utc(field(parts, 3))
     reason = F.when(F.coalesce(F.size(parts), F.lit(-1)) < ACCESS_LOG_FIELDS, F.lit("fields")).when(
         ts.isNull(), F.lit("time")
     )
     return lines.select(
-        F.col(seq).alias("seq"),
-        F.col(line).alias("line"),
+        "seq",
+        "line",
         field(parts, 0).alias("ip"),
         field(parts, 2).alias("user_name"),
         ts.alias("ts"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventscope.functions.text import field, strict_int, strict_long, strip_ascii_controls
+from eventscope.functions.text import field, strict_int, strict_long, strip_ascii_controls, with_fields
 from eventscope.functions.time import epoch_seconds_to_ts
 
 CLICKSTREAM_FIELDS = 5
@@ -19,7 +19,8 @@ CLICKSTREAM_FIELDS = 5
 
 def parse_clickstream_lines(lines: DataFrame, line: str = "line", seq: str = "seq") -> DataFrame:
     """Parse every line; returns seq, line, the typed fields, ts and ``reason`` (null when good)."""
-    parts = F.split(F.col(line), ",", -1)
+    lines = with_fields(lines, line, ",", CLICKSTREAM_FIELDS, F.col(seq).alias("seq"), F.col(line).alias("line"))
+    parts = F.col("parts")
     raw = [strip_ascii_controls(field(parts, i)) for i in range(CLICKSTREAM_FIELDS)]
     user_id = strict_long(raw[0])
     item_id = strict_long(raw[1])
@@ -33,8 +34,8 @@ def parse_clickstream_lines(lines: DataFrame, line: str = "line", seq: str = "se
         .when(epoch_s.isNull(), F.lit("epoch_s"))
     )
     return lines.select(
-        F.col(seq).alias("seq"),
-        F.col(line).alias("line"),
+        "seq",
+        "line",
         user_id.alias("user_id"),
         item_id.alias("item_id"),
         category_id.alias("category_id"),
