@@ -72,9 +72,9 @@ def stream_late_data_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
                 "dropped_from_all")
             write_batch_once(late, os.path.join(work, "late"), step)
 
-        replay(read_lines(spark, tables_dir, table), 2 * SEQ_PER_DAY, os.path.join(work, "pace"), lambda lines: start_counts(
-            events(lines), key, f"{size_s} seconds", f"{slide_s} seconds", disorder, os.path.join(work, "out"),
-            os.path.join(work, "checkpoint"), lambda counts, _: counts.write.format("noop").mode("overwrite").save(), late=report))
+        replay(read_lines(spark, tables_dir, table), 2 * SEQ_PER_DAY, os.path.join(work, "pace"), lambda pace, arrived: start_counts(
+            pace, events, key, f"{size_s} seconds", f"{slide_s} seconds", disorder, os.path.join(work, "out"),
+            os.path.join(work, "checkpoint"), lambda spans, _: spans.write.format("noop").mode("overwrite").save(), late=report, arrived=arrived))
         reports.append(read_batches(spark, os.path.join(work, "late"), REPORT_SCHEMA))
     return reports[0].unionByName(reports[1])
 
@@ -91,7 +91,7 @@ def stream_replay_hot_items(spark: SparkSession, tables_dir: str) -> DataFrame:
             "window_end_ms", "item_id").agg(F.count(F.lit(1)).alias("missed_views")), missed, step)
 
     replay(read_lines(spark, tables_dir, "behavior_csv"), SEQ_PER_DAY // 4, os.path.join(work, "pace"),
-           lambda lines: start_hot_items_stream(lines, out, checkpoint, leaderboard=None, late=count_missed))
+           lambda pace, arrived: start_hot_items_stream(pace, out, checkpoint, leaderboard=None, late=count_missed, arrived=arrived))
     close_ranking(spark, out, checkpoint, "item_id", 3, leaderboard=None)
     sums = read_batches(spark, missed, MISSED_SCHEMA).groupBy("window_end_ms", "item_id").agg(
         F.sum("missed_views").alias("missed_views"))

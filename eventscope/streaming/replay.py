@@ -1,12 +1,13 @@
 """Replaying a stored table through a stream in steps of arrival, as if it were arriving again.
 
-Every step is a range of ``seq``: the table is read where it lies, one range a step, with the range pushed
-down to the scan. The stream keeps its own state and watermark between steps, so a replay shows what the
-live stream would have reported, and which rows it would have dropped as late.
+Every step is a range of ``seq``. The table is read once and dealt into a folder for each step, so that a trigger
+reads its own rows and no others. The stream keeps its own state and watermark between triggers, so a replay shows
+what the live stream would have reported, and which rows it would have dropped as late.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -14,30 +15,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from eventscope.sources.sinks import child_names
 from eventscope.streaming.sources import file_stream
 
 
 PACE_SCHEMA = T.StructType([T.StructField("step", T.LongType())])
 
 
-def _arriving(rows: DataFrame, step: int, pace_dir: str) -> DataFrame:
-    """``rows`` as what arrives next in a stream: a new file with the step's number sets the stream going,
-    and brings the rows of the step along."""
-    spark = rows.sparkSession
-    spark.range(step, step + 1, numPartitions=1).toDF("step").write.mode("append").parquet(pace_dir)
-    # The side that is broadcast is that one row.
-    return rows.withColumn("step", F.lit(step).cast("long")).join(
-        F.broadcast(file_stream(spark, pace_dir, PACE_SCHEMA)), "step").drop("step")
-
-
-def replay(rows: DataFrame, width: int, pace_dir: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
+def replay(rows: DataFrame, width: int, pace_dir: str,
+           start: Callable[[DataFrame, Callable[[int], DataFrame]], StreamingQuery]) -> None:
     """Feed ``rows`` to a stream, one trigger for all rows with equal ``floor(seq / width)``, in rising order.
 
-    ``start`` starts the stream over what it is given until all of that is read; its checkpoint and
-    ``pace_dir``, a folder for the replay's own progress, must be new at the first step.
+    ``start(pace, arrived)`` starts one stream over ``pace``, which has a trigger for every step, and takes the rows
+    of a trigger from ``arrived(batch_id)``. Its checkpoint and ``pace_dir``, a folder for the replay's own files,
+    must be new.
     """
-    step_of = F.floor(F.col("seq") / width)
-    steps = sorted(r.step for r in rows.select(step_of.alias("step")).distinct().collect())
-    for i, step in enumerate(steps):
-        mine = rows.where((F.col("seq") >= step * width) & (F.col("seq") < (step + 1) * width))
-        start(_arriving(mine, i, pace_dir)).awaitTermination()
+    spark, steps_dir = rows.sparkSession, os.path.join(pace_dir, "steps")
+    step = F.expr(f"(seq - pmod(seq, {width}L)) div {width}L")
+    # Dealt out once, as the rows of a step may lie anywhere in the table.
+    rows.where("seq is not null").withColumn("step", step).write.partitionBy("step").parquet(steps_dir)
+    steps = sorted(int(name.split("=")[1]) for name in child_names(spark, steps_dir) if name.startswith("step="))
+    if not steps:
+        return
+    pace = os.path.join(pace_dir, "pace")
+    spark.range(0, len(steps), numPartitions=len(steps)).toDF("step").write.parquet(pace)
+
+    def arrived(batch_id: int) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(os.path.join(steps_dir, f"step={steps[batch_id]}"))
+
+    start(file_stream(spark, pace, PACE_SCHEMA, max_files_per_trigger=1), arrived).awaitTermination()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventscope.sources.sinks import work_root
 from eventscope.sources.tables import LINES_SCHEMA, SEQ_PER_DAY
 from eventscope.streaming.late import late_rows, stream_replay_hot_items
+from eventscope.streaming.replay import replay
 
 QUARTER = SEQ_PER_DAY // 4
 T0 = 1_000_000_200  # a multiple of five minutes
@@ -43,3 +44,22 @@ def test_late_rows_name_the_windows_they_miss(spark):
     found = late_rows(rows, 180_000, 60, 30).orderBy("seq").collect()
     # Windows of 60 s ending every 30 s, closed up to 180 s.
     assert [(r.seq, r.missed, r.dropped_from_all) for r in found] == [(1, [120_000, 150_000], True), (2, [150_000, 180_000], True)]
+
+
+def test_replay_runs_one_stream_whose_triggers_read_only_their_own_rows(spark):
+    folder = os.path.join(work_root(spark), "eventscope-tests", uuid.uuid4().hex)
+    rows = spark.createDataFrame([(25, "c"), (1, "a"), (12, "b"), (3, "a")], LINES_SCHEMA)
+    seen, started = {}, []
+
+    def start(pace, arrived):
+        def keep(batch, batch_id):
+            found = arrived(batch_id)
+            seen[batch_id] = (sorted(r.seq for r in found.collect()), spark.read.parquet(*found.inputFiles()).count())
+
+        started.append(pace)
+        return pace.writeStream.foreachBatch(keep).option("checkpointLocation", os.path.join(folder, "checkpoint")).trigger(
+            availableNow=True).start()
+
+    replay(rows, 10, os.path.join(folder, "pace"), start)
+    assert seen == {0: ([1, 3], 2), 1: ([12], 1), 2: ([25], 1)}
+    assert len(started) == 1

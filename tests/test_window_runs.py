@@ -1,9 +1,12 @@
 """Window counts made from runs equal those of rows that are fanned out to every window."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from eventscope.operators.windows import window_runs, windowed_counts
+from eventscope.operators.topn import best_of, top_n_by_count, top_n_of_spans
+from eventscope.operators.windows import sliding_spans, window_runs, windowed_counts
+from eventscope.plans.common import ranked_windows
 
 
 @pytest.mark.parametrize("size,slide", [("60 seconds", "5 seconds"), ("60 seconds", "25 seconds")])
@@ -14,3 +17,27 @@ def test_counts_from_runs_equal_those_of_fanned_out_rows(spark, size, slide):
     found = windowed_counts(df, ["key"], "ts", size, slide, "n")
     assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
     assert window_runs(df, ["key"], "ts", size, slide).count() <= len(rows)
+
+
+@pytest.mark.parametrize("groups", [[], ["g"]])
+def test_rankings_from_spans_equal_those_of_all_counts(spark, groups):
+    # Rows made up for the test: keys that stay over many periods, ties, a null key and a null group.
+    rows = [(g, k, t * 7 + len(k or "")) for t in range(-100, 400) for g, k in [("x", "a"), ("y", "é"), ("x", "b"), (None, None), ("x", "c")]
+            if t % (2 + len(k or "abc") + (k == "c")) == 0]
+    df = spark.createDataFrame(rows, "g string, key string, t long").select("g", "key", F.timestamp_seconds("t").alias("ts"))
+    counts = df.groupBy(F.unix_millis(F.window("ts", "60 seconds", "5 seconds")["end"]).alias("window_end_ms"), *groups, "key").agg(
+        F.count("*").alias("n"))
+    expected = top_n_by_count(counts, ["window_end_ms", *groups], "key", "n", 2).select("window_end_ms", *groups, "rank", "key", "n")
+    found = ranked_windows(df, "key", "n", "60 seconds", "5 seconds", 2, groups)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_ranking_drops_rows_before_they_are_sorted_by_window(spark):
+    df = spark.range(3000).select(F.col("id").alias("key"), F.timestamp_seconds(F.lit(0)).alias("ts"))
+    spans = sliding_spans(df, ["key"], "ts", "60 seconds", "5 seconds", "n")
+    tasks = spans.rdd.getNumPartitions()
+    ranked = top_n_of_spans(spans, [], "key", "n", 3)
+    assert ranked.count() == 36
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = pa.Table.from_pandas(spans.toPandas(), preserve_index=False)
+    assert len(best_of(table, [], "key", "n", 3)) == 36
