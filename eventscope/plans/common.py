@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventscope.functions.text import strip_ascii_controls
-from eventscope.operators.topn import top_n_by_count
-from eventscope.operators.windows import windowed_counts
+from eventscope.operators.topn import top_n_by_count, top_n_of_spans
+from eventscope.operators.windows import sliding_spans, windowed_counts
 
 PAGE_VIEW = "pv"
 
@@ -35,6 +35,9 @@ def ranked_windows(
     Returns ``window_end_ms, *groups, rank, key, count_name``.
     """
     groups = groups or []
+    if slide and slide != size:
+        spans = sliding_spans(df, [*groups, key], ts, size, slide, count_name, len(groups))
+        return top_n_of_spans(spans, groups, key, count_name, n)
     counts = windowed_counts(df, [*groups, key], ts, size, slide, count_name)
     ranked = top_n_by_count(counts, ["window_end_ms", *groups], key, count_name, n)
     return ranked.select("window_end_ms", *groups, "rank", key, count_name)
