@@ -5,7 +5,7 @@ shuffle: each map task keeps only its local top N per group before exchanging, s
 millions of keys ships at most N rows per task. Ties are broken by the given key order, which makes
 the ranking deterministic (count descending, then key ascending).
 
-Sliding windows are ranked from spans (:mod:`eventscope.operators.windows`). A row for every window and key would
+Streams rank their sliding windows from spans (:mod:`eventscope.operators.windows`). A row for every window and key would
 be up to twelve times the input to sort, so each task lays out some spans at a time and keeps only their best.
 """
 

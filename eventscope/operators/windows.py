@@ -7,7 +7,7 @@ milliseconds. Only windows holding at least one row are produced.
 Rows that share a key and fall in the same windows are counted once, as a run: the first and the last of
 these windows with the count. Only runs, at most one per row, are shuffled. A key's runs in time order give its
 spans, stretches of windows in which its count stays the same. Single windows are made from spans, where they are
-needed; a ranking (:func:`eventscope.operators.topn.top_n_of_spans`) keeps only the best of them.
+needed; the ranking streams (:func:`eventscope.operators.topn.top_n_of_spans`) keep only the best of them.
 """
 
 from __future__ import annotations
@@ -37,32 +37,28 @@ def window_runs(df: DataFrame, keys: list[str], ts: str, size: str, slide: str,
 
 # Windows in a period. Periods are worked off one by one, so what a task holds at a time is close in time.
 PERIOD = 96
-# Spans are made in so many times the tasks of other shuffles, as each run gives two rows to sort.
-FINER = 4
-# Keys of a group that are ranked together go to so many tasks, as one group may hold most of the rows.
-SHARDS = 2
+# Spans are made in so many times the tasks of other shuffles, as each run can become many rows there.
+FINER = 8
 
 
-def spans_of_runs(runs: DataFrame, keys: list[str], slide_ms: Column, count_name: str = "count", groups: int = 0) -> DataFrame:
+def spans_of_runs(runs: DataFrame, keys: list[str], slide_ms: Column, count_name: str = "count") -> DataFrame:
     """Stretches of windows that hold equally many rows of a key: ``*keys, first_ms, last_ms, slide_ms, count_name``,
     with the ends of the first and the last window. The count of a key rises where a run starts and falls after its
-    last window. No span goes beyond a period, so a key that is always busy is dealt over many tasks.
-
-    Rows that are equal in the first ``groups`` keys are kept together in few tasks, for a ranking within them."""
+    last window. No span goes beyond a period, so a key that is always busy is dealt over many tasks."""
     period_ms = slide_ms * PERIOD
     # Windows need not end at whole multiples of the slide, but they all end equally far behind one.
     begin = lambda end: F.col(end) - F.pmod(F.col(end) - F.pmod(end, slide_ms), period_ms)
     periods = F.sequence(begin("first_ms"), begin("last_ms"), period_ms)
-    shard = F.pmod(F.xxhash64(*keys[groups:]), F.lit(SHARDS)) if groups else F.xxhash64(*keys)
-    cut = runs.select(*keys, "first_ms", "last_ms", slide_ms.alias("slide_ms"), F.col(count_name).alias("by"), shard.alias("shard"),
-                      F.explode(periods).alias("period"))
-    together = ["period", *keys[:groups], "shard"]
-    tasks = FINER * int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cut = runs.select(*keys, "first_ms", "last_ms", slide_ms.alias("slide_ms"), F.col(count_name).alias("by"), F.explode(periods).alias("period"))
+    together = ["period", *keys]
     rise = F.greatest("first_ms", "period")
     fall = F.least(F.col("last_ms"), F.col("period") + F.col("slide_ms") * (PERIOD - 1)) + F.col("slide_ms")
-    edges = F.array(F.struct(rise.alias("at"), F.col("by")), F.struct(fall.alias("at"), (-F.col("by")).alias("by")))
-    changes = cut.repartition(tasks, *together).select(*together, *keys[groups:], "slide_ms", F.inline(edges))
-    in_time = Window.partitionBy(*together, *keys[groups:]).orderBy("at")
+    edges = cut.select(*together, "slide_ms", "by", rise.alias("rise"), fall.alias("fall")).unpivot(
+        [*together, "slide_ms", "by"], ["rise", "fall"], "edge", "at")
+    tasks = FINER * int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    changes = edges.withColumn("by", F.when(F.col("edge") == "rise", F.col("by")).otherwise(-F.col("by"))).drop("edge").repartition(
+        tasks, *together)
+    in_time = Window.partitionBy(*together).orderBy("at")
     held = changes.select(*keys, "at", "slide_ms", F.sum("by").over(in_time).alias(count_name), F.lead("at").over(in_time).alias("until"))
     return held.where((F.col(count_name) > 0) & (F.col("until") > F.col("at"))).select(
         *keys, F.col("at").alias("first_ms"), (F.col("until") - F.col("slide_ms")).alias("last_ms"), "slide_ms", count_name)
@@ -73,9 +69,9 @@ def counts_of_spans(spans: DataFrame, keys: list[str], count_name: str = "count"
     return spans.select(F.explode(F.sequence("first_ms", "last_ms", "slide_ms")).alias("window_end_ms"), *keys, count_name)
 
 
-def sliding_spans(df: DataFrame, keys: list[str], ts: str, size: str, slide: str, count_name: str = "count", groups: int = 0) -> DataFrame:
+def sliding_spans(df: DataFrame, keys: list[str], ts: str, size: str, slide: str, count_name: str = "count") -> DataFrame:
     """The spans of the rows of ``df``, see :func:`spans_of_runs`."""
-    return spans_of_runs(window_runs(df, keys, ts, size, slide, count_name), keys, interval_ms(slide), count_name, groups)
+    return spans_of_runs(window_runs(df, keys, ts, size, slide, count_name), keys, interval_ms(slide), count_name)
 
 
 def windowed_counts(

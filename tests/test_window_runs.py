@@ -28,8 +28,9 @@ def test_rankings_from_spans_equal_those_of_all_counts(spark, groups):
     counts = df.groupBy(F.unix_millis(F.window("ts", "60 seconds", "5 seconds")["end"]).alias("window_end_ms"), *groups, "key").agg(
         F.count("*").alias("n"))
     expected = top_n_by_count(counts, ["window_end_ms", *groups], "key", "n", 2).select("window_end_ms", *groups, "rank", "key", "n")
-    found = ranked_windows(df, "key", "n", "60 seconds", "5 seconds", 2, groups)
-    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    spans = sliding_spans(df, [*groups, "key"], "ts", "60 seconds", "5 seconds", "n")
+    for found in (ranked_windows(df, "key", "n", "60 seconds", "5 seconds", 2, groups), top_n_of_spans(spans, groups, "key", "n", 2)):
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
 
 
 def test_ranking_drops_rows_before_they_are_sorted_by_window(spark):
