@@ -29,14 +29,16 @@ def _timed(events: DataFrame) -> DataFrame:
         F.col("user_id").isNotNull() & F.col("ts").isNotNull()).withWatermark("ts", "1 millisecond")
 
 
-def login_alerts_stream(events: DataFrame, within: int = 2) -> DataFrame:
-    """Arrival-order alerts as events arrive; each user's last row is kept between triggers."""
+def login_alerts_stream(events: DataFrame, within: int = 2, shards: int = 256) -> DataFrame:
+    """Arrival-order alerts as events arrive; each user's last failure is kept between triggers. State is keyed
+    by ``shards`` hash shards of the user id, so a trigger makes at most that many state calls."""
     ship_code_by_value()
     rows = events.where(F.col("user_id").isNotNull() & F.col("epoch_s").isNotNull()).select(
-        "user_id", "event_id", "event_type", "epoch_s"
+        F.pmod(F.xxhash64("user_id"), F.lit(shards)).alias("shard"), "user_id", "event_id",
+        F.coalesce(F.col("event_type") == FAIL, F.lit(False)).alias("is_fail"), "epoch_s",
     )
-    return rows.groupBy("user_id").applyInPandasWithState(
-        st.consecutive_failures(within, FAIL, ALERT_MSG), ALERT_SCHEMA, "last_type string, last_time long",
+    return rows.groupBy("shard").applyInPandasWithState(
+        st.consecutive_failures(within, ALERT_MSG), ALERT_SCHEMA, "user_id array<long>, last_time array<long>",
         "append", GroupStateTimeout.NoTimeout,
     )
 

@@ -28,7 +28,7 @@ def file_stream(
 
 # Version of the streams' state and output layout. A checkpoint can only be resumed by the query
 # shape that wrote it, so a release that changes a stream's state starts new folders.
-STREAM_LAYOUT = "v9"
+STREAM_LAYOUT = "v10"
 
 
 def stream_dir(spark: SparkSession, job: str, source: str) -> str:

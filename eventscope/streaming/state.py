@@ -30,33 +30,38 @@ def _rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
     return pd.concat(frames, ignore_index=True) if frames else None
 
 
-def consecutive_failures(within: int, fail: str = "fail", message: str = "login fail"):
+def consecutive_failures(within: int, message: str = "login fail"):
     """Arrival-order alerts per user: a failure whose previous row (by event id) is a failure less
-    than ``within`` seconds before it. State is the time of the user's last row while that row is a
-    failure; any other last row could not complete an alert, so its state is dropped."""
+    than ``within`` seconds before it.
+
+    The state key is a shard of users: one call judges all users of the shard that have new rows. State is
+    the time of each user's last row while that row is a failure; any other could not complete an alert.
+    """
 
     def step(key, pdfs, state):
-        rows = _rows(pdfs)
-        if rows is None:
+        new = _rows(pdfs)
+        if new is None:
             return
-        rows = rows.sort_values("event_id", kind="stable")
-        types = rows["event_type"].to_numpy(dtype=object)
-        times = rows["epoch_s"].to_numpy(dtype="int64")
-        last_type, last_time = state.get if state.exists else (None, None)
-        prev_type = np.concatenate([np.array([last_type], dtype=object), types[:-1]])
-        prev_time = np.concatenate([[np.nan if last_time is None else float(last_time)], times[:-1].astype(float)])
-        hit = (types == fail) & (prev_type == fail) & ((times - prev_time) < within)
-        if types[-1] == fail:
-            state.update((types[-1], int(times[-1])))
+        users, times = (np.array(held, dtype="int64") for held in (state.get if state.exists else ([], [])))
+        held = len(users)
+        users = np.concatenate([users, new["user_id"].to_numpy(dtype="int64")])
+        times = np.concatenate([times, new["epoch_s"].to_numpy(dtype="int64")])
+        ids = np.concatenate([np.zeros(held, dtype="int64"), new["event_id"].to_numpy(dtype="int64")])
+        fails = np.concatenate([np.ones(held, dtype=bool), new["is_fail"].to_numpy(dtype=bool)])
+        arrived = np.arange(len(users)) >= held
+        order = np.lexsort((ids, arrived, users))
+        users, times, ids, fails, arrived = (column[order] for column in (users, times, ids, fails, arrived))
+        follows = users[1:] == users[:-1]
+        last = np.append(~follows, True) & fails
+        if last.any():
+            state.update((users[last].tolist(), times[last].tolist()))
         elif state.exists:
             state.remove()
-        if hit.any():
+        hit = np.flatnonzero(follows & arrived[1:] & fails[1:] & fails[:-1] & (times[1:] - times[:-1] < within))
+        if len(hit):
             yield pd.DataFrame({
-                "event_id": rows["event_id"].to_numpy()[hit],
-                "user_id": np.full(int(hit.sum()), key[0], dtype="int64"),
-                "first_fail_time": prev_time[hit].astype("int64"),
-                "last_fail_time": times[hit],
-                "warning_msg": message,
+                "event_id": ids[hit + 1], "user_id": users[hit + 1], "first_fail_time": times[hit],
+                "last_fail_time": times[hit + 1], "warning_msg": message,
             })
 
     return step

@@ -108,3 +108,18 @@ def test_pattern_bucket_settles_after_its_end():
     got = run(step, s, (0,), [], 60_000, timed_out=True)
     assert got[["first_event_id", "last_event_id", "user_id"]].values.tolist() == [[1, 2, 5]]
     assert s.exists and s.timeout == 120_000 - 1
+
+
+def logins(rows):
+    return [pd.DataFrame(rows, columns=["user_id", "event_id", "is_fail", "epoch_s"])]
+
+
+def test_one_call_judges_the_logins_of_many_users():
+    step = st.consecutive_failures(2)
+    s = FakeState()
+    got = run(step, s, (0,), logins([(8, 4, True, 101), (7, 1, True, 100), (8, 2, True, 100), (7, 3, False, 100), (9, 5, True, 100)]), 0)
+    assert got[["event_id", "user_id", "first_fail_time", "last_fail_time"]].values.tolist() == [[4, 8, 100, 101]]
+    # User 9 has no new rows and stays; a failure that arrives later with an earlier time still counts.
+    got = run(step, s, (0,), logins([(7, 6, True, 101), (8, 7, True, 90), (8, 8, False, 91)]), 0)
+    assert got[["event_id", "user_id", "first_fail_time", "last_fail_time"]].values.tolist() == [[7, 8, 101, 90]]
+    assert s.value == ([7, 9], [101, 100])
