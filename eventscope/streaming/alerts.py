@@ -43,17 +43,17 @@ def login_alerts_stream(events: DataFrame, within: int = 2, shards: int = 256) -
     )
 
 
-def login_pattern_stream(events: DataFrame, within: int = 2, bucket_s: int = 60, shards: int = 64) -> DataFrame:
-    """The unkeyed pattern in event-time order. The single stream is cut into time buckets; each row
-    also goes to the next bucket as context for its first row, so no bucket needs another. State is
-    keyed by ``shards`` shards of the buckets, which settle all their closed buckets in one call."""
+def login_pattern_stream(events: DataFrame, within: int = 2, bucket_s: int = 60, shards: int = 1024) -> DataFrame:
+    """The unkeyed pattern in event-time order. The single stream is cut into time buckets; rows of a bucket's
+    last ``within`` seconds also go to the next one as context for its first row, so no bucket needs another.
+    State is keyed by ``shards`` shards of the buckets, which settle all their closed buckets in one call."""
     ship_code_by_value()
     width = max(int(bucket_s), int(within))
     bucket = F.floor(F.col("epoch_s") / width)
-    copies = F.explode(F.array(
-        F.struct(bucket.alias("bucket"), F.lit(True).alias("own")),
-        F.struct((bucket + 1).alias("bucket"), F.lit(False).alias("own")),
-    ))
+    own = F.struct(bucket.alias("bucket"), F.lit(True).alias("own"))
+    context = F.struct((bucket + 1).alias("bucket"), F.lit(False).alias("own"))
+    near_end = F.pmod(F.col("epoch_s"), F.lit(width)) >= width - int(within)
+    copies = F.explode(F.when(near_end, F.array(own, context)).otherwise(F.array(own)))
     rows = _timed(events).select(copies.alias("c"), "event_id", "user_id",
                         F.coalesce(F.col("event_type") == FAIL, F.lit(False)).alias("is_fail"), "epoch_s", "ts")
     rows = rows.select(F.pmod(F.col("c.bucket"), F.lit(shards)).alias("shard"), F.col("c.bucket").alias("bucket"),

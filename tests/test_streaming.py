@@ -99,6 +99,18 @@ def test_login_streams_over_several_triggers(spark, small, work):
     assert rows(got) == rows(login_failure_alerts(ev), got.columns)
 
 
+def test_login_pattern_keeps_second_copies_only_near_the_end_of_a_bucket(spark, work):
+    rows = [(i, 1, None, "fail", t) for i, t in enumerate([0, 10, 30, 57, 58, 59, 60, 61])]
+    src = os.path.join(work, "src")
+    spark.createDataFrame(rows, LOGIN_EVENTS_SCHEMA).write.parquet(src)
+    out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+    alerts.start_alert_stream(alerts.login_pattern_stream(file_stream(spark, src, LOGIN_EVENTS_SCHEMA), shards=4), out, checkpoint).awaitTermination()
+    state = spark.read.format("statestore").load(checkpoint)
+    held = state.select(F.explode("value.groupState.epoch_s").alias("t")).groupBy("t").count()
+    # The first bucket has closed; of its rows only those less than two seconds before the next one are still held.
+    assert sorted(map(tuple, held.collect())) == [(58, 1), (59, 1), (60, 1), (61, 1)]
+
+
 def test_order_stream_over_several_triggers(spark, small, work):
     ev = read_order_events(spark, small)
     src = write_pieces(ev, os.path.join(work, "src"), 4, ["epoch_s", "event_id"])
