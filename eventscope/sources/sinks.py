@@ -62,10 +62,13 @@ BAD_LINES = "seq long, line string, reason string"
 
 def write_parsed_lines(parsed: DataFrame, typed: list[str], path: str) -> None:
     """Write parsed lines in one pass: good ones with seq and the columns ``typed``, bad ones with seq, line
-    and reason. Read either with :func:`read_parsed_lines`."""
+    and reason. Read either with :func:`read_parsed_lines`.
+
+    The side is an ordinary column: a task that writes a folder for each side first sorts all its rows by side.
+    """
     good = F.col("reason").isNull()
     rows = parsed.select("seq", *(F.when(good, F.col(c)).alias(c) for c in typed), F.when(~good, F.col("line")).alias("line"), "reason")
-    write_with_side_output(rows, path, good, TYPED, QUARANTINE)
+    write_table(rows.withColumn(OUTPUT_COLUMN, F.when(good, F.lit(TYPED)).otherwise(F.lit(QUARANTINE))), path)
 
 
 def read_parsed_lines(spark: SparkSession, path: str, which: str = QUARANTINE, schema: str = BAD_LINES) -> DataFrame:

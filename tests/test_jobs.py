@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventscope.plans import clickstream_lines, orders, weblog
-from eventscope.sources.sinks import read_output, read_parsed_lines, work_root
+from eventscope.sources.sinks import child_names, read_output, read_parsed_lines, work_root
 from eventscope.sources.tables import LINES_SCHEMA, read_lines, read_order_events
 
 
@@ -82,3 +82,13 @@ def test_status_merge_skips_an_interrupted_version(spark, odd, out):
     again = sorted(map(tuple, orders.merge_order_status(spark, events, out).collect()))
     assert again == first
     assert os.path.isdir(os.path.join(out, "version=00000003"))
+
+
+def test_parsed_lines_are_written_without_a_folder_for_each_side(spark):
+    out = f"{work_root(spark)}/eventscope-tests/{uuid.uuid4().hex}"
+    lines = spark.createDataFrame([(1, "1,2,3,pv,60"), (2, "bad")], "seq long, line string")
+    clickstream_lines.run_ingest_clickstream(lines, out)
+    # A folder for each side makes every task sort all its rows first.
+    assert not [name for name in child_names(spark, out) if "=" in name]
+    assert [r.seq for r in read_parsed_lines(spark, out).collect()] == [2]
+    assert [r.seq for r in read_parsed_lines(spark, out, "typed", clickstream_lines.ACTIONS).collect()] == [1]
