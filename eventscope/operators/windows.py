@@ -5,7 +5,7 @@ a 5 minute slide every event falls in 12 windows; the label of a window is its e
 milliseconds. Only windows holding at least one row are produced.
 
 Rows that share a key and fall in the same windows are counted once, as a run: the first and the last of
-these windows with the count. Only runs, at most one per row, are shuffled. A key's runs in time order give its
+these windows with the count. A key's runs in time order give its
 spans, stretches of windows in which its count stays the same. Single windows are made from spans, where they are
 needed; the ranking streams (:func:`eventscope.operators.topn.top_n_of_spans`) keep only the best of them.
 """
@@ -28,11 +28,27 @@ def window_runs(df: DataFrame, keys: list[str], ts: str, size: str, slide: str,
     first and the last window, and the aggregates ``more``."""
     t, size_ms, slide_ms = F.unix_millis(ts), interval_ms(size), interval_ms(slide)
     before = t - size_ms
-    return df.where(F.col(ts).isNotNull()).groupBy(
+    run = [*keys, "first_ms", "last_ms"]
+    rows = df.where(F.col(ts).isNotNull()).select(
         *keys,
         (before - F.pmod(before, slide_ms) + slide_ms + size_ms).alias("first_ms"),
-        (t - F.pmod(t, slide_ms) + size_ms).alias("last_ms"),
-    ).agg(F.count(F.lit(1)).alias(count_name), *more)
+        (t - F.pmod(t, slide_ms) + size_ms).alias("last_ms"), *([ts] if more else []),
+    )
+    return deal(rows, *run).groupBy(*run).agg(F.count(F.lit(1)).alias(count_name), *more)
+
+
+# Shuffles into more tasks than this keep the rows that a task sends in memory and sort them.
+UNSORTED = 200
+
+
+def deal(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows with equal ``keys`` in one task, for keys that few rows share.
+
+    Grouping before a shuffle would hold nearly every row that a task reads, and a file can be read by a single
+    task. So rows are dealt out first, into more tasks than other shuffles have.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(tasks, min(FINER * tasks, UNSORTED)), *keys)
 
 
 # Windows in a period. Periods are worked off one by one, so what a task holds at a time is close in time.

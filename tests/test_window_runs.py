@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventscope.operators.topn import best_of, top_n_by_count, top_n_of_spans
-from eventscope.operators.windows import sliding_spans, window_runs, windowed_counts
+from eventscope.operators.windows import sliding_spans, spans_of_runs, window_runs, windowed_counts
 from eventscope.plans.common import ranked_windows
 
 
@@ -42,3 +42,20 @@ def test_ranking_drops_rows_before_they_are_sorted_by_window(spark):
     assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = pa.Table.from_pandas(spans.toPandas(), preserve_index=False)
     assert len(best_of(table, [], "key", "n", 3)) == 36
+
+
+def test_rows_are_dealt_out_before_they_are_grouped(spark, capsys):
+    df = spark.range(10).select(F.col("id").alias("key"), F.timestamp_seconds("id").alias("ts"))
+    window_runs(df, ["key"], "ts", "60 seconds", "5 seconds").explain()
+    plan = capsys.readouterr().out
+    # The task that reads a file must not hold its rows in a table of groups.
+    assert plan.count("Exchange") == 1 and plan.rindex("Exchange") > plan.rindex("HashAggregate")
+
+
+def test_runs_are_shuffled_before_they_become_two_edges(spark, capsys):
+    runs = spark.createDataFrame([("a", 60_000, 90_000, 2)], "key string, first_ms long, last_ms long, n long")
+    spans = spans_of_runs(runs, ["key"], F.lit(5000).cast("long"), "n")
+    spans.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Expand" not in plan
+    assert [(r.first_ms, r.last_ms, r.n) for r in spans.collect()] == [(60_000, 90_000, 2)]
