@@ -65,15 +65,14 @@ def spans_of_runs(runs: DataFrame, keys: list[str], slide_ms: Column, count_name
     # Windows need not end at whole multiples of the slide, but they all end equally far behind one.
     begin = lambda end: F.col(end) - F.pmod(F.col(end) - F.pmod(end, slide_ms), period_ms)
     periods = F.sequence(begin("first_ms"), begin("last_ms"), period_ms)
-    cut = runs.select(*keys, "first_ms", "last_ms", slide_ms.alias("slide_ms"), F.col(count_name).alias("by"), F.explode(periods).alias("period"))
     together = ["period", *keys]
+    tasks = FINER * int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cut = runs.select(*keys, "first_ms", "last_ms", slide_ms.alias("slide_ms"), F.col(count_name).alias("by"),
+                      F.explode(periods).alias("period")).repartition(tasks, *together)
     rise = F.greatest("first_ms", "period")
     fall = F.least(F.col("last_ms"), F.col("period") + F.col("slide_ms") * (PERIOD - 1)) + F.col("slide_ms")
-    edges = cut.select(*together, "slide_ms", "by", rise.alias("rise"), fall.alias("fall")).unpivot(
-        [*together, "slide_ms", "by"], ["rise", "fall"], "edge", "at")
-    tasks = FINER * int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    changes = edges.withColumn("by", F.when(F.col("edge") == "rise", F.col("by")).otherwise(-F.col("by"))).drop("edge").repartition(
-        tasks, *together)
+    edges = F.array(F.struct(rise.alias("at"), F.col("by")), F.struct(fall.alias("at"), (-F.col("by")).alias("by")))
+    changes = cut.select(*together, "slide_ms", F.explode(edges).alias("edge")).select(*together, "slide_ms", "edge.at", "edge.by")
     in_time = Window.partitionBy(*together).orderBy("at")
     held = changes.select(*keys, "at", "slide_ms", F.sum("by").over(in_time).alias(count_name), F.lead("at").over(in_time).alias("until"))
     return held.where((F.col(count_name) > 0) & (F.col("until") > F.col("at"))).select(
