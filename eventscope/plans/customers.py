@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventscope.functions.text import strip_ascii_controls
 from eventscope.operators.topn import top_n_by_count
+from eventscope.operators.windows import deal
 from eventscope.plans.common import SQL_TRIM
 from eventscope.plans.logins import is_fail
 from eventscope.sources.tables import read_login_events, read_user_actions
@@ -33,11 +34,11 @@ def sessions(actions: DataFrame, idle: int = 1800) -> DataFrame:
     """
     kinds = {"views": "pv", "carts": "cart", "favs": "fav", "buys": "buy"}
     counts = ("actions", *kinds)
-    # Repeated actions on an item within a second become one row before the shuffle.
-    rows = actions.where("epoch_s is not null").groupBy("user_id", "epoch_s", "item_id").agg(
-        F.count(F.lit(1)).alias("actions"), *(F.count_if(_is_behavior(k)).alias(c) for c, k in kinds.items()))
+    rows = actions.where("epoch_s is not null").select(
+        "user_id", F.floor(F.col("epoch_s") / HOUR).alias("hour"), "epoch_s", "item_id", F.lit(1).alias("actions"),
+        *(_is_behavior(k).cast("int").alias(c) for c, k in kinds.items()))
     in_hour = Window.partitionBy("user_id", "hour").orderBy("epoch_s")
-    rows = rows.withColumn("hour", F.floor(F.col("epoch_s") / HOUR))
+    rows = deal(rows, "user_id", "hour")
     rows = rows.withColumn("before", F.lag("epoch_s").over(in_hour))
     opens = F.col("before").isNull() | (F.col("epoch_s") - F.col("before") >= idle)
     rows = rows.withColumn("part", F.max(F.when(opens, F.col("epoch_s"))).over(in_hour))

@@ -106,3 +106,13 @@ def test_loading_a_day_twice_changes_nothing(spark):
     assert [(r.seq, r.line, r.reason) for r in read_quarantine(spark, table).collect()] == [(SEQ_PER_DAY + 2, "no line", "fields")]
     plan = read_actions(spark, table).where("event_date = date'1970-01-02'")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "event_date" in plan.split("PartitionFilters")[1].split("]")[0]
+
+
+def test_visits_are_found_without_grouping_rows_where_they_are_read(spark, capsys):
+    # Made up for the test: a repeated action, and a visit that goes on into the next hour.
+    rows = [(1, 5, 1, "pv", 3000), (1, 5, 1, "pv", 3000), (1, 6, 1, "buy", 4000), (1, 5, 1, "cart", 5800)]
+    found = sessions(spark.createDataFrame(rows, "user_id long, item_id long, category_id int, behavior string, epoch_s long"))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("Exchange") > plan.rindex("Aggregate")
+    assert sorted(map(tuple, found.collect())) == [(1, 3000, 4000, 3, 2, 0, 0, 1, 2), (1, 5800, 5800, 1, 0, 1, 0, 0, 1)]
