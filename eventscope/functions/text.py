@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 # (space, tab, carriage return, line feed and the other ASCII control characters).
 ASCII_CONTROLS_AND_SPACE = "".join(chr(c) for c in range(0x21))
 
-# An optional sign followed by decimal digits, and nothing else.
-DECIMAL_INTEGER = r"^[+-]?[0-9]+\z"
+# Spark's casts also pass over this character, DEL, around a number.
+DELETE = "\x7f"
 
 
 def _col(c: Column | str) -> Column:
@@ -27,20 +27,27 @@ def field(parts: Column, index: int) -> Column:
     return F.get(parts, index)
 
 
+def once(value: Column) -> Column:
+    """``value`` as a generated column, which is worked out once for each row and not again wherever it is used."""
+    return F.explode(F.array(value))
+
+
 def with_fields(lines: DataFrame, line: str, separator: str, fields: int, *others: Column) -> DataFrame:
-    """``others`` and ``parts``: the first ``fields`` fields of every line, then the rest of it as one.
+    """``others`` and ``parts``: the first ``fields`` fields of every line, then the rest of it as one."""
+    return lines.select(*others, once(F.split(F.col(line), separator, fields + 1)).alias("parts"))
+
 
-    As a generated column ``parts`` is worked out once for each line, and not again wherever it is used."""
-    return lines.select(*others, F.explode(F.array(F.split(F.col(line), separator, fields + 1))).alias("parts"))
+def _strict(c: Column | str, kind: str) -> Column:
+    c = _col(c)
+    return F.when(~F.contains(c, F.lit(DELETE)), c.try_cast(kind))
 
 
 def strict_long(c: Column | str) -> Column:
-    """Parse a signed 64-bit decimal integer; null for anything else (no spaces, dots or overflow)."""
-    c = _col(c)
-    return F.when(c.rlike(DECIMAL_INTEGER), c.try_cast("bigint"))
+    """Parse a signed 64-bit decimal integer with nothing but characters at or below U+0020 around it; null for
+    anything else (no inner spaces, dots or overflow)."""
+    return _strict(c, "bigint")
 
 
 def strict_int(c: Column | str) -> Column:
-    """Parse a signed 32-bit decimal integer; null for anything else."""
-    c = _col(c)
-    return F.when(c.rlike(DECIMAL_INTEGER), c.try_cast("int"))
+    """Like :func:`strict_long` for a signed 32-bit integer."""
+    return _strict(c, "int")

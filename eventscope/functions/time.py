@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 _MAX_TIMESTAMP_SECONDS = 9_223_372_036_854
 
 # dd/MM/yyyy:HH:mm:ss with two-digit day, month, hour, minute, second and a four-digit year.
-LOG_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+LOG_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -42,19 +42,14 @@ def hour_start(epoch_s: Column | str) -> Column:
 def parse_log_time_utc(text: Column | str) -> Column:
     """Strictly parse ``dd/MM/yyyy:HH:mm:ss`` as a UTC timestamp; null unless it names a real instant.
 
-    The shape is checked by a pattern first, so month names, one-digit days and brackets are
-    rejected; the calendar check (day 32, 30 February, hour 24, second 60) is done by building
-    the timestamp from its parts.
+    The shape is checked by a pattern first, so month names, one-digit days, brackets, hour 24 and
+    second 60 are rejected; the calendar check (day 32, 30 February) is done by casting the date.
     """
     t = _col(text)
-
-    def part(pos: int, length: int) -> Column:
-        return F.substring(t, pos, length).try_cast("int")
-
-    ok = t.rlike(LOG_TIME_PATTERN)
-    second = part(18, 2)
-    built = F.try_make_timestamp(part(7, 4), part(4, 2), part(1, 2), part(12, 2), part(15, 2), second, F.lit("UTC"))
-    return F.when(ok & (second < 60), built)
+    day = F.concat_ws("-", F.substring(t, 7, 4), F.substring(t, 4, 2), F.substring(t, 1, 2)).try_cast("date")
+    hour, minute, second = (F.substring(t, pos, 2).try_cast("int") for pos in (12, 15, 18))
+    seconds = F.unix_date(day).cast("bigint") * 86400 + hour * 3600 + minute * 60 + second
+    return F.when(t.rlike(LOG_TIME_PATTERN), F.timestamp_seconds(seconds))
 
 
 def epoch_ms_to_utc_text(ms: Column | str) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventscope.functions.text import field, with_fields
+from eventscope.functions.text import field, once, with_fields
 from eventscope.functions.time import parse_log_time_utc
 
 ACCESS_LOG_FIELDS = 7
@@ -19,8 +19,8 @@ ACCESS_LOG_FIELDS = 7
 def parse_access_log_lines(lines: DataFrame, line: str = "line", seq: str = "seq") -> DataFrame:
     """Parse every line; returns seq, line, ip, user_name, ts, method, url and ``reason``."""
     lines = with_fields(lines, line, " ", ACCESS_LOG_FIELDS, F.col(seq).alias("seq"), F.col(line).alias("line"))
-    parts = F.col("parts")
-    ts = parse_log_time_utc(field(parts, 3))
+    parts, ts = F.col("parts"), F.col("ts")
+    lines = lines.select("*", once(parse_log_time_utc(field(parts, 3))).alias("ts"))
     reason = F.when(F.coalesce(F.size(parts), F.lit(-1)) < ACCESS_LOG_FIELDS, F.lit("fields")).when(
         ts.isNull(), F.lit("time")
     )
@@ -29,7 +29,7 @@ def parse_access_log_lines(lines: DataFrame, line: str = "line", seq: str = "seq
         "line",
         field(parts, 0).alias("ip"),
         field(parts, 2).alias("user_name"),
-        ts.alias("ts"),
+        "ts",
         field(parts, 5).alias("method"),
         field(parts, 6).alias("url"),
         reason.alias("reason"),

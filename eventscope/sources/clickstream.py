@@ -21,7 +21,7 @@ def parse_clickstream_lines(lines: DataFrame, line: str = "line", seq: str = "se
     """Parse every line; returns seq, line, the typed fields, ts and ``reason`` (null when good)."""
     lines = with_fields(lines, line, ",", CLICKSTREAM_FIELDS, F.col(seq).alias("seq"), F.col(line).alias("line"))
     parts = F.col("parts")
-    raw = [strip_ascii_controls(field(parts, i)) for i in range(CLICKSTREAM_FIELDS)]
+    raw = [field(parts, i) for i in range(CLICKSTREAM_FIELDS)]
     user_id = strict_long(raw[0])
     item_id = strict_long(raw[1])
     category_id = strict_int(raw[2])
@@ -39,7 +39,7 @@ def parse_clickstream_lines(lines: DataFrame, line: str = "line", seq: str = "se
         user_id.alias("user_id"),
         item_id.alias("item_id"),
         category_id.alias("category_id"),
-        raw[3].alias("behavior"),
+        strip_ascii_controls(raw[3]).alias("behavior"),
         epoch_s.alias("epoch_s"),
         epoch_seconds_to_ts(epoch_s).alias("ts"),
         reason.alias("reason"),

@@ -102,20 +102,15 @@ def adjacent_failures_per_bucket(within: int, bucket_s: int, message: str = "log
         closed = rows.loc[done]
         if closed.empty:
             return
-        closed = closed.sort_values(["bucket", "epoch_s", "event_id"], kind="stable").reset_index(drop=True)
-        prev = closed.shift(1)
-        hit = (
-            (closed["bucket"] == prev["bucket"]) & closed["own"].astype(bool) & closed["is_fail"].astype(bool)
-            & prev["is_fail"].eq(True) & ((closed["epoch_s"] - prev["epoch_s"]) < within)
-        ).to_numpy()
-        if hit.any():
+        buckets, ids, users, fails, times, own = (closed[f].to_numpy() for f in PATTERN_FIELDS)
+        in_time = np.lexsort((ids, times, buckets))
+        buckets, ids, users, times = (v[in_time] for v in (buckets, ids, users, times))
+        fails, own = (v[in_time].astype(bool) for v in (fails, own))
+        hit = np.flatnonzero((buckets[1:] == buckets[:-1]) & own[1:] & fails[1:] & fails[:-1] & (times[1:] - times[:-1] < within))
+        if len(hit):
             yield pd.DataFrame({
-                "first_event_id": prev["event_id"].to_numpy()[hit].astype("int64"),
-                "last_event_id": closed["event_id"].to_numpy()[hit].astype("int64"),
-                "user_id": prev["user_id"].to_numpy()[hit].astype("int64"),
-                "first_fail_time": prev["epoch_s"].to_numpy()[hit].astype("int64"),
-                "last_fail_time": closed["epoch_s"].to_numpy()[hit].astype("int64"),
-                "warning_msg": message,
+                "first_event_id": ids[hit], "last_event_id": ids[hit + 1], "user_id": users[hit], "first_fail_time": times[hit],
+                "last_fail_time": times[hit + 1], "warning_msg": message,
             })
 
     return step
@@ -212,8 +207,8 @@ def order_outcomes(within: int, paid_msg: str, timeout_msg: str, create: str = "
         if ev.empty:
             state.remove()
             return
-        ev = ev.drop_duplicates("event_id").sort_values(["order_id", "epoch_s", "event_id"], kind="stable")
-        ev = ev.reset_index(drop=True)
+        ev = ev.drop_duplicates("event_id")
+        ev = ev.iloc[np.lexsort((ev["event_id"], ev["epoch_s"], ev["order_id"]))].reset_index(drop=True)
         n = len(ev)
         order = ev["order_id"].to_numpy(dtype="int64")
         kinds = ev["kind"].to_numpy()

@@ -123,3 +123,12 @@ def test_one_call_judges_the_logins_of_many_users():
     got = run(step, s, (0,), logins([(7, 6, True, 101), (8, 7, True, 90), (8, 8, False, 91)]), 0)
     assert got[["event_id", "user_id", "first_fail_time", "last_fail_time"]].values.tolist() == [[7, 8, 101, 90]]
     assert s.value == ([7, 9], [101, 100])
+
+
+def test_pattern_keeps_large_event_ids_whole():
+    first, s = 2**60 + 1, FakeState()
+    rows = pd.DataFrame({"bucket": [0, 0], "event_id": [first, first + 1], "user_id": [first, 6], "is_fail": [True, True],
+                         "epoch_s": [10, 11], "own": [True, True]})
+    assert run(st.adjacent_failures_per_bucket(2, 60), s, (0,), [rows], 0).empty
+    got = run(st.adjacent_failures_per_bucket(2, 60), s, (0,), [], 60_000, timed_out=True)
+    assert got[["first_event_id", "last_event_id", "user_id"]].values.tolist() == [[first, first + 1, first]]
