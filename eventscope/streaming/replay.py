@@ -19,6 +19,9 @@ from eventscope.sources.sinks import child_names
 from eventscope.streaming.sources import file_stream
 
 
+# One task reads a file's rows that are stored together, so steps are kept in files that many tasks can share.
+ROWS_PER_FILE = 200_000
+
 PACE_SCHEMA = T.StructType([T.StructField("step", T.LongType())])
 
 
@@ -33,7 +36,8 @@ def replay(rows: DataFrame, width: int, pace_dir: str,
     spark, steps_dir = rows.sparkSession, os.path.join(pace_dir, "steps")
     step = F.expr(f"(seq - pmod(seq, {width}L)) div {width}L")
     # Dealt out once, as the rows of a step may lie anywhere in the table.
-    rows.where("seq is not null").withColumn("step", step).write.partitionBy("step").parquet(steps_dir)
+    dealt = rows.where("seq is not null").withColumn("step", step).write.partitionBy("step")
+    dealt.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(steps_dir)
     steps = sorted(int(name.split("=")[1]) for name in child_names(spark, steps_dir) if name.startswith("step="))
     if not steps:
         return

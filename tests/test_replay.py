@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventscope.sources.sinks import work_root
 from eventscope.sources.tables import LINES_SCHEMA, SEQ_PER_DAY
+from eventscope.streaming import replay as replays
 from eventscope.streaming.late import late_rows, stream_replay_hot_items
 from eventscope.streaming.replay import replay
 
@@ -63,3 +64,16 @@ def test_replay_runs_one_stream_whose_triggers_read_only_their_own_rows(spark):
     replay(rows, 10, os.path.join(folder, "pace"), start)
     assert seen == {0: ([1, 3], 2), 1: ([12], 1), 2: ([25], 1)}
     assert len(started) == 1
+
+
+def test_many_tasks_can_share_the_rows_of_a_step(spark, monkeypatch):
+    folder, files = os.path.join(work_root(spark), "eventscope-tests", uuid.uuid4().hex), []
+    monkeypatch.setattr(replays, "ROWS_PER_FILE", 10)
+    rows = spark.range(40).selectExpr("id as seq", "'a' as line").coalesce(1)
+
+    def start(pace, arrived):
+        return pace.writeStream.foreachBatch(lambda batch, batch_id: files.append(len(arrived(batch_id).inputFiles()))).option(
+            "checkpointLocation", os.path.join(folder, "checkpoint")).trigger(availableNow=True).start()
+
+    replay(rows, 30, os.path.join(folder, "pace"), start)
+    assert files == [3, 1]
